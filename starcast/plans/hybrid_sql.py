@@ -1,0 +1,8 @@
+"""A DuckDB statement of the one result in ``hybrid`` that involves no trained model."""
+
+from starcast.plans.ratings_sql import LATEST_CTE
+
+PREDICTIONS_BLEND_EXPORT = f"""
+WITH {LATEST_CTE}
+SELECT DISTINCT user_id, business_id, 0.5 * user_mean + 0.5 * business_mean AS prediction
+FROM test_pairs JOIN user_means USING (user_id) JOIN business_means USING (business_id)"""
