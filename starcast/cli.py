@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
 
@@ -56,8 +57,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "as_of": {"type": date.fromisoformat},
 }
 
+# The boosting settings that a job which trains trees offers as options.
+_TREE_OPTIONS = {"rounds": int, "max_depth": int, "learning_rate": float, "trees_per_wave": int}
+
 # Jobs by the paths that they take and by what writes their result, if they don't themselves.
-_COMMANDS: list[tuple[str, Sink | None, list[Job]]] = [
+_JOBS: list[tuple[str, Sink | None, list[Job]]] = [
     (
         "folder test_file output",
         None,
@@ -169,49 +173,86 @@ _COMMANDS: list[tuple[str, Sink | None, list[Job]]] = [
 ]
 
 
+@dataclass(frozen=True)
+class Command:
+    """A job as a command: named after it, described by its docstring, its keywords as options."""
+
+    job: Job
+    paths: Sequence[str]
+    sink: Sink | None
+
+    @property
+    def name(self) -> str:
+        return self.job.__name__
+
+    @property
+    def defaults(self) -> dict[str, Any]:
+        parameters = inspect.signature(self.job).parameters
+        return {name: parameter.default for name, parameter in parameters.items()}
+
+    def add_arguments(self, parser: argparse.ArgumentParser) -> None:
+        """Declare the job's paths and options."""
+        defaults = self.defaults
+        for name in self.paths:
+            parser.add_argument(name, help=_PATHS[name])
+        for name in filter(_OPTIONS.get, defaults):
+            _add_option(parser, name, defaults[name], **_OPTIONS[name])
+        if "settings" in defaults:
+            for name, kind in _TREE_OPTIONS.items():
+                _add_option(parser, name, getattr(defaults["settings"], name), type=kind)
+        if "state" in self.paths:
+            parser.add_argument("--files-per-batch", type=int, help="default: all that are there")
+            parser.add_argument("--interval", help='keep running, a batch every e.g. "1 minute"')
+
+    def job_arguments(self, parsed: Mapping[str, Any]) -> dict[str, Any]:
+        """The job's keyword arguments from the parsed command line."""
+        defaults = self.defaults
+        arguments = {name: value for name, value in parsed.items() if name in defaults}
+        if "settings" in defaults:
+            chosen = {name: parsed[name] for name in _TREE_OPTIONS}
+            arguments["settings"] = replace(defaults["settings"], **chosen)
+        if "state" in self.paths:
+            arguments["options"] = StreamOptions(
+                parsed["state"], parsed["files_per_batch"], parsed["interval"]
+            )
+        return arguments
+
+    def run(self, spark: SparkSession, parsed: Mapping[str, Any]) -> None:
+        """Run the job and write its result. An unusable output path stops it before any work."""
+        if "output" in self.paths:
+            files.check_vacant(spark, parsed["output"], replace=True)
+        result = self.job(spark, **self.job_arguments(parsed))
+        if self.sink:
+            self.sink(result, parsed["output"])
+
+
+COMMANDS = [Command(job, paths.split(), sink) for paths, sink, jobs in _JOBS for job in jobs]
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, named after it and described by its docstring."""
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("starcast", description="Predict stars for businesses.")
-    commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for paths, sink, jobs in _COMMANDS:
-        for job in jobs:
-            summary = inspect.getdoc(job).splitlines()[0]
-            command = commands.add_parser(job.__name__, help=summary, description=summary)
-            command.set_defaults(job=job, sink=sink)
-            _add_arguments(command, job, paths.split())
+    subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
+    for command in COMMANDS:
+        description = inspect.getdoc(command.job)
+        subparser = subparsers.add_parser(
+            command.name, help=description.splitlines()[0], description=description
+        )
+        subparser.set_defaults(command=command)
+        command.add_arguments(subparser)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and report how long it took. Wrong arguments end in a usage message."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, sink = arguments.pop("job"), arguments.pop("sink")
-    if "state" in arguments:
-        stream = (arguments.pop(name) for name in ("state", "files_per_batch", "interval"))
-        arguments["options"] = StreamOptions(*stream)
-    spark = SparkSession.builder.appName(f"starcast {job.__name__}").getOrCreate()
+    parsed = vars(build_parser().parse_args(argv))
+    command = parsed["command"]
+    spark = SparkSession.builder.appName(f"starcast {command.name}").getOrCreate()
     started = time.monotonic()
-    if "output" in arguments:
-        files.check_vacant(spark, arguments["output"], replace=True)
-    if sink:
-        output = arguments.pop("output")
-        sink(job(spark, **arguments), output)
-    else:
-        job(spark, **arguments)
-    print(f"{job.__name__} finished in {time.monotonic() - started:.2f} seconds")
-
-
-def _add_arguments(command: argparse.ArgumentParser, job: Job, paths: list[str]) -> None:
-    for name in paths:
-        command.add_argument(name, help=_PATHS[name])
-    for name, parameter in inspect.signature(job).parameters.items():
-        if name in _OPTIONS:
-            command.add_argument(
-                "--" + name.replace("_", "-"),
-                default=parameter.default,
-                help="default: %(default)s",
-                **_OPTIONS[name],
-            )
-    if "state" in paths:
-        command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
-        command.add_argument("--interval", help='keep running, a batch every e.g. "1 minute"')
+    command.run(spark, parsed)
+    print(f"{command.name} finished in {time.monotonic() - started:.2f} seconds")
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, default: Any, **parsing: Any) -> None:
+    flag = "--" + name.replace("_", "-")
+    parser.add_argument(flag, default=default, help="default: %(default)s", **parsing)

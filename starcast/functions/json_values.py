@@ -43,7 +43,8 @@ def at_path(record: Column, path: str) -> Column:
     top, *nested = path.split(".")
     if not nested:
         return record[top]
-    return F.try_variant_get(record[top], "$" + "".join(f'["{name}"]' for name in nested), "variant")
+    steps = "".join(f'["{name}"]' for name in nested)
+    return F.try_variant_get(record[top], f"${steps}", "variant")
 
 
 def json_string(value: Column) -> Column:

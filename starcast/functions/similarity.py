@@ -26,7 +26,7 @@ def centered_cosine(mean_x: str, mean_y: str) -> Column:
 
 
 def mean_closeness(mean_x: str, mean_y: str) -> Column:
-    """Stands in for ``pearson`` with too few common raters: 1 for equal means, less with the gap."""
+    """Stands in for ``pearson`` with too few common raters: 1 for equal means, else less."""
     return round_to(F.expr(f"({MAX_STARS}D - abs({mean_x} - {mean_y})) / {MAX_STARS}D"))
 
 

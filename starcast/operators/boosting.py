@@ -4,14 +4,15 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import materialize_and_measure
+from starcast.sources.scratch import LoopStates, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -21,20 +22,24 @@ MISSING = -1.0
 # What a model predicts when it had no rows to learn from.
 UNTRAINED_STARS = 3.0
 
-# Every level of every tree is a Spark job, so tasks should be neither tiny nor too large to cache.
+# Every level of a tree is a Spark job, so tasks should be neither tiny nor too large to cache.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-_INPUT_PREFIX = "input_"
+_PREDICTED = "predicted_stars"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Settings of squared-loss boosting in their usual meaning.
+    """Settings of squared-loss boosting in their usual meaning, with one tree per round.
 
     ``learning_rate`` is the share of a tree's fit to the residuals that is applied,
     ``feature_share`` the share of features that a split may choose from, and ``min_split_gain``
     the summed squared error that a split has to remove.
+
+    A tree takes one pass over the rows per level. With ``trees_per_wave`` above 1, that many trees
+    share their passes: they see the same residuals, each through its own sample of rows and
+    features. This suits long schedules of small steps, in which residuals change slowly.
     """
 
     rounds: int
@@ -46,34 +51,36 @@ class BoostingSettings:
     min_split_gain: float = 0.0
     max_bins: int = 64
     seed: int = 51
+    trees_per_wave: int = 1
+
+    def __post_init__(self) -> None:
+        if min(self.rounds, self.trees_per_wave) < 1:
+            raise ValueError("rounds and trees_per_wave must be at least 1")
+        if self.trees_per_wave * self.learning_rate >= 2:
+            raise ValueError("training diverges unless trees_per_wave * learning_rate is below 2")
 
-    def estimator(self, training_rows: int) -> GBTRegressor:
-        """The nearest MLlib estimator.
+    def tree_params(self, training_rows: int, label_scale: float = 1.0) -> dict[str, Any]:
+        """The nearest MLlib parameters, for trees that fit ``label_scale`` times the residual.
 
-        MLlib fits trees to twice the residual, which halves the step and quadruples gains. It also
-        measures gain per row, so the threshold is scaled to a mean node of the last split level.
+        MLlib measures gain per row, so the threshold is scaled to a mean node of the last level.
         """
         node_rows = max(1.0, training_rows * self.row_share / 2 ** (self.max_depth - 1))
-        return GBTRegressor(
-            labelCol="stars",
-            lossType="squared",
-            maxIter=self.rounds,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(self.feature_share) if self.feature_share < 1 else "all",
-            minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=4 * self.min_split_gain / node_rows,
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
+        return {
+            "maxDepth": self.max_depth,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(self.feature_share) if self.feature_share < 1 else "all",
+            "minInstancesPerNode": self.min_leaf_rows,
+            "minInfoGain": label_scale**2 * self.min_split_gain / node_rows,
+            "maxBins": self.max_bins,
+        }
 
 
 # The main job's model, and a shorter schedule of about equal accuracy for jobs that train often.
 BASIC = BoostingSettings(rounds=100, max_depth=3, learning_rate=0.1)
 QUICK = BoostingSettings(rounds=20, max_depth=3, learning_rate=0.4)
 
-# The tuned model. Its splits see 0.8 of the features per tree times 0.7 per level.
+# The tuned model. Its splits see 0.8 of the features per tree times 0.7 per level. Waves bring
+# its 5,000 passes over the rows down to 250.
 TUNED = BoostingSettings(
     rounds=1000,
     max_depth=5,
@@ -82,8 +89,8 @@ TUNED = BoostingSettings(
     feature_share=0.8 * 0.7,
     min_leaf_rows=5,
     min_split_gain=0.19,
-    max_bins=256,
     seed=51,
+    trees_per_wave=20,
 )
 
 
@@ -97,60 +104,64 @@ class TrainingSet:
 
     @classmethod
     def store(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingSet":
-        """Compute the rows once, so that no boosting round goes back to their joins."""
+        """Compute the rows once, so that no tree goes back to their joins."""
         stored, totals = materialize_and_measure(rows, size=F.count("*"))
         return cls(stored, features, totals["size"])
 
 
 @dataclass(frozen=True)
 class StarModel:
-    """Trained trees and the assembler that fixes the order of their features."""
+    """A trained pipeline: the assembler that fixes the order of the features, then the trees."""
 
-    assembler: VectorAssembler
-    trees: GBTRegressionModel
+    pipeline: PipelineModel
 
     @classmethod
     def train(cls, training: TrainingSet, settings: BoostingSettings) -> "StarModel":
         """Fit trees to ``stars``. Rows are laid out by line, so stored order has no influence."""
-        rows = training.rows
+        rows, features = training.rows, list(training.features)
         spark = rows.sparkSession
         if not training.size:
             logger.warning("no training rows: every prediction will be %s stars", UNTRAINED_STARS)
             rows = spark.createDataFrame([{"stars": UNTRAINED_STARS}], rows.schema)
-        assembler = VectorAssembler(
-            inputCols=[_INPUT_PREFIX + name for name in training.features], outputCol="features"
-        )
         tasks = _task_count(training.size, spark.sparkContext.defaultParallelism)
-        laid_out = rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
-        vectors = _with_vector(assembler, laid_out).select("features", "stars")
-        return cls(assembler, settings.estimator(training.size).fit(vectors))
+        laid_out = (
+            rows.repartition(tasks, "line_no")
+            .sortWithinPartitions("line_no")
+            .select(*features, "stars")
+            .fillna(MISSING)
+        )
+        assembler = VectorAssembler(inputCols=features, outputCol="features")
+        fit = _fit_in_waves if settings.trees_per_wave > 1 else _fit_one_by_one
+        return cls(PipelineModel([assembler, *fit(laid_out, training.size, assembler, settings)]))
 
     @classmethod
     def load(cls, path: str) -> "StarModel":
         """Read what ``save`` wrote."""
-        return cls(*PipelineModel.load(path).stages)
+        return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
         """Write the trees and their feature order to a new folder."""
-        PipelineModel([self.assembler, self.trees]).save(path)
+        self.pipeline.save(path)
 
     @property
     def features(self) -> list[str]:
         """The feature columns in the order that the trees take them."""
-        return _feature_names(self.assembler)
+        return self.pipeline.stages[0].getInputCols()
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Replace the feature columns of ``rows`` by the predicted stars."""
-        kept = [column for column in rows.columns if column not in self.features]
-        vectors = _with_vector(self.assembler, rows)
-        return self.trees.transform(vectors, {self.trees.predictionCol: name}).select(*kept, name)
+        features = self.features
+        kept = [column for column in rows.columns if column not in features]
+        scored = self.pipeline.transform(rows.fillna(MISSING, features))
+        return scored.select(*kept, F.col(_PREDICTED).alias(name))
 
     def squared_error_by_round(self, rows: DataFrame) -> list[float | None]:
         """The mean squared error on labelled rows with the first 1, 2, ... trees, in one pass."""
+        sequence = self._sequence()
         if rows.isEmpty():
-            return [None] * self.trees.getNumTrees
-        vectors = _with_vector(self.assembler, rows)
-        return list(self.trees.evaluateEachIteration(vectors, "squared"))
+            return [None] * sequence.getNumTrees
+        vectors = self.pipeline.stages[0].transform(rows.fillna(MISSING, self.features))
+        return list(sequence.evaluateEachIteration(vectors, "squared"))
 
     def importances(self, training: TrainingSet) -> dict[str, float]:
         """Each feature's share of the squared error that the trees remove from the training rows.
@@ -163,23 +174,63 @@ class StarModel:
         if training.size:
             variance = training.rows.agg(F.var_pop("stars")).first()[0]
             errors = [variance, *self.squared_error_by_round(training.rows)]
-            for tree, before, after in zip(self.trees.trees, errors, errors[1:]):
+            for tree, before, after in zip(self._sequence().trees, errors, errors[1:]):
                 for name, share in zip(features, tree.featureImportances.toArray()):
                     gains[name] += max(before - after, 0.0) * float(share)
         total = sum(gains.values())
         return {name: gain / total if total else 0.0 for name, gain in gains.items()}
 
-
-def _feature_names(assembler: VectorAssembler) -> list[str]:
-    return [name.removeprefix(_INPUT_PREFIX) for name in assembler.getInputCols()]
-
-
-def _with_vector(assembler: VectorAssembler, rows: DataFrame) -> DataFrame:
-    inputs = (
-        f"coalesce(`{name}`, {MISSING}D) AS `{_INPUT_PREFIX}{name}`"
-        for name in _feature_names(assembler)
+    def _sequence(self) -> GBTRegressionModel:
+        last = self.pipeline.stages[-1]
+        if not isinstance(last, GBTRegressionModel):
+            raise ValueError("errors per tree need a model trained with trees_per_wave=1")
+        return last
+
+
+def _fit_one_by_one(
+    rows: DataFrame, size: int, assembler: VectorAssembler, settings: BoostingSettings
+) -> list[Transformer]:
+    """MLlib's own boosting. It fits each tree to twice the residual, so its step is halved."""
+    learner = GBTRegressor(
+        labelCol="stars",
+        predictionCol=_PREDICTED,
+        lossType="squared",
+        maxIter=settings.rounds,
+        stepSize=settings.learning_rate / 2,
+        seed=settings.seed,
+        **settings.tree_params(size, label_scale=2),
     )
-    return assembler.transform(rows.selectExpr("*", *inputs))
+    return [learner.fit(assembler.transform(rows))]
+
+
+def _fit_in_waves(
+    rows: DataFrame, size: int, assembler: VectorAssembler, settings: BoostingSettings
+) -> list[Transformer]:
+    """Start from the mean, and fit each wave as an MLlib forest to the stored residuals."""
+    features = assembler.getInputCols()
+    states = LoopStates(rows.sparkSession)
+    rows, totals = states.store_and_measure(rows, mean=F.avg("stars"))
+    rows = rows.withColumn("residual", F.col("stars") - totals["mean"])
+    forests, terms = [], [f"{totals['mean']}D"]
+    for grown in range(0, settings.rounds, settings.trees_per_wave):
+        if forests:
+            residual = F.expr(f"residual - {terms[-1]} AS residual")
+            predicted = forests[-1].transform(assembler.transform(rows))
+            rows = states.store(predicted.select(*features, residual))
+        trees = min(settings.trees_per_wave, settings.rounds - grown)
+        learner = RandomForestRegressor(
+            labelCol="residual",
+            predictionCol=f"wave_{len(forests)}",
+            numTrees=trees,
+            bootstrap=False,
+            seed=settings.seed + grown,
+            **settings.tree_params(size),
+        )
+        forests.append(learner.fit(assembler.transform(rows)))
+        # A forest predicts the mean of its trees, and each of them is to count at the full rate.
+        terms.append(f"{trees * settings.learning_rate}D * {learner.getPredictionCol()}")
+    total = SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {_PREDICTED} FROM __THIS__")
+    return [*forests, total]
 
 
 def _task_count(rows: int, cores: int) -> int:

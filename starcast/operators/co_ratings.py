@@ -3,8 +3,12 @@
 Ordinary users have a bounded history, so each adds a bounded number of rows. A long history is
 paired with itself only where those pairs are the result. Otherwise it is probed for the business
 pairs that are wanted, which gives the same sums.
+
+Sums that are results in themselves name their businesses by id. Those that only feed predictions
+and rankings use the matrix's business numbers.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
-from starcast.operators.skew import lookup, tiled_pairs, top_k
+from starcast.operators.skew import lookup, top_k
 from starcast.sources.files import write_once
 from starcast.sources.scratch import materialize
 
@@ -29,41 +33,88 @@ TERMS = {
 }
 
 
-def co_rating_stats(matrix: RatingMatrix, min_common: int = 1) -> DataFrame:
-    """The sums of every two different businesses with at least ``min_common`` common raters."""
-    terms = _short_history_terms(matrix).where("business_a != business_b")
+def co_rating_stats(matrix: RatingMatrix) -> DataFrame:
+    """By id, the sums of every two different businesses with a common rater."""
+    return add_up(_all_terms(matrix))
+
+
+def stats_with_means(matrix: RatingMatrix, profiles: DataFrame) -> DataFrame:
+    """The ``co_rating_stats`` among some businesses, with their ``mean_a`` and ``mean_b``.
+
+    The means ride along with the ratings, so the far larger table of pairs is never joined.
+    """
+    return add_up(_all_terms(matrix.only(profiles)), keep=["mean_a", "mean_b"])
+
+
+def frequent_pair_stats(matrix: RatingMatrix, min_common: int) -> DataFrame:
+    """By number, the sums of different businesses with at least ``min_common`` common raters.
+
+    From two up, such a pair has an ordinary common rater or several with long histories. One long
+    history alone therefore proposes no pairs, however long it is.
+    """
+    short_sums = _short_sums(matrix, min_common).where("business_a != business_b")
     if matrix.long_users is None:
-        return add_up(terms, min_common)
-    long_ratings = matrix.long_histories()
-    if min_common == 1:
-        return add_up(terms.unionByName(_tiled_terms(long_ratings)))
-    short_sums = materialize(add_up(terms, min_common - matrix.long_user_count))
-    among_long = _tiled_terms(_without_busiest_raters(long_ratings, min_common - 1))
-    wanted = short_sums.select(BUSINESS_PAIR).unionByName(among_long.select(BUSINESS_PAIR))
+        return short_sums
+    short_sums = materialize(short_sums)
+    long_ratings = matrix.numbered(matrix.businesses).long_histories()
+    thinned = replace(matrix, ratings=_without_busiest_raters(long_ratings, min_common - 1))
+    wanted = short_sums.select(BUSINESS_PAIR).unionByName(_all_terms(thinned).select(BUSINESS_PAIR))
     return add_up(short_sums.unionByName(probed_terms(long_ratings, wanted)), min_common)
 
 
 def stats_for(
-    matrix: RatingMatrix, wanted: DataFrame, targets: DataFrame, min_common: int
+    matrix: RatingMatrix,
+    profiles: DataFrame,
+    targets: DataFrame,
+    wanted: DataFrame,
+    min_common: int,
 ) -> DataFrame:
-    """Sums to look ``wanted`` pairs up in; a pair is absent below ``min_common`` common raters.
+    """By number, sums to look ``wanted`` pairs up in; absent below ``min_common`` common raters.
 
-    Each wanted pair has ``business_a <= business_b`` and includes one of the ``targets``. The
-    result may hold further pairs, whose sums can be incomplete.
+    Each wanted pair has ``business_a <= business_b``, lies within ``profiles`` and includes one of
+    the ``targets``. The result may hold further pairs, whose sums can be incomplete.
     """
-    stored = matrix.pair_sums
-    terms = _short_history_terms(matrix, targets) if stored is None else stored
+    if matrix.pair_sums is not None:
+        terms = _short_sums(matrix, min_common)
+        if matrix.long_users is None:
+            return terms
+    else:
+        marks = targets.select("business_id").distinct().withColumn("is_target", F.lit(True))
+        marked = matrix.numbered(materialize(lookup(profiles, marks, "business_id")))
+        terms = _short_terms(marked).where("target_a OR target_b")
     if matrix.long_users is not None:
-        terms = terms.unionByName(probed_terms(matrix.long_histories(), wanted))
-    elif stored is not None:
-        return stored.where(F.col("common_raters") >= min_common)
+        probed = probed_terms(matrix.numbered(profiles).long_histories(), wanted)
+        terms = terms.select(probed.columns).unionByName(probed)
     return add_up(terms, min_common)
 
 
 def with_pair_sums(matrix: RatingMatrix, min_common: int) -> RatingMatrix:
-    """Store the sums over ordinary users, for a matrix that will score many batches of pairs."""
-    sums = add_up(_short_history_terms(matrix), min_common - matrix.long_user_count)
-    return replace(matrix, pair_sums=write_once(sums, f"{matrix.folder}/pair_sums_{min_common}"))
+    """Store the sums over ordinary users, for a matrix that will be used many times.
+
+    They serve whatever needs ``min_common`` common raters or more.
+    """
+    path = f"{matrix.folder}/pair_sums_{min_common}"
+    sums = write_once(_short_sums(matrix, min_common), path)
+    return replace(matrix, pair_sums=sums, pair_sums_min_common=min_common)
+
+
+def narrowed_to(matrix: RatingMatrix, pairs: DataFrame) -> RatingMatrix:
+    """The part of a matrix ``with_pair_sums`` that it takes to score some pairs.
+
+    Their ids are stored first. Spark then knows when they are few enough to broadcast, and for a
+    small batch the matrix is only scanned, not shuffled.
+    """
+    users = pairs.select("user_id")
+    if matrix.long_users is not None:
+        users = users.unionByName(matrix.long_users.select("user_id"))
+    users = materialize(users.distinct())
+    ratings = materialize(lookup(matrix.ratings, users, "user_id", "left_semi"))
+    involved = pairs.select("business_id").unionByName(ratings.select("business_id")).distinct()
+    numbers = materialize(matrix.businesses.join(involved, "business_id").select("business_no"))
+    pair_sums = matrix.pair_sums
+    for side in BUSINESS_PAIR:
+        pair_sums = lookup(pair_sums, numbers.toDF(side), side, "left_semi")
+    return replace(matrix, ratings=ratings, pair_sums=pair_sums)
 
 
 def probed_terms(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -74,18 +125,18 @@ def probed_terms(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
         sizes = counts.toDF(f"business_{side}", f"raters_{side}")
         pairs = lookup(pairs, sizes, f"business_{side}", "inner")
     walks = pairs.distinct().selectExpr(
-        *BUSINESS_PAIR,
-        "if(raters_a <= raters_b, business_a, business_b) AS walked",
-        "if(raters_a <= raters_b, business_b, business_a) AS probed",
+        "if(raters_a <= raters_b, business_a, business_b) AS business_a",
+        "if(raters_a <= raters_b, business_b, business_a) AS business_b",
     )
-    walked = ratings.selectExpr("user_id", "business_id AS walked", "stars AS walked_stars")
-    probed = ratings.selectExpr("user_id", "business_id AS probed", "stars AS probed_stars")
-    return lookup(walks.join(walked, "walked"), probed, ["user_id", "probed"], "inner").selectExpr(
-        *BUSINESS_PAIR,
-        *_terms(
-            "if(walked = business_a, walked_stars, probed_stars)",
-            "if(walked = business_a, probed_stars, walked_stars)",
-        ),
+    walked = walks.join(_as_side(ratings, "a"), "business_a")
+    both = lookup(walked, _as_side(ratings, "b"), ["user_id", "business_b"], "inner")
+    return _with_terms(
+        both.selectExpr(
+            "least(business_a, business_b) AS business_a",
+            "greatest(business_a, business_b) AS business_b",
+            "if(business_a < business_b, stars_a, stars_b) AS stars_a",
+            "if(business_a < business_b, stars_b, stars_a) AS stars_b",
+        )
     )
 
 
@@ -122,34 +173,34 @@ def changed_terms(histories: RatingMatrix) -> DataFrame:
     )
 
 
-def add_up(terms: DataFrame, min_common: int = 1) -> DataFrame:
-    """Total terms or partial sums per pair of businesses."""
-    sums = terms.groupBy(BUSINESS_PAIR).agg(*(F.expr(f"sum({name}) AS {name}") for name in TERMS))
+def add_up(terms: DataFrame, min_common: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+    """Total terms or partial sums per pair of businesses; ``keep`` names facts of the pair."""
+    totals = (F.expr(f"sum({name}) AS {name}") for name in TERMS)
+    sums = terms.groupBy(*BUSINESS_PAIR, *keep).agg(*totals)
     return sums.where(F.col("common_raters") >= min_common) if min_common > 1 else sums
 
 
-def _short_history_terms(matrix: RatingMatrix, targets: DataFrame | None = None) -> DataFrame:
-    """Terms from ordinary users for pairs that include a target, a business with itself too."""
-    ratings = matrix.short_histories()
-    if targets is None:
-        ratings = ratings.withColumn("is_target", F.lit(True))
-    else:
-        marks = targets.select("business_id").distinct().withColumn("is_target", F.lit(True))
-        ratings = lookup(ratings, marks, "business_id")
-    entry = F.struct("business_id", "stars", "is_target")
-    return _pair_terms(
-        ratings.groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("history"))
-        .selectExpr("history", "posexplode(history) AS (i, target)")
-        .where("target.is_target")
-        .selectExpr("i", "target", "posexplode(history) AS (j, other)")
-        .where("i <= j OR other.is_target IS NULL")
-        .selectExpr("if(i <= j, target, other) AS a", "if(i <= j, other, target) AS b")
-    )
+def _all_terms(matrix: RatingMatrix) -> DataFrame:
+    """Terms for every two different businesses that one user rated."""
+    first, second = (_as_side(matrix.ratings, side) for side in "ab")
+    pairs = matrix.join_by_user(first, second, "business_b")
+    return _with_terms(pairs.where("business_a < business_b"))
+
 
+def _short_terms(matrix: RatingMatrix) -> DataFrame:
+    """Terms for every two businesses that an ordinary user rated, a business with itself too."""
+    first, second = (_as_side(matrix.short_histories(), side) for side in "ab")
+    return _with_terms(first.join(second, "user_id").where("business_a <= business_b"))
 
-def _tiled_terms(long_ratings: DataFrame) -> DataFrame:
-    return _pair_terms(tiled_pairs(long_ratings, "user_id", "business_id", ["stars"]))
+
+def _short_sums(matrix: RatingMatrix, min_common: int) -> DataFrame:
+    """The sums over ordinary users of the pairs that can reach ``min_common`` common raters."""
+    needed = min_common - matrix.long_user_count
+    if matrix.pair_sums is None:
+        return add_up(_short_terms(matrix.numbered(matrix.businesses)), needed)
+    if min_common < matrix.pair_sums_min_common:
+        raise ValueError(f"the stored sums start at {matrix.pair_sums_min_common} common raters")
+    return matrix.pair_sums.where(F.col("common_raters") >= needed)
 
 
 def _without_busiest_raters(long_ratings: DataFrame, count: int) -> DataFrame:
@@ -158,14 +209,19 @@ def _without_busiest_raters(long_ratings: DataFrame, count: int) -> DataFrame:
     Two businesses with more than ``count`` common raters still share the least busy of them.
     """
     busiest = top_k(long_ratings, ["business_id"], [F.desc("key_rows"), "user_id"], count, "rank")
-    return lookup(long_ratings, busiest.select(PAIR), PAIR, "left_anti")
+    return lookup(long_ratings.drop("key_rows"), busiest.select(PAIR), PAIR, "left_anti")
 
 
-def _pair_terms(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(
-        "a.business_id AS business_a", "b.business_id AS business_b", *_terms("a.stars", "b.stars")
-    )
+def _as_side(ratings: DataFrame, side: str) -> DataFrame:
+    stems = {
+        "business_id": "business",
+        "stars": "stars",
+        "business_mean": "mean",
+        "is_target": "target",
+    }
+    return ratings.withColumnsRenamed({name: f"{stem}_{side}" for name, stem in stems.items()})
 
 
-def _terms(x: str, y: str) -> list[str]:
-    return [f"{term.format(x=x, y=y)} AS {name}" for name, term in TERMS.items()]
+def _with_terms(pairs: DataFrame) -> DataFrame:
+    terms = {name: F.expr(term.format(x="stars_a", y="stars_b")) for name, term in TERMS.items()}
+    return pairs.withColumns(terms).drop("stars_a", "stars_b")

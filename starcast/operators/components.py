@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import lookup
-from starcast.sources.scratch import materialize_and_measure
+from starcast.sources.scratch import LoopStates
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -16,13 +16,22 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    edges = links.toDF("a", "b").where("a != b")
-    edges, state = _stored(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
+    states = LoopStates(links.sparkSession)
+    summary = {
+        "edges": F.count("*"),
+        "checksum": F.sum(F.xxhash64("node", "root").cast("decimal(38, 0)")),
+    }
+    edges, before = states.store_and_measure(
+        links.toDF("a", "b")
+        .where("a != b")
+        .selectExpr("greatest(a, b) AS node", "least(a, b) AS root"),
+        **summary,
+    )
     while True:
-        edges, next_state = _stored(_small_star(_large_star(edges)))
-        if next_state == state:
+        edges, after = states.store_and_measure(_small_star(_large_star(edges)), **summary)
+        if after == before:
             return edges
-        state = next_state
+        before = after
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -41,8 +50,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, smallest, "node").selectExpr(
         "if(root = smallest, node, root) AS node", "smallest AS root"
     )
-
-
-def _stored(edges: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    checksum = F.sum(F.xxhash64("node", "root").cast("decimal(38, 0)"))
-    return materialize_and_measure(edges, edges=F.count("*"), checksum=checksum)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import MAX_STARS, rmse, round_to
-from starcast.operators.co_ratings import co_rating_stats
+from starcast.operators.co_ratings import frequent_pair_stats
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.profiling import summary_rows
-from starcast.operators.ratings import PAIR, business_profiles
+from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup
 
 LIKED_STARS = 4.0
@@ -77,18 +77,18 @@ def hit_rates(recommendations: DataFrame, liked: DataFrame, lengths: Sequence[in
 
 
 def support_sweep(matrix: RatingMatrix, pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """What each minimum number of raters keeps of businesses, ratings, business pairs and ``pairs``.
+    """What each minimum support keeps of businesses, ratings, business pairs and ``pairs``.
 
     Everything counted has a level up to which it is kept, so one pass serves all thresholds.
     """
-    sizes = business_profiles(matrix.ratings).select("business_id", "raters")
+    sizes = matrix.businesses.select("business_id", "raters")
     best_rated = (
         lookup(matrix.ratings, sizes, "business_id")
         .groupBy("user_id")
         .agg(F.max("raters").alias("user_level"))
     )
     served = lookup(lookup(pairs, sizes, "business_id", "inner"), best_rated, "user_id", "inner")
-    correlated = co_rating_stats(matrix, min(thresholds))
+    correlated = frequent_pair_stats(matrix, min(thresholds))
     counted = ("kept_businesses", "kept_ratings", "correlated_pairs", "served_rows")
     levels = (
         sizes.selectExpr("raters", "1", "raters", "0", "0")

@@ -151,8 +151,9 @@ class ExtendedFeatures:
         return self._attach(pairs).select(*pairs.columns, *self.names)
 
     def _attach(self, rows: DataFrame) -> DataFrame:
+        user_events = {"user_tips": self.tips}
         business_events = {"business_tips": self.tips, "business_photos": self.photos}
-        rows = self._attach_side(rows, "user", self.users, self.user_fields, {"user_tips": self.tips})
+        rows = self._attach_side(rows, "user", self.users, self.user_fields, user_events)
         return self._attach_side(
             rows, "business", self.businesses, self.business_fields, business_events
         )

@@ -11,7 +11,7 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.minhash import DEFAULT_BANDING, Banding, signatures
 from starcast.operators.neighbors import candidate_neighbors
 from starcast.operators.pearson import COLD_STARS, MIN_COMMON_RATERS, NEIGHBOR_COUNT
-from starcast.operators.ratings import PAIR, business_profiles, user_means
+from starcast.operators.ratings import PAIR, user_means
 from starcast.operators.skew import lookup, top_k
 from starcast.sources.scratch import materialize
 
@@ -35,16 +35,19 @@ def predict(
     buckets = signatures(matrix.ratings, banding.hashes).select(
         "business_id", banding.buckets().alias("business_buckets")
     )
-    profiles = materialize(business_profiles(matrix.ratings).join(buckets, "business_id"))
+    profiles = materialize(matrix.businesses.join(buckets, "business_id"))
     proposed = materialize(
         candidate_neighbors(matrix, pairs, profiles)
         .where("arrays_overlap(target_buckets, neighbor_buckets)")
         .drop("target_buckets", "neighbor_buckets")
     )
-    stats = co_ratings.add_up(co_ratings.probed_terms(matrix.ratings, proposed), MIN_COMMON_RATERS)
+    terms = co_ratings.probed_terms(matrix.numbered(matrix.businesses).ratings, proposed)
+    correlations = co_ratings.add_up(terms, MIN_COMMON_RATERS).select(
+        *BUSINESS_PAIR, pearson().alias("correlation")
+    )
     similarity = F.coalesce("correlation", mean_closeness("target_mean", "neighbor_mean"))
     scored = (
-        lookup(proposed, stats.select(*BUSINESS_PAIR, pearson().alias("correlation")), BUSINESS_PAIR)
+        lookup(proposed, correlations, BUSINESS_PAIR)
         .withColumn("similarity", similarity)
         .where("similarity > 0")
     )

@@ -1,11 +1,12 @@
-"""The stored ratings that neighbour prediction and similarity search read several times."""
+"""The stored ratings that neighbour prediction reads several times."""
 
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ratings import PAIR, latest_ratings
+from starcast.concurrency import run_together
+from starcast.operators.ratings import PAIR, business_profiles, latest_ratings
 from starcast.operators.skew import lookup, salted_join
 from starcast.sources.files import write_once
 from starcast.sources.scratch import fresh_path
@@ -16,18 +17,21 @@ LONG_HISTORY = 1_000
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """One rating per user and business, and what is known about overly long histories.
+    """One rating per user and business, the profiles of the businesses, and the long histories.
 
-    ``long_users`` has ``user_id`` and the history's length as ``key_rows``, and is None if there
-    are no such users. ``pair_sums`` is set by ``co_ratings.with_pair_sums``.
+    Each of the ``businesses`` has a ``business_no`` that sorts like its id. ``long_users`` has
+    ``user_id`` and the history's length as ``key_rows``, and is None if there are no such users.
+    No history exceeds ``longest_history``. ``co_ratings.with_pair_sums`` sets the last two fields.
     """
 
-    ratings: DataFrame
     folder: str
+    ratings: DataFrame
+    businesses: DataFrame
+    longest_history: int
     long_users: DataFrame | None = None
     long_user_count: int = 0
-    longest_history: int = LONG_HISTORY
     pair_sums: DataFrame | None = None
+    pair_sums_min_common: int = 0
 
     @classmethod
     def from_ratings(
@@ -41,22 +45,51 @@ class RatingMatrix:
         cls, latest: DataFrame, folder: str | None = None, long_history: int = LONG_HISTORY
     ) -> "RatingMatrix":
         """Store ratings of distinct pairs below ``folder``, or reuse what is already there."""
-        folder = folder or fresh_path(latest.sparkSession, "matrix")
+        spark = latest.sparkSession
+        folder = folder or fresh_path(spark, "matrix")
         ratings = write_once(latest, f"{folder}/ratings")
+        profiles = (
+            business_profiles(ratings)
+            .orderBy("business_id")
+            .withColumn("business_no", F.monotonically_increasing_id())
+        )
         long_users = (
             ratings.groupBy("user_id")
             .agg(F.count("*").alias("key_rows"))
             .where(F.col("key_rows") > long_history)
         )
-        count, longest = long_users.agg(F.count("*"), F.max("key_rows")).first()
+        businesses, (count, longest) = run_together(
+            spark,
+            [
+                lambda: write_once(profiles, f"{folder}/businesses"),
+                lambda: long_users.agg(F.count("*"), F.max("key_rows")).first(),
+            ],
+        )
         if not count:
-            return cls(ratings, folder, longest_history=long_history)
-        return cls(ratings, folder, write_once(long_users, f"{folder}/long_users"), count, longest)
+            return cls(folder, ratings, businesses, long_history)
+        long_users = write_once(long_users, f"{folder}/long_users")
+        return cls(folder, ratings, businesses, longest, long_users, count)
 
-    def only(self, businesses: DataFrame) -> "RatingMatrix":
-        """The same matrix with only the ratings of the given distinct businesses."""
-        ids = businesses.select("business_id")
-        return replace(self, ratings=lookup(self.ratings, ids, "business_id", "left_semi"))
+    def supported(self, min_raters: int) -> DataFrame:
+        """The profiles of the businesses with enough raters."""
+        return self.businesses.where(F.col("raters") >= min_raters)
+
+    def only(self, profiles: DataFrame) -> "RatingMatrix":
+        """The same matrix with only the ratings of the given businesses, each with its profile."""
+        return replace(self, ratings=lookup(self.ratings, profiles, "business_id", "inner"))
+
+    def numbered(self, profiles: DataFrame) -> "RatingMatrix":
+        """Like ``only``, with numbers as the business ids, which are far cheaper to pair up."""
+        ratings = self.only(profiles).ratings
+        return replace(self, ratings=ratings.withColumn("business_id", F.col("business_no")))
+
+    def with_ids(self, rows: DataFrame, *roles: str) -> DataFrame:
+        """For each role, replace the business number ``<role>_no`` by the id ``<role>_id``."""
+        for role in roles:
+            number = f"{role}_no"
+            ids = self.businesses.select("business_no", "business_id").toDF(number, f"{role}_id")
+            rows = lookup(rows, ids, number).drop(number)
+        return rows
 
     def short_histories(self) -> DataFrame:
         """The ratings of ordinary users."""
@@ -69,7 +102,10 @@ class RatingMatrix:
         return lookup(self.ratings, self.long_users, "user_id", "inner")
 
     def join_by_user(self, rows: DataFrame, histories: DataFrame, member: str) -> DataFrame:
-        """Join rows to their user's entries in ``histories``, a projection of these ratings."""
+        """Join rows to their user's entries in ``histories``, a projection of these ratings.
+
+        A long history is divided among tasks by its column ``member``.
+        """
         if self.long_users is None:
             return rows.join(histories.hint("merge"), "user_id")
         sized = (lookup(side, self.long_users, "user_id") for side in (rows, histories))

@@ -12,30 +12,24 @@ def candidate_neighbors(matrix: RatingMatrix, pairs: DataFrame, profiles: DataFr
     """One row per distinct pair and business that its user rated, both being in ``profiles``.
 
     A row has the pair, ``neighbor_id``, the user's ``stars`` for that neighbour, and the two
-    businesses in id order as ``business_a`` and ``business_b``. A profile column such as
+    business numbers in order as ``business_a`` and ``business_b``. A profile column such as
     ``business_mean`` appears as ``target_mean`` and ``neighbor_mean``.
     """
-    facts = [name for name in profiles.columns if name.startswith("business_") and name != "business_id"]
-
-    def with_profile(rows: DataFrame, role: str) -> DataFrame:
-        renamed = (F.col(name).alias(name.replace("business", role, 1)) for name in facts)
-        return lookup(rows, profiles.select("business_id", *renamed), "business_id", "inner")
-
-    targets = with_profile(pairs.select(PAIR).distinct(), "target")
-    histories = with_profile(matrix.ratings, "neighbor").withColumnRenamed("business_id", "neighbor_id")
+    targets = _with_profile(pairs.select(PAIR).distinct(), profiles, "target")
+    histories = _with_profile(matrix.ratings, profiles, "neighbor")
+    histories = histories.withColumnRenamed("business_id", "neighbor_id")
     return matrix.join_by_user(targets, histories, "neighbor_id").withColumns(
         {
-            "business_a": F.least("business_id", "neighbor_id"),
-            "business_b": F.greatest("business_id", "neighbor_id"),
+            "business_a": F.least("target_no", "neighbor_no"),
+            "business_b": F.greatest("target_no", "neighbor_no"),
         }
     )
 
 
-def with_pair_means(business_pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the mean stars of ``business_a`` and ``business_b`` as ``mean_a`` and ``mean_b``."""
-    for side in "ab":
-        means = profiles.selectExpr(
-            f"business_id AS business_{side}", f"business_mean AS mean_{side}"
-        )
-        business_pairs = lookup(business_pairs, means, f"business_{side}")
-    return business_pairs
+def _with_profile(rows: DataFrame, profiles: DataFrame, role: str) -> DataFrame:
+    facts = (
+        F.col(name).alias(name.replace("business", role, 1))
+        for name in profiles.columns
+        if name.startswith("business_") and name != "business_id"
+    )
+    return lookup(rows, profiles.select("business_id", *facts), "business_id", "inner")

@@ -10,8 +10,8 @@ from starcast.functions.similarity import mean_closeness, pearson
 from starcast.operators import co_ratings
 from starcast.operators.co_ratings import BUSINESS_PAIR
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighbors import candidate_neighbors, with_pair_means
-from starcast.operators.ratings import PAIR, business_profiles
+from starcast.operators.neighbors import candidate_neighbors
+from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup, top_k
 
 NEIGHBOR_COUNT = 15
@@ -29,29 +29,30 @@ def prepare(matrix: RatingMatrix) -> RatingMatrix:
 
 def similarities(matrix: RatingMatrix) -> DataFrame:
     """The similarity of every two businesses with a common rater."""
-    stats = with_pair_means(co_ratings.co_rating_stats(matrix), business_profiles(matrix.ratings))
+    stats = co_ratings.stats_with_means(matrix, matrix.businesses)
     similarity = F.when(F.col("common_raters") >= MIN_COMMON_RATERS, pearson()).otherwise(
         mean_closeness("mean_a", "mean_b")
     )
     return stats.select(*BUSINESS_PAIR, "common_raters", similarity.alias("similarity"))
 
 
-def top_similar(
-    matrix: RatingMatrix, k: int = NEIGHBOR_COUNT, *, positive_only: bool = False
-) -> DataFrame:
+def top_similar(matrix: RatingMatrix, k: int = NEIGHBOR_COUNT) -> DataFrame:
     """Each business's ``k`` best correlated others, among those with enough common raters."""
-    stats = co_ratings.co_rating_stats(matrix, MIN_COMMON_RATERS)
+    return matrix.with_ids(top_similar_numbers(matrix, k), "business", "neighbor").select(
+        "business_id", "neighbor_rank", "neighbor_id", "common_raters", "similarity"
+    )
+
+
+def top_similar_numbers(matrix: RatingMatrix, k: int = NEIGHBOR_COUNT) -> DataFrame:
+    """``top_similar`` with ``business_no`` and ``neighbor_no`` in place of the ids."""
+    stats = co_ratings.frequent_pair_stats(matrix, MIN_COMMON_RATERS)
     directed = stats.withColumn("similarity", pearson()).selectExpr(
-        "stack(2, business_a, business_b, business_b, business_a) AS (business_id, neighbor_id)",
+        "stack(2, business_a, business_b, business_b, business_a) AS (business_no, neighbor_no)",
         "common_raters",
         "similarity",
     )
-    if positive_only:
-        directed = directed.where("similarity > 0")
-    order = [F.desc("similarity"), "neighbor_id"]
-    return top_k(directed, ["business_id"], order, k, "neighbor_rank").select(
-        "business_id", "neighbor_rank", "neighbor_id", "common_raters", "similarity"
-    )
+    order = [F.desc("similarity"), "neighbor_no"]
+    return top_k(directed, ["business_no"], order, k, "neighbor_rank")
 
 
 def neighbors(matrix: RatingMatrix, pairs: DataFrame, k: int = NEIGHBOR_COUNT) -> DataFrame:
@@ -88,7 +89,7 @@ def predict_for_counts(
 def predict_without_self(
     matrix: RatingMatrix, pairs: DataFrame, k: int = NEIGHBOR_COUNT
 ) -> DataFrame:
-    """Add a ``prediction`` that ignores the user's own rating of the target, and ``in_training``."""
+    """Add a ``prediction`` that ignores the user's rating of the target, and ``in_training``."""
     # The target itself ranks first, so it is seen but takes none of the k places.
     order = [F.desc("is_self"), F.desc("similarity"), "neighbor_id"]
     candidates = _scored_candidates(matrix, pairs).withColumn(
@@ -105,10 +106,9 @@ def predict_without_self(
 
 
 def _scored_candidates(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    candidates = candidate_neighbors(matrix, pairs, business_profiles(matrix.ratings))
-    stats = co_ratings.stats_for(matrix, candidates, pairs, MIN_COMMON_RATERS)
-    # The planner does not see how much pairing multiplies rows, so rule a broadcast out.
-    correlations = stats.select(*BUSINESS_PAIR, pearson().alias("correlation")).hint("merge")
+    candidates = candidate_neighbors(matrix, pairs, matrix.businesses)
+    stats = co_ratings.stats_for(matrix, matrix.businesses, pairs, candidates, MIN_COMMON_RATERS)
+    correlations = stats.select(*BUSINESS_PAIR, pearson().alias("correlation"))
     similarity = F.coalesce("correlation", mean_closeness("target_mean", "neighbor_mean"))
     return lookup(candidates, correlations, BUSINESS_PAIR).select(
         *PAIR, "neighbor_id", similarity.alias("similarity"), "stars"

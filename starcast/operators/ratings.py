@@ -47,11 +47,6 @@ def business_profiles(latest: DataFrame) -> DataFrame:
     )
 
 
-def supported_businesses(latest: DataFrame, min_raters: int = MIN_SUPPORT) -> DataFrame:
-    """The profiles of businesses with enough raters."""
-    return business_profiles(latest).where(F.col("raters") >= min_raters)
-
-
 def user_means(latest: DataFrame) -> DataFrame:
     """``rated`` and ``user_mean`` of each user."""
     return latest.groupBy("user_id").agg(
@@ -69,13 +64,13 @@ def user_histories(latest: DataFrame) -> DataFrame:
     return (
         latest.groupBy("user_id")
         .agg(F.count("*").alias("rated"), F.avg("stars").alias("mean_stars"), history.alias("all"))
-        .selectExpr("user_id", "rated", "mean_stars", "all.business_id AS business_ids", "all.stars")
+        .selectExpr("* EXCEPT (all)", "all.business_id AS business_ids", "all.stars")
     )
 
 
 def centered_ratings(latest: DataFrame, min_raters: int = MIN_SUPPORT) -> DataFrame:
     """The ratings of supported businesses, with the business's mean and the deviation from it."""
-    supported = supported_businesses(latest, min_raters)
+    supported = business_profiles(latest).where(F.col("raters") >= min_raters)
     return lookup(latest, supported, "business_id", "inner").select(
         *PAIR,
         "stars",

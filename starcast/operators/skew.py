@@ -16,13 +16,13 @@ def lookup(
 
     Spark broadcasts the table if it measures it as small, and otherwise splits the partitions of
     hot ids. It can split them only if the join has shuffles of its own, which it would not have
-    next to an aggregation by the same ids. Comparing the ids as bytes guarantees those shuffles.
+    next to an aggregation by the same ids. To guarantee those shuffles, the ids are compared in
+    an equivalent form: text as bytes and integers by their complement.
     """
     keys = [on] if isinstance(on, str) else on
     aliases = {key: f"looked_up_{key}" for key in keys}
-    same_ids = " AND ".join(
-        f"binary(string({key})) = binary(string({alias}))" for key, alias in aliases.items()
-    )
+    forms = {name: "binary" if kind == "string" else "~" for name, kind in table.dtypes}
+    same_ids = " AND ".join(f"{forms[key]}({key}) = {forms[key]}({aliases[key]})" for key in keys)
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(same_ids), how)
     return joined.drop(*aliases.values())
 
@@ -33,7 +33,7 @@ def salted_join(copied: DataFrame, divided: DataFrame, key: str, member: str) ->
     Both sides carry ``key_rows``, a bound on the rows of their key in ``divided`` or null if that
     is small. Those rows are divided into blocks by ``member``, and ``copied`` goes to every block.
     """
-    blocks = _block_count("key_rows")
+    blocks = F.expr(f"int(coalesce(ceil(key_rows / {BLOCK_ROWS}), 1))")
     copies = copied.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     parts = divided.withColumn("block", F.pmod(F.hash(member), blocks))
     # A broadcast would leave the other side where it is, with a large key's blocks together.
@@ -44,29 +44,16 @@ def salted_join(copied: DataFrame, divided: DataFrame, key: str, member: str) ->
     )
 
 
-def tiled_pairs(rows: DataFrame, key: str, member: str, values: Sequence[str] = ()) -> DataFrame:
-    """Pairs of rows with the same key, as structs ``a`` and ``b`` with ``a.member < b.member``.
+def pairs_within(rows: DataFrame, key: str, member: str, values: Sequence[str]) -> DataFrame:
+    """Pairs of stored rows with the same key, as structs ``a`` and ``b``, ``a.member < b.member``.
 
-    For results that consist of such pairs. ``key_rows`` bounds the rows of each key. A large key is
-    cut into blocks and every two blocks form a tile of their own, so no task holds a whole key.
+    Only for keys of bounded size and for results that consist of such pairs. ``key_rows`` bounds
+    the rows of each key, so that a large one is dealt out to many tasks.
     """
-    blocks = _block_count("key_rows")
-    tiles = (
-        rows.withColumn("block", F.pmod(F.hash(member), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy(
-            key,
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-        )
-        .agg(F.sort_array(F.collect_list(F.struct(member, "block", *values))).alias("tile"))
-    )
-    return (
-        tiles.selectExpr("*", "posexplode(tile) AS (i, a)")
-        .selectExpr("*", "posexplode(tile) AS (j, b)")
-        .where("i < j AND (low = high OR a.block != b.block)")
-        .select(key, "a", "b")
+    first, second = (
+        rows.select(key, "key_rows", F.struct(member, *values).alias(side)) for side in "ab"
     )
+    return salted_join(first, second, key, f"b.{member}").where(f"a.{member} < b.{member}")
 
 
 def top_k(
@@ -87,7 +74,3 @@ def top_k(
         rows = top_k(sliced, [*keys, "slice"], order, k, rank).drop("slice", rank)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
-
-
-def _block_count(key_rows: str) -> Column:
-    return F.expr(f"int(coalesce(ceil({key_rows} / {BLOCK_ROWS}), 1))")

@@ -11,7 +11,7 @@ from starcast.operators import centered, evaluation, pearson
 from starcast.operators.blending import CF_WEIGHT, with_blend
 from starcast.operators.boosting import BASIC, BoostingSettings
 from starcast.operators.profiling import summary_rows
-from starcast.operators.ratings import business_profiles, user_means
+from starcast.operators.ratings import user_means
 from starcast.operators.skew import lookup
 from starcast.plans.common import read_held_out, read_matrix, read_pairs
 from starcast.plans.hybrid import predict_both_ways
@@ -94,7 +94,7 @@ def _predictions_from_ratings(spark: SparkSession, folder: str) -> DataFrame:
     scored = materialize(pearson.predict(matrix, read_held_out(spark, folder)))
     scored = centered.predict(matrix, scored.withColumnRenamed("prediction", "cf_prediction"))
     scored = lookup(scored, user_means(matrix.ratings), "user_id")
-    scored = lookup(scored, business_profiles(matrix.ratings), "business_id")
+    scored = lookup(scored, matrix.businesses, "business_id")
     return materialize(
         scored.withColumnRenamed("prediction", "centered_prediction").withColumn(
             "global_mean", matrix.ratings.agg(F.avg("stars")).scalar()

@@ -83,7 +83,8 @@ LEFT JOIN ({BUSINESS_REVIEW_VOTES}) v USING (business_id)
 LEFT JOIN ({USER_STATS_LATEST}) u USING (user_id)
 LEFT JOIN ({BUSINESS_STATS_LATEST}) b USING (business_id)"""
 
-BASIC_TRAINING_FEATURES = f"WITH {VALID_RATINGS_CTE}, pairs AS (FROM valid_ratings) {_BASIC_FEATURES}"
+BASIC_TRAINING_FEATURES = f"""
+WITH {VALID_RATINGS_CTE}, pairs AS (FROM valid_ratings) {_BASIC_FEATURES}"""
 
 BASIC_TEST_FEATURES = f"WITH pairs AS (FROM test_pairs) {_BASIC_FEATURES}"
 
@@ -138,14 +139,18 @@ SELECT attribute_path, count(line_no) - count(leaf) AS missing, count(number) AS
        count(leaf) FILTER (number IS NULL) AS unconverted, avg(number) AS mean_value
 FROM numbers GROUP BY attribute_path"""
 
+_BASIC_NAMES = """
+mean_useful, mean_funny, mean_cool, user_average_stars, user_review_count, user_fans,
+business_stars, business_review_count"""
+
 FEATURE_RATING_CORRELATIONS = f"""
 WITH cells AS (
-    FROM ({BASIC_TRAINING_FEATURES})
-    UNPIVOT INCLUDE NULLS (cell FOR feature IN (
-        mean_useful, mean_funny, mean_cool, user_average_stars, user_review_count, user_fans,
-        business_stars, business_review_count))
+    FROM ({BASIC_TRAINING_FEATURES}) UNPIVOT INCLUDE NULLS (cell FOR feature IN ({_BASIC_NAMES}))
 )
-SELECT feature, count(cell) AS present, count(*) - count(cell) AS missing, avg(cell) AS mean_value,
+SELECT feature, count(cell) AS present, count(stars) - count(cell) AS missing,
+       avg(cell) AS mean_value,
        CASE WHEN count(DISTINCT cell) > 1 AND count(DISTINCT stars) FILTER (cell IS NOT NULL) > 1
             THEN round(corr(cell, stars), 9) END AS correlation
-FROM cells GROUP BY feature"""
+FROM unnest(regexp_extract_all('{_BASIC_NAMES}', '[a-z_]+')) AS features(feature)
+LEFT JOIN cells USING (feature)
+GROUP BY feature"""

@@ -28,7 +28,7 @@ from starcast.sources.inputs import read_table
 from starcast.sources.scratch import fresh_path, materialize
 
 # The search keeps the tuned settings but compares its nine models after a short schedule.
-SEARCH = replace(TUNED, rounds=20, max_bins=64)
+SEARCH = replace(TUNED, rounds=20, trees_per_wave=1)
 
 
 def train_basic_model(

@@ -68,7 +68,8 @@ cosines AS (
     GROUP BY business_id, neighbor_id
 )"""
 
-_CENTERED_SIMILARITY = "if(common_raters >= 23, cosine, round(t.business_mean / n.business_mean, 9))"
+_CENTERED_SIMILARITY = """
+if(common_raters >= 23, cosine, round(t.business_mean / n.business_mean, 9))"""
 
 # Follows CO_RATED_CTE or any part that includes it.
 CENTERED_PREDICTIONS_CTE = f"""{_COSINES_CTE},

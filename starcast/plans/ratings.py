@@ -46,9 +46,10 @@ def cold_start_pairs(
     spark: SparkSession, folder: str, *, min_raters: int = MIN_SUPPORT
 ) -> DataFrame:
     """The test pairs that mean-centred neighbours can't serve, with the reason and the fallback."""
-    pairs = read_pairs(spark, folder)
+    latest = ratings_latest(spark, folder)
+    users, businesses = ratings.user_means(latest), ratings.business_profiles(latest)
     return (
-        centered.with_fallbacks(ratings_latest(spark, folder), pairs, min_raters)
+        centered.with_fallbacks(read_pairs(spark, folder), users, businesses, min_raters)
         .where("fallback IS NOT NULL")
         .select(*PAIR_ROW, "user_known", "business_state", "fallback")
     )

@@ -19,7 +19,9 @@ from starcast.sources.predictions import write_predictions
 from starcast.sources.scratch import fresh_path, materialize_and_measure
 
 _DELIVERED_PAIR = ["line_no", "file_name", "user_id", "business_id"]
-_SCORED_PAIRS = "line_no bigint, file_name string, user_id string, business_id string, prediction double"
+_SCORED_PAIRS = (
+    "line_no bigint, file_name string, user_id string, business_id string, prediction double"
+)
 
 
 def score_pair_files(
@@ -128,5 +130,6 @@ def _followed_by(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     columns = [name for name in stored.columns if name in delivered.columns]
     last_stored = stored.agg(F.coalesce(F.max("line_no"), F.lit(0))).scalar()
     first_delivered = delivered.agg(F.min("line_no")).scalar()
-    renumbered = delivered.withColumn("line_no", F.col("line_no") - first_delivered + last_stored + 1)
+    line_no = F.col("line_no") - first_delivered + last_stored + 1
+    renumbered = delivered.withColumn("line_no", line_no)
     return stored.select(columns).unionByName(renumbered.select(columns))

@@ -36,7 +36,8 @@ SELECT kind, entity_id, stars, review_count, fans,
             WHEN bool_or(delivered_at IS NULL) OVER (PARTITION BY kind, entity_id) THEN 'replaced'
             ELSE 'inserted' END AS outcome
 FROM versions
-QUALIFY row_number() OVER (PARTITION BY kind, entity_id ORDER BY delivered_at DESC NULLS LAST) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY kind, entity_id ORDER BY delivered_at DESC NULLS LAST) = 1"""
 
 CO_RATING_STATS_REFRESH = f"""
 WITH merged AS ({RATINGS_UPSERT})

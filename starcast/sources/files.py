@@ -30,12 +30,22 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def make_application_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder below ``parent`` that goes when the application ends."""
-    system, location = _resolve(spark, f"{parent}/{prefix}-{uuid4().hex}")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    system, own_folder = _resolve(spark, f"{parent}/starcast-{uuid4().hex}")
+    system.mkdirs(own_folder)
+    system.deleteOnExit(own_folder)
+    return system.makeQualified(own_folder).toString()
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Yield a new, uniquely named path below ``parent``, and remove what the block leaves there."""
+    system, own_path = _resolve(spark, f"{parent}/{label}-{uuid4().hex}")
+    try:
+        yield own_path.toString()
+    finally:
+        system.delete(own_path, True)
 
 
 @contextmanager
@@ -47,17 +57,13 @@ def staged(spark: SparkSession, path: str, *, replace: bool = False) -> Iterator
     """
     system, target = _resolve(spark, path)
     target = system.makeQualified(target)
-    token = uuid4().hex
-    draft = target.getParent().suffix(f"/_draft-{token}")
     check_vacant(spark, path, replace=replace)
-    try:
-        yield draft.toString()
+    with temporary_path(spark, target.getParent().toString(), "_draft") as draft:
+        yield draft
         check_vacant(spark, path, replace=replace)
         if system.exists(target):
-            _rename(system, target, target.suffix(f".replaced-{token}"))
-        _rename(system, draft, target)
-    finally:
-        system.delete(draft, True)
+            _rename(system, target, target.suffix(f".replaced-{uuid4().hex}"))
+        _rename(system, _resolve(spark, draft)[1], target)
 
 
 def check_vacant(spark: SparkSession, path: str, *, replace: bool = False) -> None:

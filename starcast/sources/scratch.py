@@ -6,6 +6,10 @@ All of them lie in one folder per application, which is removed when the applica
 
 import tempfile
 import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import cycle
 from typing import Any
 from uuid import uuid4
 
@@ -15,8 +19,11 @@ from starcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 _lock = threading.RLock()
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -30,20 +37,26 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = files.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}", "starcast")
+            folder = files.make_application_folder(spark, f"file:{tempfile.gettempdir()}")
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
-    shared = checkpoint_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    with _lock:
-        if key not in _application_folders:
-            _application_folders[key] = files.make_temporary_folder(spark, shared, "starcast")
-    return f"{_application_folders[key]}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder. It lasts as long as the application or the block."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediate tables go when it ends, so an endless stream fills no disk."""
+    with files.temporary_path(spark, _application_folder(spark), "block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,8 +67,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, **totals: Column) -> Measured:
     """Like ``materialize``, and also compute the named aggregates in the same pass."""
+    return _measured(materialize, rows, totals)
+
+
+class LoopStates:
+    """Materializes the successive states of a loop in two tables that take turns.
+
+    A state may be computed from the one before it, but from no older one.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._own_paths = cycle([fresh_path(spark, "state"), fresh_path(spark, "state")])
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next state and return it."""
+        path = next(self._own_paths)
+        rows.write.parquet(path, mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def store_and_measure(self, rows: DataFrame, **totals: Column) -> Measured:
+        """Like ``store``, and also compute the named aggregates in the same pass."""
+        return _measured(self.store, rows, totals)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = checkpoint_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if key not in _application_folders:
+            _application_folders[key] = files.make_application_folder(spark, shared)
+        return _application_folders[key]
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, totals: dict[str, Column]
+) -> Measured:
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get

@@ -1,6 +1,6 @@
 """Readers of the CSV, JSON-lines and plain text inputs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
     numbering = [name for name in schema.names if name == "line_no"]
     fields = [field for field in schema if field.name not in numbering]
     lines = read_lines(spark, path) if numbering else spark.read.text(path).toDF("raw_line")
-    records = with_json_record(lines.where("trim(raw_line) != ''"), (field.name for field in fields))
+    records = with_json_record(lines.where("trim(raw_line) != ''"), StructType(fields).names)
     return records.select(*numbering, *(_typed_field(field) for field in fields))
 
 
@@ -87,5 +87,5 @@ def _typed_field(field: StructField, parent: str = "") -> Column:
         children = (_typed_field(child, f"{path}.") for child in field.dataType)
         return F.struct(*children).alias(field.name)
     numeric = isinstance(field.dataType, NumericType)
-    convert: Callable[[Column], Column] = json_values.json_number if numeric else json_values.json_text
+    convert = json_values.json_number if numeric else json_values.json_text
     return convert(json_values.at_path(F.col("record"), path)).alias(field.name)

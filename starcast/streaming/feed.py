@@ -14,7 +14,9 @@ from starcast.streaming.runner import ONE_OFF, StreamOptions, StreamRun
 # A sketch of 2^15 registers takes 32 KiB per day and has a standard error of 0.6%.
 SKETCH_BITS = 15
 
-DAILY_USERS = Table("daily_users", "seen_on date, row_count bigint, approx_users bigint", ("seen_on",))
+DAILY_USERS = Table(
+    "daily_users", "seen_on date, row_count bigint, approx_users bigint", ("seen_on",)
+)
 SAMPLE = Table("sample", "line_no bigint, user_id string", ("line_no",))
 COLD_USERS = Table(
     "cold_users",
@@ -66,7 +68,8 @@ def stream_feed_cold_users(
 ) -> DataFrame:
     """Track the visitors who have no ratings and so would get cold-start predictions."""
     run = StreamRun(spark, folder, options)
-    raters = valid_ratings(read_table(spark, folder, "ratings")).selectExpr("user_id", "true AS rates")
+    ratings = valid_ratings(read_table(spark, folder, "ratings"))
+    raters = ratings.selectExpr("user_id", "true AS rates")
     members = read_table(spark, folder, "user_profiles").selectExpr("user_id", "false AS rates")
     on_file = write_once(
         raters.unionByName(members).groupBy("user_id").agg(F.bool_or("rates").alias("rates")),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources import files
 from starcast.sources.inputs import read_stream
-from starcast.sources.scratch import fresh_path
+from starcast.sources.scratch import fresh_path, short_lived
 from starcast.sources.store import Commit, Table, TableStore
 
 
@@ -55,7 +55,7 @@ class StreamRun:
                 # A replayed batch must still be computed, or aggregations would lose its state.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.store.commit(batch_id + 1) as commit:
+            with short_lived(self._spark), self.store.commit(batch_id + 1) as commit:
                 apply(batch, commit)
 
         self._run(stream, write, mode)
@@ -71,7 +71,8 @@ class StreamRun:
         """Write each transformed batch to ``<state>/output/batch-<n>`` and return all of them."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            files.write_once(transform(batch), f"{self.state}/output/batch-{batch_id:012d}")
+            with short_lived(self._spark):
+                files.write_once(transform(batch), f"{self.state}/output/batch-{batch_id:012d}")
 
         self._run(stream, write, "append")
         batches = files.matching(self._spark, f"{self.state}/output/batch-*")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import centered
+from starcast.operators import centered, co_ratings
 from starcast.operators.basic_model import BasicModel
 from starcast.operators.boosting import QUICK, BoostingSettings
 from starcast.operators.matrix import RatingMatrix
@@ -21,10 +21,11 @@ def stream_pair_scoring(
     run = StreamRun(spark, folder, options)
     ratings = read_table(spark, folder, "ratings")
     matrix = centered.prepare(RatingMatrix.from_ratings(ratings, f"{run.state}/matrix"))
-    pairs = run.source("test_pairs").select(PAIR_ROW)
-    return run.append_batches(
-        pairs, lambda batch: centered.predict(matrix, batch).drop("alpha"), SCORED_PAIRS
-    )
+
+    def score(batch: DataFrame) -> DataFrame:
+        return centered.predict(co_ratings.narrowed_to(matrix, batch), batch).drop("alpha")
+
+    return run.append_batches(run.source("test_pairs").select(PAIR_ROW), score, SCORED_PAIRS)
 
 
 def stream_model_scoring(
@@ -39,4 +40,5 @@ def stream_model_scoring(
     model = BasicModel.load_or_train(
         spark, f"{run.state}/model", lambda: train_basic_model(spark, folder, settings)
     )
-    return run.append_batches(run.source("test_pairs").select(PAIR_ROW), model.predict, SCORED_PAIRS)
+    pairs = run.source("test_pairs").select(PAIR_ROW)
+    return run.append_batches(pairs, model.predict, SCORED_PAIRS)

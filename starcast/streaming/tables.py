@@ -56,15 +56,13 @@ def stream_business_profiles(
         with run.store.commit(0) as commit:
             # Without a line number, a starting rating gives way to any delivered one.
             commit.replace(RATINGS, start.withColumn("line_no", F.lit(None).cast("long")))
-            commit.replace(PROFILES, _profiles(start.selectExpr("business_id", "1L", "stars")))
+            commit.replace(PROFILES, _profiles(_totals(start, "1", "stars")))
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         newer = _newer_ratings(run.store, batch)
-        adjustments = newer.selectExpr(
-            "business_id", "bigint(previous IS NULL)", "stars - coalesce(previous.stars, 0)"
-        )
-        totals = run.store.read_matching(PROFILES, newer).select("business_id", "raters", "star_sum")
-        commit.upsert(PROFILES, _profiles(totals.union(adjustments)))
+        added = _totals(newer, "bigint(previous IS NULL)", "stars - coalesce(previous.stars, 0)")
+        earlier = run.store.read_matching(PROFILES, added).select(added.columns)
+        commit.upsert(PROFILES, _profiles(_totals(earlier.union(added), "raters", "star_sum")))
         commit.upsert(RATINGS, newer)
 
     run.commit_batches(accepted_ratings(run.source("rating_lines")), apply)
@@ -101,10 +99,14 @@ def _newer_ratings(store: TableStore, batch: DataFrame) -> DataFrame:
     return changes.where("previous.line_no IS NULL OR line_no > previous.line_no")
 
 
-def _profiles(contributions: DataFrame) -> DataFrame:
-    return (
-        contributions.toDF("business_id", "raters", "star_sum")
-        .groupBy("business_id")
-        .agg(F.sum("raters").alias("raters"), F.sum("star_sum").alias("star_sum"))
-        .selectExpr("*", "star_sum / raters AS mean_stars", f"raters >= {MIN_SUPPORT} AS supported")
+def _totals(rows: DataFrame, raters: str, stars: str) -> DataFrame:
+    """Per business, the sums of two expressions as ``raters`` and ``star_sum``."""
+    return rows.groupBy("business_id").agg(
+        F.expr(f"sum({raters}) AS raters"), F.expr(f"sum({stars}) AS star_sum")
+    )
+
+
+def _profiles(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr(
+        "*", "star_sum / raters AS mean_stars", f"raters >= {MIN_SUPPORT} AS supported"
     )

@@ -7,16 +7,19 @@ from datetime import datetime, timedelta
 from tests.support import numbered
 
 NAN, INF = float("nan"), float("inf")
-STRANGE_IDS = [None, "", " ", "U1", "u1 ", "a,b", 'say "hi"', "back\\slash", "#1", "é", "\U0001f600"]
+STRANGE_IDS = [None, "", " ", "U1", "u1 ", "a,b", 'say "hi"', "back\\slash", "#1"]
+STRANGE_IDS += ["é", "\U0001f600"]
 USERS = [f"u{number}" for number in range(70)] + STRANGE_IDS
 BUSINESSES = [f"b{number}" for number in range(30)] + STRANGE_IDS + ["～"]
 STARS = [1.0, 2.0, 3.0, 4.0, 5.0] * 12 + [2.5, 3.3, 4.7, None, NAN, INF, 0.0, 5.5]
 STAR_TEXTS = ["4", "5.0", "1", "2.0", "3"] * 6 + [" 4.0 ", "3.5", "", "NaN", "4,5", "0", "7.5"]
 STAR_TEXTS += ["4.", ".5", "+4", "-3", "4e0", "\t4", "4\r", "٤", "04", "4d"]
-LEAVES = ["True", "False", "1", "2", "2.5", "-3", None, "", "true", "True ", " 3", "$$", "1e2", "3\n"]
+LEAVES = ["True", "False", "1", "2", "2.5", "-3"]
+LEAVES += [None, "", "true", "True ", " 3", "$$", "1e2", "3\n"]
 DATES = ["2015-03-07", "2020-02-29", "2031-05-01", "1500-01-01", "2015-02-30", "2016-3-7", "", None]
 DATES += ["0000-00-00", "2013-06-09 17:42:05", " 2015-03-07", "2015-03-07\n"]
-JSON_VALUES = [3, 4.25, -1, 1e3, "7", "-2.5", "n/a", " 4", "1e2", None, True, False, "True", [1], {}]
+JSON_VALUES = [3, 4.25, -1, 1e3, "7", "-2.5", "n/a", " 4", "1e2"]
+JSON_VALUES += [None, True, False, "True", [1], {}]
 DAMAGED_JSON = ["", "  ", "null", "[]", "7", '"text"', '[{"user_id": "u1", "business_id": "b1"}]']
 DAMAGED_JSON += [
     template.replace("IDS", '"user_id": "u1", "business_id": "b1"')
@@ -46,7 +49,9 @@ def odd_tables(seed=7):
     ratings = [(pick(USERS), business(), pick(STARS)) for _ in range(1100)]
     ratings += [(user, "constant", 3.3) for user in USERS[:45]]
     ratings += [(user, f"copy{number}", 4.0) for user in USERS[:3] for number in range(4)]
-    ratings += [(f"c{link + step}", f"chain{link * 5 % 9}", 2.0) for link in range(9) for step in range(3)]
+    ratings += [
+        (f"c{link + step}", f"chain{link * 5 % 9}", 2.0) for link in range(9) for step in range(3)
+    ]
     targets = BUSINESSES + ["constant", "copy0", "chain3", "unseen"]
     lined = {
         "ratings": ratings,
@@ -55,19 +60,22 @@ def odd_tables(seed=7):
             for _ in range(400)
         ],
         "user_profiles": [
-            (pick(USERS + ["idle"]), pick(STARS[-15:]), count(), count(), pick(DATES))
-            for _ in range(150)
+            (user, pick(STARS[-15:]), count(), count(), pick(DATES))
+            for user in ["idle", *rng.choices(USERS, k=150)]
         ],
         "businesses": [
             (pick(BUSINESSES), pick(STARS[-15:]), count(), attributes()) for _ in range(90)
         ],
         "user_feed": [(pick(USERS + ["idle", "new", "New"] * 5), moment()) for _ in range(300)],
         "rating_lines": _csv_files(rng, ["user_id,business_id,stars"] * 3),
-        "pair_lines": _csv_files(rng, ["user_id,business_id", "user_id,business_id,stars", "u1,b1", ""]),
+        "pair_lines": _csv_files(
+            rng, ["user_id,business_id", "user_id,business_id,stars", "u1,b1", ""]
+        ),
         "json_lines": _json_lines(rng),
     }
     tables = {name: rng.sample(numbered(rows, 2**33), len(rows)) for name, rows in lined.items()}
-    tables["reviews"] = [(pick(USERS), business(), count(), count(), count()) for _ in range(90)] * 2
+    reviews = [(pick(USERS), business(), count(), count(), count()) for _ in range(90)]
+    tables["reviews"] = reviews * 2
     tables["tips"] = [(pick(USERS + ["new"]), pick(targets)) for _ in range(80)]
     tables["photos"] = [(business(),) for _ in range(40)]
     return tables

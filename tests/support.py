@@ -1,12 +1,23 @@
 """Building input folders and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
+from functools import partial
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+
+from starcast.concurrency import run_together
+from starcast.operators.boosting import BoostingSettings
+from starcast.plans.ratings_sql import RATINGS_LATEST
+
+# A few small trees, for tests of what surrounds a model rather than of its accuracy.
+BRIEF = BoostingSettings(rounds=3, max_depth=2, learning_rate=0.5)
 
 _TEXT, _COUNT, _REAL = pa.string(), pa.int64(), pa.float64()
 _RATING = {"line_no": _COUNT, "user_id": _TEXT, "business_id": _TEXT, "stars": _REAL}
@@ -49,6 +60,14 @@ COLUMNS = {
     "json_lines": {"line_no": _COUNT, "kind": _TEXT, "raw_line": _TEXT},
 }
 
+_JSON_FILES = {
+    "user_profiles": "user.json",
+    "businesses": "business.json",
+    "reviews": "review.json",
+    "tips": "tip.json",
+    "photos": "photo.json",
+}
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -62,6 +81,10 @@ _SPARK_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
 def numbered(rows, start=1):
     """The rows with a line number in front."""
     return [(number, *row) for number, row in enumerate(rows, start)]
@@ -70,21 +93,58 @@ def numbered(rows, start=1):
 def write_folder(path, **tables):
     """Write every input table, from tuples in the order of ``COLUMNS`` or else empty."""
     Path(path).mkdir(parents=True, exist_ok=True)
-    for name, columns in COLUMNS.items():
-        rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), f"{path}/{name}.parquet")
+    for name in COLUMNS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), f"{path}/{name}.parquet")
     return str(path)
 
 
+def write_text_folder(path, source):
+    """Write the tables of the folder ``source`` in their original CSV and JSON-lines form."""
+    path = Path(path)
+    path.mkdir(parents=True, exist_ok=True)
+    for name, file in (("ratings", "ratings.csv"), ("test_pairs", "test_pairs.csv")):
+        rows = sql(source, f"SELECT user_id, business_id, stars FROM {name} ORDER BY line_no")
+        lines = ["user_id,business_id,stars", *(",".join(map(_csv_field, row)) for row in rows)]
+        write_lines(path / file, lines)
+    for name, file in _JSON_FILES.items():
+        records = pq.read_table(f"{source}/{name}.parquet").to_pylist()
+        records.sort(key=lambda record: record.pop("line_no", 0))
+        write_lines(path / file, (json.dumps(record, default=str) for record in records))
+    return str(path)
+
+
+def write_lines(path, lines):
+    """Write a text file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def frame(spark, table, rows):
+    """A DataFrame of an input table, from tuples in the order of ``COLUMNS``."""
+    return spark.createDataFrame(arrow_table(table, rows))
+
+
+def arrow_table(table, rows):
+    """An input table in Arrow, from tuples in the order of ``COLUMNS``."""
+    columns = COLUMNS[table]
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
+
+
 def read_folder(folder):
     """All tables of a folder, in the form that ``write_folder`` takes."""
     return {name: sql(folder, f"SELECT {', '.join(COLUMNS[name])} FROM {name}") for name in COLUMNS}
 
 
+def for_each(spark, action, values):
+    """Apply an action to all values side by side; small Spark jobs mostly wait."""
+    return run_together(spark, (partial(action, value) for value in values))
+
+
 def sql(folder, statement):
     """The rows of a DuckDB statement over the folder's tables."""
     with _database(folder) as database:
-        return database.sql(statement).fetchall()
+        return database.execute(statement).fetchall()
 
 
 def assert_matches_sql(result, folder, statement):
@@ -135,6 +195,38 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping(monkeypatch, owner, name, after_calls=0):
+    """Expect the block to stop, because a function fails once it has succeeded that many times."""
+    original, calls = getattr(owner, name), count()
+
+    def failing(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise Stop("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, name, failing)
+        yield
+
+
+def modification_times(folder):
+    """When each file below a folder was written, to tell that finished work is left alone."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def latest_stars(folder):
+    """The winning stars by user and business."""
+    rows = sql(folder, RATINGS_LATEST)
+    return {(user, business): stars for user, business, stars, *_ in rows}
+
+
+def _csv_field(value):
+    if isinstance(value, str):
+        return '"' + value.replace('"', '""') + '"' if not value.isalnum() else value
+    return "" if value is None else str(value)
+
+
 def _database(folder):
     database = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):

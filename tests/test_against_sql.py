@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 import starcast
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, for_each
 
 
 def jobs_with_sql():
@@ -21,7 +21,8 @@ def jobs_with_sql():
 
 
 @pytest.mark.parametrize("job, statement", list(jobs_with_sql()))
-@pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
-def test_job_matches_its_sql(spark, request, tables, job, statement):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, statement)
+def test_job_matches_its_sql(spark, medium, odd, empty, job, statement):
+    def check(folder):
+        assert_matches_sql(job(spark, folder), folder, statement)
+
+    for_each(spark, check, [medium, odd, empty])
