@@ -76,8 +76,9 @@ _JOBS: list[tuple[str, Sink | None, list[Job]]] = [
     ("train_file output", None, [similar.similar_businesses_lsh]),
     ("folder model_path", None, [models.train_and_store_model]),
     ("model_path test_file output", None, [models.score_with_stored_model]),
+    ("folder model_path output", None, [models.model_store_and_rescore]),
     ("first second output", None, [hybrid.blend_prediction_files]),
-    ("folder work", None, [restartable.score_pair_files]),
+    ("folder work", None, [restartable.score_pair_files, restartable.pair_scoring_resume]),
     ("folder work output", None, [restartable.delivery_refresh_job]),
     (
         "folder store",
@@ -99,7 +100,6 @@ _JOBS: list[tuple[str, Sink | None, list[Job]]] = [
             loads.businesses_json_load,
             loads.reviews_json_load,
             loads.tips_photos_json_load,
-            hybrid.predictions_blend_export,
             recommendations.hybrid_top_recommendations,
         ],
     ),

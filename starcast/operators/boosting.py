@@ -76,7 +76,8 @@ class BoostingSettings:
 
 
 # The main job's model, and a shorter schedule of about equal accuracy for jobs that train often.
-BASIC = BoostingSettings(rounds=100, max_depth=3, learning_rate=0.1)
+# The effects of user and business mostly add up, so shallow trees suffice.
+BASIC = BoostingSettings(rounds=100, max_depth=2, learning_rate=0.3)
 QUICK = BoostingSettings(rounds=20, max_depth=3, learning_rate=0.4)
 
 # The tuned model. Its splits see 0.8 of the features per tree times 0.7 per level. Waves bring

@@ -56,7 +56,7 @@ def frequent_pair_stats(matrix: RatingMatrix, min_common: int) -> DataFrame:
     if matrix.long_users is None:
         return short_sums
     short_sums = materialize(short_sums)
-    long_ratings = matrix.numbered(matrix.businesses).long_histories()
+    long_ratings = _long_ratings(matrix, matrix.businesses)
     thinned = replace(matrix, ratings=_without_busiest_raters(long_ratings, min_common - 1))
     wanted = short_sums.select(BUSINESS_PAIR).unionByName(_all_terms(thinned).select(BUSINESS_PAIR))
     return add_up(short_sums.unionByName(probed_terms(long_ratings, wanted)), min_common)
@@ -83,7 +83,7 @@ def stats_for(
         marked = matrix.numbered(materialize(lookup(profiles, marks, "business_id")))
         terms = _short_terms(marked).where("target_a OR target_b")
     if matrix.long_users is not None:
-        probed = probed_terms(matrix.numbered(profiles).long_histories(), wanted)
+        probed = probed_terms(_long_ratings(matrix, profiles), wanted)
         terms = terms.select(probed.columns).unionByName(probed)
     return add_up(terms, min_common)
 
@@ -203,6 +203,12 @@ def _short_sums(matrix: RatingMatrix, min_common: int) -> DataFrame:
     return matrix.pair_sums.where(F.col("common_raters") >= needed)
 
 
+def _long_ratings(matrix: RatingMatrix, profiles: DataFrame) -> DataFrame:
+    """The long histories by business number, stored because probing reads them several times."""
+    numbered = replace(matrix, ratings=matrix.long_histories()).numbered(profiles)
+    return materialize(numbered.ratings.select(*PAIR, "stars", "key_rows"))
+
+
 def _without_busiest_raters(long_ratings: DataFrame, count: int) -> DataFrame:
     """Leave out the ``count`` raters with the longest histories of each business.
 

@@ -1,67 +1,63 @@
-"""A cheaper neighbour predictor that correlates only the businesses that hashing proposes."""
+"""A cheaper neighbour predictor that lets hashing choose and weigh the neighbours.
+
+It needs no sums over common raters, which are most of the work of the exact predictors.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp_stars
-from starcast.functions.similarity import mean_closeness, pearson
-from starcast.operators import co_ratings
-from starcast.operators.co_ratings import BUSINESS_PAIR
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.minhash import DEFAULT_BANDING, Banding, signatures
-from starcast.operators.neighbors import candidate_neighbors
-from starcast.operators.pearson import COLD_STARS, MIN_COMMON_RATERS, NEIGHBOR_COUNT
+from starcast.operators.minhash import Banding, signatures
+from starcast.operators.neighbors import NUMBERED_PAIR, candidate_neighbors, per_pair
+from starcast.operators.pearson import COLD_STARS, NEIGHBOR_COUNT
 from starcast.operators.ratings import PAIR, user_means
 from starcast.operators.skew import lookup, top_k
 from starcast.sources.scratch import materialize
 
+# Useful neighbours overlap far less than duplicates do. Bands of one hash propose four in five of
+# the pairs with a Jaccard similarity of 0.1.
+NEIGHBOR_BANDING = Banding(bands=16, band_size=1)
+
 # The target's mean counts like neighbours of this total similarity, which steadies lone neighbours.
-PRIOR_WEIGHT = 3.0
+PRIOR_WEIGHT = 0.3
 
 
 def predict(
     matrix: RatingMatrix,
     pairs: DataFrame,
-    banding: Banding = DEFAULT_BANDING,
+    banding: Banding = NEIGHBOR_BANDING,
     k: int = NEIGHBOR_COUNT,
 ) -> DataFrame:
     """Add ``prediction``, within 1 to 5, and the number of ``neighbors`` behind it to pairs.
 
-    Neighbours are the user's ``k`` most similar businesses among those that share a bucket with
-    the target and have a positive Pearson similarity to it. They are few, so the prediction starts
-    from the target's mean and moves by the user's weighted deviations from their means. A target
-    without ratings gets the user's mean.
+    Neighbours are the ``k`` businesses rated by the user that share most buckets with the target,
+    at least one. Each weighs as much as the Jaccard similarity that its shared buckets suggest.
+    The prediction starts from the target's mean and moves by the user's weighted deviations from
+    the neighbours' means. A target without ratings gets the user's mean.
     """
     buckets = signatures(matrix.ratings, banding.hashes).select(
         "business_id", banding.buckets().alias("business_buckets")
     )
     profiles = materialize(matrix.businesses.join(buckets, "business_id"))
-    proposed = materialize(
+    shared = F.size(F.array_intersect("target_buckets", "neighbor_buckets"))
+    proposed = (
         candidate_neighbors(matrix, pairs, profiles)
         .where("arrays_overlap(target_buckets, neighbor_buckets)")
-        .drop("target_buckets", "neighbor_buckets")
-    )
-    terms = co_ratings.probed_terms(matrix.numbered(matrix.businesses).ratings, proposed)
-    correlations = co_ratings.add_up(terms, MIN_COMMON_RATERS).select(
-        *BUSINESS_PAIR, pearson().alias("correlation")
-    )
-    similarity = F.coalesce("correlation", mean_closeness("target_mean", "neighbor_mean"))
-    scored = (
-        lookup(proposed, correlations, BUSINESS_PAIR)
-        .withColumn("similarity", similarity)
-        .where("similarity > 0")
+        .withColumn("similarity", F.pow(shared / banding.bands, 1 / banding.band_size))
     )
     shift = f"sum(similarity * (stars - neighbor_mean)) / (sum(similarity) + {PRIOR_WEIGHT}D)"
-    shifts = (
-        top_k(scored, PAIR, [F.desc("similarity"), "neighbor_id"], k, "neighbor_rank")
-        .groupBy(PAIR)
-        .agg(F.expr(shift).alias("shift"), F.count("*").alias("neighbors"))
+    shifts = per_pair(
+        matrix,
+        top_k(proposed, NUMBERED_PAIR, [F.desc("similarity"), "neighbor_no"], k, "neighbor_rank"),
+        F.expr(shift).alias("shift"),
+        F.count("*").alias("neighbors"),
     )
     known = lookup(pairs, user_means(matrix.ratings), "user_id")
-    known = lookup(known, profiles, "business_id")
+    known = lookup(known, matrix.businesses, "business_id")
     stars = F.expr(f"coalesce(business_mean + coalesce(shift, 0), user_mean, {COLD_STARS}D)")
     return lookup(known, shifts, PAIR).select(
         *pairs.columns,
-        F.expr("coalesce(neighbors, 0) AS neighbors"),
         clamp_stars(stars).alias("prediction"),
+        F.expr("coalesce(neighbors, 0) AS neighbors"),
     )

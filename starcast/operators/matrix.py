@@ -12,7 +12,7 @@ from starcast.sources.files import write_once
 from starcast.sources.scratch import fresh_path
 
 # Users with more ratings than this are never gathered in one task. It changes no result.
-LONG_HISTORY = 1_000
+LONG_HISTORY = 2_000
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,15 @@
 """What the neighbour predictors share: a pair's candidates are the businesses its user rated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup
 
+# Candidates are ranked and totalled under these keys, so that their business ids need not travel.
+NUMBERED_PAIR = ["user_id", "target_no"]
+
 
 def candidate_neighbors(matrix: RatingMatrix, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per distinct pair and business that its user rated, both being in ``profiles``.
@@ -26,6 +29,12 @@ def candidate_neighbors(matrix: RatingMatrix, pairs: DataFrame, profiles: DataFr
     )
 
 
+def per_pair(matrix: RatingMatrix, candidates: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per ``user_id`` and ``business_id`` with aggregates over its candidates."""
+    totals = candidates.groupBy(NUMBERED_PAIR).agg(*aggregates)
+    return matrix.with_ids(totals.withColumnRenamed("target_no", "business_no"), "business")
+
+
 def _with_profile(rows: DataFrame, profiles: DataFrame, role: str) -> DataFrame:
     facts = (
         F.col(name).alias(name.replace("business", role, 1))

@@ -10,7 +10,7 @@ from starcast.functions.similarity import mean_closeness, pearson
 from starcast.operators import co_ratings
 from starcast.operators.co_ratings import BUSINESS_PAIR
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighbors import candidate_neighbors
+from starcast.operators.neighbors import NUMBERED_PAIR, candidate_neighbors, per_pair
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup, top_k
 
@@ -57,8 +57,7 @@ def top_similar_numbers(matrix: RatingMatrix, k: int = NEIGHBOR_COUNT) -> DataFr
 
 def neighbors(matrix: RatingMatrix, pairs: DataFrame, k: int = NEIGHBOR_COUNT) -> DataFrame:
     """For each distinct pair, the user's ``k`` rated businesses most similar to the target."""
-    order = [F.desc("similarity"), "neighbor_id"]
-    return top_k(_scored_candidates(matrix, pairs), PAIR, order, k, "neighbor_rank").select(
+    return _nearest(matrix, pairs, k).select(
         *PAIR, "neighbor_rank", "neighbor_id", "similarity", "stars"
     )
 
@@ -75,13 +74,11 @@ def predict_for_counts(
     matrix: RatingMatrix, pairs: DataFrame, counts: Mapping[str, int]
 ) -> DataFrame:
     """Like ``predict``, with one named column per neighbour count, all from a single ranking."""
-    warm = (
-        neighbors(matrix, pairs, max(counts.values()))
-        .groupBy(PAIR)
-        .agg(
-            F.lit(True).alias("is_warm"),
-            *(_weighted_stars(f"neighbor_rank <= {k}").alias(name) for name, k in counts.items()),
-        )
+    warm = per_pair(
+        matrix,
+        _nearest(matrix, pairs, max(counts.values())),
+        F.lit(True).alias("is_warm"),
+        *(_weighted_stars(f"neighbor_rank <= {k}").alias(name) for name, k in counts.items()),
     )
     return lookup(pairs, warm, PAIR).fillna({"is_warm": False, **dict.fromkeys(counts, COLD_STARS)})
 
@@ -91,28 +88,34 @@ def predict_without_self(
 ) -> DataFrame:
     """Add a ``prediction`` that ignores the user's rating of the target, and ``in_training``."""
     # The target itself ranks first, so it is seen but takes none of the k places.
-    order = [F.desc("is_self"), F.desc("similarity"), "neighbor_id"]
+    order = [F.desc("is_self"), F.desc("similarity"), "neighbor_no"]
     candidates = _scored_candidates(matrix, pairs).withColumn(
-        "is_self", F.expr("neighbor_id = business_id")
+        "is_self", F.expr("neighbor_no = target_no")
+    )
+    nearest = top_k(candidates, NUMBERED_PAIR, order, k + 1, "neighbor_rank").withColumn(
+        "in_training", F.max("is_self").over(Window.partitionBy(NUMBERED_PAIR))
     )
     used = f"NOT is_self AND neighbor_rank <= {k} + int(in_training)"
-    warm = (
-        top_k(candidates, PAIR, order, k + 1, "neighbor_rank")
-        .withColumn("in_training", F.max("is_self").over(Window.partitionBy(PAIR)))
-        .groupBy(PAIR)
-        .agg(_weighted_stars(used).alias("prediction"), F.max("in_training").alias("in_training"))
+    warm = per_pair(
+        matrix,
+        nearest,
+        _weighted_stars(used).alias("prediction"),
+        F.max("in_training").alias("in_training"),
     )
     return lookup(pairs, warm, PAIR).fillna({"prediction": COLD_STARS, "in_training": False})
 
 
+def _nearest(matrix: RatingMatrix, pairs: DataFrame, k: int) -> DataFrame:
+    order = [F.desc("similarity"), "neighbor_no"]
+    return top_k(_scored_candidates(matrix, pairs), NUMBERED_PAIR, order, k, "neighbor_rank")
+
+
 def _scored_candidates(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     candidates = candidate_neighbors(matrix, pairs, matrix.businesses)
     stats = co_ratings.stats_for(matrix, matrix.businesses, pairs, candidates, MIN_COMMON_RATERS)
     correlations = stats.select(*BUSINESS_PAIR, pearson().alias("correlation"))
     similarity = F.coalesce("correlation", mean_closeness("target_mean", "neighbor_mean"))
-    return lookup(candidates, correlations, BUSINESS_PAIR).select(
-        *PAIR, "neighbor_id", similarity.alias("similarity"), "stars"
-    )
+    return lookup(candidates, correlations, BUSINESS_PAIR).withColumn("similarity", similarity)
 
 
 def _weighted_stars(used: str) -> Column:

@@ -1,5 +1,6 @@
 """Neighbour prediction on cases worked by hand, and along the paths meant for large inputs."""
 
+import math
 from collections import defaultdict
 from statistics import fmean
 
@@ -155,26 +156,22 @@ def test_hashed_neighbours_match_brute_force(spark, odd):
     banding, matrix, stars = Banding(3, 2), read_matrix(spark, odd), latest_stars(odd)
     signed = signatures(matrix.ratings, banding.hashes)
     buckets = dict(signed.select("business_id", banding.buckets()).collect())
-    by_user, by_business = defaultdict(list), defaultdict(list)
+    by_user, by_business = defaultdict(dict), defaultdict(list)
     for (user, business), value in stars.items():
-        by_user[user].append(value)
+        by_user[user][business] = value
         by_business[business].append(value)
 
-    used = defaultdict(list)
-    candidates = f"""WITH pairs AS (FROM test_pairs), {neighbors_sql.PEARSON_NEIGHBORS_CTE}
-        FROM pearson_candidates WHERE similarity > 0 ORDER BY similarity DESC, neighbor_id"""
-    for user, target, neighbor, similarity, value in sql(odd, candidates):
-        if set(buckets[target]) & set(buckets[neighbor]):
-            used[user, target].append((similarity, value - fmean(by_business[neighbor])))
-
     expected = []
     for line, user, target in sql(odd, "SELECT line_no, user_id, business_id FROM test_pairs"):
-        nearest = used[user, target][:2]
-        weight = sum(similarity for similarity, _ in nearest) + hashed_neighbors.PRIOR_WEIGHT
-        shift = sum(similarity * deviation for similarity, deviation in nearest) / weight
-        start = fmean(by_business[target] or by_user[user] or [3.0])
-        expected.append((line, user, target, len(nearest), min(5.0, max(1.0, start + shift))))
-    assert {row[3] for row in expected} == {0, 1, 2}
+        history = by_user[user]
+        shared = {name: len({*buckets[name]} & {*buckets.get(target, [])}) for name in history}
+        nearest = sorted(filter(shared.get, shared), key=lambda name: (-shared[name], name))[:2]
+        weights = {name: math.sqrt(shared[name] / 3) for name in nearest}
+        pull = sum(weights[name] * (history[name] - fmean(by_business[name])) for name in nearest)
+        shift = pull / (sum(weights.values()) + hashed_neighbors.PRIOR_WEIGHT)
+        start = fmean(by_business[target] or history.values() or [3.0])
+        expected.append((line, user, target, min(5.0, max(1.0, start + shift)), len(nearest)))
+    assert {row[4] for row in expected} == {0, 1, 2}
     predicted = hashed_neighbors.predict(matrix, read_pairs(spark, odd), banding, k=2)
     assert_same_rows(predicted.collect(), expected)
 
