@@ -12,6 +12,7 @@ from starcast.operators.profiling import summary_rows
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup
 
+# A user likes a business that they give at least this many stars.
 LIKED_STARS = 4.0
 
 

@@ -14,6 +14,7 @@ from starcast.operators.neighbors import NUMBERED_PAIR, candidate_neighbors, per
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup, top_k
 
+# The neighbours behind a prediction, and the common raters that a correlation needs.
 NEIGHBOR_COUNT = 15
 MIN_COMMON_RATERS = 2
 

@@ -1,4 +1,8 @@
-"""Readers of the CSV, JSON-lines and plain text inputs."""
+"""Readers of the CSV, JSON-lines and plain text inputs.
+
+Since the last line of an id wins, lines need their numbers, which Spark's own readers don't give.
+``line_no`` runs from 1 through the files in name order, however Spark splits them.
+"""
 
 from collections.abc import Iterable
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from starcast.functions import json_values
+from starcast.sources.scratch import materialize
 
 PAIR_HEADER = "user_id,business_id"
 RATING_HEADER = "user_id,business_id,stars"
@@ -15,33 +20,14 @@ RATING_FIELDS = "user_id string, business_id string, stars double"
 # RFC 4180 quoting. With a null marker that no id equals, an empty field is null but "" is not.
 CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\0"}
 
+# The part of a file that a line was read from, and a number that rises line by line within it.
+_SPLIT = ["file_path", "file_block_start"]
+_PLACE = [*_SPLIT, "scan_position"]
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as ``line_no``, ``file_name``, ``raw_line`` and ``starts_file``.
 
-    ``line_no`` runs from 1 through the files in name order, however Spark splits them. A first
-    pass counts the lines of each split; only that list of splits is ever sorted.
-    """
-    split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "_metadata.file_name",
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("raw_line"),
-    )
-    lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
-    splits = (
-        lines.groupBy(split)
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .withColumn("lines_before", lines_before)
-    )
-    return lines.join(splits, split).selectExpr(
-        "lines_before + position - first_position + 1 AS line_no",
-        "file_name",
-        "raw_line",
-        "file_block_start = 0 AND position = first_position AS starts_file",
-    )
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``line_no``, ``file_name``, ``raw_line`` and ``starts_file``."""
+    return _numbered(_scan(spark, path)).select("line_no", "file_name", "raw_line", "starts_file")
 
 
 def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -50,10 +36,11 @@ def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
     Each file's first line is its header. Blank lines and headers in mid-file are skipped too.
     """
     line = F.col("raw_line")
+    is_data = ~line.isin("", PAIR_HEADER, RATING_HEADER)
+    fields = F.when(is_data, F.from_csv(line, RATING_FIELDS, CSV_READ_OPTIONS))
     return (
-        read_lines(spark, path)
-        .where(~F.col("starts_file") & ~line.isin("", PAIR_HEADER, RATING_HEADER))
-        .select("line_no", F.from_csv(line, RATING_FIELDS, CSV_READ_OPTIONS).alias("fields"))
+        _numbered(_scan(spark, path).select(*_PLACE, fields.alias("fields")))
+        .where("fields IS NOT NULL AND NOT starts_file")
         .select("line_no", "fields.*")
     )
 
@@ -63,24 +50,55 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
 
     Numbers come back as doubles, also when quoted. A malformed line gives a row of nulls.
     """
-    numbering = [name for name in schema.names if name == "line_no"]
-    fields = [field for field in schema if field.name not in numbering]
-    lines = read_lines(spark, path) if numbering else spark.read.text(path).toDF("raw_line")
-    records = with_json_record(lines.where("trim(raw_line) != ''"), StructType(fields).names)
-    return records.select(*numbering, *(_typed_field(field) for field in fields))
+    fields = StructType([field for field in schema if field.name != "line_no"])
+    records = with_json_record(_scan(spark, path), fields.names).select(
+        *_PLACE, F.expr("trim(raw_line) = '' AS is_blank"), *map(_typed_field, fields)
+    )
+    if "line_no" in schema.names:
+        records = _numbered(records)
+    return records.where("NOT is_blank").select(schema.names)
 
 
 def with_json_record(lines: DataFrame, paths: Iterable[str]) -> DataFrame:
     """Add ``record``: what the dotted paths need of ``raw_line``, null unless it is one object."""
     line = F.col("raw_line")
     top_level = dict.fromkeys(path.partition(".")[0] for path in paths)
+    # Without the generator, Spark would repeat the parse for every mention in a later filter.
+    parsed_once = F.explode(F.array(json_values.parse_line(line, top_level)))
     return (
-        lines.withColumn("parsed", json_values.parse_line(line, top_level))
+        lines.withColumn("parsed", parsed_once)
         .withColumn("record", json_values.sole_object(F.col("parsed"), line))
         .drop("parsed")
     )
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select(
+        *(f"_metadata.{name}" for name in (*_SPLIT, "file_name")),
+        F.monotonically_increasing_id().alias("scan_position"),
+        F.col("value").alias("raw_line"),
+    )
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Add ``line_no`` and ``starts_file`` to a row per line.
+
+    The rows are stored first, because a second scan might split the files differently. Only the
+    list of splits, one per 128 MB or so, is ever sorted.
+    """
+    rows = materialize(scanned)
+    splits = materialize(
+        rows.groupBy(_SPLIT)
+        .agg(F.min("scan_position").alias("split_start"), F.count("*").alias("split_lines"))
+        .withColumn("lines_so_far", F.sum("split_lines").over(Window.orderBy(*_SPLIT)))
+    )
+    return rows.join(splits, _SPLIT).selectExpr(
+        "*",
+        "lines_so_far - split_lines + scan_position - split_start + 1 AS line_no",
+        "file_block_start = 0 AND scan_position = split_start AS starts_file",
+    )
+
+
 def _typed_field(field: StructField, parent: str = "") -> Column:
     path = parent + field.name
     if isinstance(field.dataType, StructType):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starcast.plans import features, neighbors, neighbors_sql, ratings, recommendations, similar
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, settings, write_lines
 
 # Makes small tables behave like large ones: nothing fits a broadcast or a single partition.
 AS_IF_LARGE = {
@@ -32,6 +32,12 @@ def test_only_the_attributes_in_use_are_read(spark, small, capsys):
     assert "wifi" not in read and "line_no" not in read
 
 
+def test_a_json_line_is_parsed_once_despite_filters(spark, tmp_path, capsys):
+    write_lines(tmp_path / "review.json", ["{}"])
+    plan = plan_of(features.business_review_votes(spark, str(tmp_path)), capsys)
+    assert plan.count("from_json") == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [
