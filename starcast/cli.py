@@ -127,6 +127,7 @@ _JOBS: list[tuple[str, Sink | None, list[Job]]] = [
             features.business_attribute_coverage,
             features.feature_quantiles,
             features.feature_rating_correlations,
+            features.feature_drift_report,
             neighbors.cf_predict_without_self,
             neighbors.cf_lsh_neighbors_predict,
             neighbors.co_rating_stats,
@@ -153,6 +154,7 @@ _JOBS: list[tuple[str, Sink | None, list[Job]]] = [
             evaluation.predictor_rmse_report,
             recommendations.user_top_recommendations,
             recommendations.recommendation_hit_rate,
+            recommendations.recommendation_coverage,
         ],
     ),
     (

@@ -77,6 +77,21 @@ def hit_rates(recommendations: DataFrame, liked: DataFrame, lengths: Sequence[in
     return summary_rows(ranked, map(summary, lengths))
 
 
+def catalogue_coverage(recommendations: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For businesses with 1 to 9 raters, 10 to 99 and so on: how much they get recommended."""
+    listings = recommendations.groupBy("business_id").agg(F.count("*").alias("listings"))
+    return (
+        profiles.join(listings, "business_id", "left")
+        .groupBy(F.expr("bigint(pow(10, floor(log10(raters)))) AS min_raters"))
+        .agg(
+            F.expr("count(*) AS businesses"),
+            F.expr("sum(raters) AS ratings"),
+            F.expr("coalesce(sum(listings), 0) AS recommendations"),
+            F.expr("count(listings) / count(*) AS recommended_share"),
+        )
+    )
+
+
 def support_sweep(matrix: RatingMatrix, pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """What each minimum support keeps of businesses, ratings, business pairs and ``pairs``.
 

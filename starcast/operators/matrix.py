@@ -48,26 +48,15 @@ class RatingMatrix:
         spark = latest.sparkSession
         folder = folder or fresh_path(spark, "matrix")
         ratings = write_once(latest, f"{folder}/ratings")
-        profiles = (
-            business_profiles(ratings)
-            .orderBy("business_id")
-            .withColumn("business_no", F.monotonically_increasing_id())
-        )
-        long_users = (
-            ratings.groupBy("user_id")
-            .agg(F.count("*").alias("key_rows"))
-            .where(F.col("key_rows") > long_history)
-        )
-        businesses, (count, longest) = run_together(
+        businesses, (long_users, count, longest) = run_together(
             spark,
             [
-                lambda: write_once(profiles, f"{folder}/businesses"),
-                lambda: long_users.agg(F.count("*"), F.max("key_rows")).first(),
+                lambda: write_once(_numbered_profiles(ratings), f"{folder}/businesses"),
+                lambda: _store_long_users(ratings, long_history, f"{folder}/long_users"),
             ],
         )
         if not count:
             return cls(folder, ratings, businesses, long_history)
-        long_users = write_once(long_users, f"{folder}/long_users")
         return cls(folder, ratings, businesses, longest, long_users, count)
 
     def supported(self, min_raters: int) -> DataFrame:
@@ -110,3 +99,17 @@ class RatingMatrix:
             return rows.join(histories.hint("merge"), "user_id")
         sized = (lookup(side, self.long_users, "user_id") for side in (rows, histories))
         return salted_join(*sized, "user_id", member)
+
+
+def _numbered_profiles(ratings: DataFrame) -> DataFrame:
+    in_id_order = business_profiles(ratings).orderBy("business_id")
+    return in_id_order.withColumn("business_no", F.monotonically_increasing_id())
+
+
+def _store_long_users(
+    ratings: DataFrame, long_history: int, path: str
+) -> tuple[DataFrame, int, int | None]:
+    """The users with overly long histories, their number and the longest length."""
+    lengths = ratings.groupBy("user_id").agg(F.count("*").alias("key_rows"))
+    long_users = write_once(lengths.where(F.col("key_rows") > long_history), path)
+    return long_users, *long_users.agg(F.count("*"), F.max("key_rows")).first()

@@ -19,7 +19,8 @@ def ticket(key: str, seed: int) -> Column:
 
 def lowest_tickets(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """A sample without replacement. The sample of two samples is the sample of their inputs."""
-    return rows.orderBy(ticket(key, seed), key).limit(size)
+    shortlist = rows.where(ticket(key, seed) < _shortlist_share(size, rows.count()))
+    return shortlist.orderBy(ticket(key, seed), key).limit(size)
 
 
 def sample_with_replacement(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
@@ -34,15 +35,18 @@ def sample_with_replacement(rows: DataFrame, key: str, size: int, seed: int) ->
     draws = rows.sparkSession.range(1, size + 1).toDF("draw_no").withColumn("pick", pick)
     first_alike = F.min("draw_no").over(Window.partitionBy("pick"))
     place = F.col("pick") + 1 if population <= size else first_alike
-    # Ten standard deviations of margin: the shortlist is too short less than once in 10^21 runs.
-    share = min(1.0, (size + 10 * math.sqrt(size) + 100) / max(population, 1))
     return (
         draws.withColumn("place", place)
-        .join(_in_ticket_order(rows, key, seed, share), "place")
+        .join(_in_ticket_order(rows, key, seed, _shortlist_share(size, population)), "place")
         .select("draw_no", *rows.columns)
     )
 
 
+def _shortlist_share(size: int, population: int) -> float:
+    """The ticket below which ``size`` rows lie. The margin fails less than once in 10^21 runs."""
+    return min(1.0, (size + 10 * math.sqrt(size) + 100) / max(population, 1))
+
+
 def _in_ticket_order(rows: DataFrame, key: str, seed: int, share: float) -> DataFrame:
     """The rows with a ticket below ``share``, with their ``place`` from 1."""
     shortlist = materialize(

@@ -117,3 +117,14 @@ def feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def feature_rating_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """How often each basic feature is missing, and how it correlates with the stars given."""
     return profiling.label_correlations(basic_training_features(spark, folder), BASIC_FEATURES)
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each extended feature of the test pairs differs from what the tuned model learns.
+
+    A large shift warns that predictions are extrapolated, as when many ids lack records.
+    """
+    extended = read_extended_features(spark, folder)
+    training = extended.for_training(valid_ratings(read_table(spark, folder, "ratings")))
+    scoring = extended.for_scoring(read_pairs(spark, folder))
+    return profiling.feature_drift(training, scoring, extended.names)

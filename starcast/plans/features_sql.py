@@ -154,3 +154,17 @@ SELECT feature, count(cell) AS present, count(stars) - count(cell) AS missing,
 FROM unnest(regexp_extract_all('{_BASIC_NAMES}', '[a-z_]+')) AS features(feature)
 LEFT JOIN cells USING (feature)
 GROUP BY feature"""
+
+FEATURE_DRIFT_REPORT = f"""
+WITH both_matrices AS (
+    SELECT true AS trains, * EXCLUDE (stars) FROM ({EXTENDED_TRAINING_FEATURES})
+    UNION ALL SELECT false, * FROM ({EXTENDED_TEST_FEATURES})
+)
+SELECT feature,
+       avg((cell IS NULL)::INT) FILTER (trains) AS training_missing,
+       avg((cell IS NULL)::INT) FILTER (NOT trains) AS scoring_missing,
+       avg(cell) FILTER (trains) AS training_mean, avg(cell) FILTER (NOT trains) AS scoring_mean,
+       (scoring_mean - training_mean) / nullif(stddev_pop(cell) FILTER (trains), 0) AS shift
+FROM both_matrices UNPIVOT INCLUDE NULLS (
+    cell FOR feature IN (COLUMNS(* EXCLUDE (trains, line_no, user_id, business_id))))
+GROUP BY feature"""

@@ -1,4 +1,4 @@
-"""DuckDB statements of the neighbour recommendations and their hit rate."""
+"""DuckDB statements of the neighbour recommendations and the reports on them."""
 
 from starcast.plans.neighbors_sql import BUSINESS_TOP_SIMILAR
 from starcast.plans.ratings_sql import LATEST_CTE
@@ -29,3 +29,11 @@ liked AS (
 SELECT k, count(user_id) AS liked_pairs, count(*) FILTER (recommendation_rank <= k) AS hits,
        hits / nullif(liked_pairs, 0) AS hit_rate
 FROM unnest([1, 5, 10]) AS lengths(k) LEFT JOIN liked ON true GROUP BY k"""
+
+RECOMMENDATION_COVERAGE = f"""
+WITH {LATEST_CTE},
+listed AS (SELECT business_id, count(*) AS listings FROM ({USER_TOP_RECOMMENDATIONS}) GROUP BY ALL)
+SELECT rpad('1', length(raters::VARCHAR)::INT, '0')::BIGINT AS min_raters, count(*) AS businesses,
+       sum(raters)::BIGINT AS ratings, coalesce(sum(listings), 0)::BIGINT AS recommendations,
+       count(listings) / count(*) AS recommended_share
+FROM business_means LEFT JOIN listed USING (business_id) GROUP BY min_raters"""

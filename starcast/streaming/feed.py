@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.ratings import valid_ratings
-from starcast.operators.sampling import lowest_tickets, ticket
+from starcast.operators.sampling import lowest_tickets
 from starcast.operators.skew import lookup
 from starcast.sources.files import write_once
 from starcast.sources.inputs import read_table
@@ -51,13 +51,10 @@ def stream_feed_sample(
 ) -> DataFrame:
     """Keep a uniform sample of ``size`` of all feed lines so far, the same under any batching."""
     run = StreamRun(spark, folder, options)
-    line_ticket = ticket("line_no", seed)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        sample = run.store.read(SAMPLE)
-        to_beat = sample.agg(F.when(F.count("*") >= size, F.max(line_ticket)).otherwise(1.0))
-        entrants = batch.where(line_ticket <= to_beat.scalar())
-        commit.replace(SAMPLE, lowest_tickets(entrants.unionByName(sample), "line_no", size, seed))
+        entrants = batch.unionByName(run.store.read(SAMPLE))
+        commit.replace(SAMPLE, lowest_tickets(entrants, "line_no", size, seed))
 
     run.commit_batches(run.source("user_feed").select(SAMPLE.columns), apply)
     return run.store.read(SAMPLE)

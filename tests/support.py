@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from functools import partial
 from itertools import count
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
@@ -164,12 +165,17 @@ def assert_same_rows(actual, expected, tolerance=2e-9):
     assert len(actual) == len(expected)
 
 
-def held_out_ratio(folder, predictions):
-    """The RMSE of predictions by line number, as a share of that of the mean training stars."""
+def held_out_error(folder, predictions):
+    """The RMSE of predictions by line number against the usable test stars."""
     labels = sql(folder, "SELECT line_no, stars FROM test_pairs WHERE stars BETWEEN 1 AND 5")
+    return math.sqrt(fmean((predictions[line] - stars) ** 2 for line, stars in labels))
+
+
+def held_out_ratio(folder, predictions):
+    """The ``held_out_error`` as a share of that of always predicting the mean training stars."""
     [(mean,)] = sql(folder, "SELECT avg(stars) FROM ratings WHERE stars BETWEEN 1 AND 5")
-    error = sum((predictions[line] - stars) ** 2 for line, stars in labels)
-    return math.sqrt(error / sum((mean - stars) ** 2 for _, stars in labels))
+    baseline = held_out_error(folder, dict.fromkeys(predictions, mean))
+    return held_out_error(folder, predictions) / baseline
 
 
 def by_line(result, column="prediction"):

@@ -59,6 +59,19 @@ def overlapping(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("overlapping"), ratings=numbered(rows))
 
 
+@pytest.fixture(scope="module")
+def odd_deliveries(tmp_path_factory):
+    """Deliveries that make, break and leave alone some matches. The bad lines are made up."""
+    raters = {"": "abc", "Grows": "a", "grows": "xy", "was alike": "xy", "same": "pq", "é": "pq"}
+    lines = ["b,Grows,4", "b,Grows,1", "a,new, 5 ", "c,new,2.5", "p,same,1", "r,same,7", ",é,3", ""]
+    lines += [f"{user},grows,3" for user in "uvw"]
+    return write_folder(
+        tmp_path_factory.mktemp("deliveries"),
+        ratings=numbered((user, name, 3.0) for name, users in raters.items() for user in users),
+        rating_lines=numbered(("file", line) for line in lines),
+    )
+
+
 def test_exact_search_misses_nothing_at_any_threshold(spark, overlapping):
     sets = rater_sets(latest_stars(overlapping))
 
@@ -114,15 +127,17 @@ def test_searches_without_ratings(spark, empty):
     assert [row[2:] for row in report] == [(0, 0, 0, None)] * 3
 
 
-def test_refresh_returns_the_matches_of_touched_businesses_once(spark, medium, tmp_path):
-    merged = sql(medium, RATINGS_UPSERT)
+@pytest.mark.parametrize("tables", ["medium", "odd_deliveries"])
+def test_refresh_returns_the_matches_of_touched_businesses_once(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    merged = sql(folder, RATINGS_UPSERT)
     touched = {business for _, business, *_, outcome in merged if outcome == "inserted"}
     after = true_pairs(rater_sets(row[:2] for row in merged))
-    found = upserts.similar_businesses_refresh(spark, medium, store=str(tmp_path))
+    found = upserts.similar_businesses_refresh(spark, folder, store=str(tmp_path))
     assert_nearly_all(found, {pair for pair in after if touched & set(pair[:2])})
 
     index = modification_times(tmp_path)
-    assert upserts.similar_businesses_refresh(spark, medium, store=str(tmp_path)).isEmpty()
+    assert upserts.similar_businesses_refresh(spark, folder, store=str(tmp_path)).isEmpty()
     assert modification_times(tmp_path) == index
 
 
