@@ -78,10 +78,10 @@ class BoostingSettings:
 # The main job's model, and a shorter schedule of about equal accuracy for jobs that train often.
 # The effects of user and business mostly add up, so shallow trees suffice.
 BASIC = BoostingSettings(rounds=100, max_depth=2, learning_rate=0.3)
-QUICK = BoostingSettings(rounds=20, max_depth=3, learning_rate=0.4)
+QUICK = BoostingSettings(rounds=12, max_depth=3, learning_rate=0.6)
 
-# The tuned model. Its splits see 0.8 of the features per tree times 0.7 per level. Waves bring
-# its 5,000 passes over the rows down to 250.
+# The tuned model. Its splits see 0.8 of the features per tree times 0.7 per level. In waves, its
+# tree levels take at most 250 passes over the rows instead of up to 5,000.
 TUNED = BoostingSettings(
     rounds=1000,
     max_depth=5,

@@ -47,8 +47,8 @@ def salted_join(copied: DataFrame, divided: DataFrame, key: str, member: str) ->
 def pairs_within(rows: DataFrame, key: str, member: str, values: Sequence[str]) -> DataFrame:
     """Pairs of stored rows with the same key, as structs ``a`` and ``b``, ``a.member < b.member``.
 
-    Only for keys of bounded size and for results that consist of such pairs. ``key_rows`` bounds
-    the rows of each key, so that a large one is dealt out to many tasks.
+    The pairs grow with the square of a key's rows, so callers keep their keys small. ``key_rows``
+    bounds the rows of each key, and a large one is at least dealt out to many tasks.
     """
     first, second = (
         rows.select(key, "key_rows", F.struct(member, *values).alias(side)) for side in "ab"

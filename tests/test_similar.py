@@ -154,6 +154,16 @@ def test_a_huge_group_of_copies_is_grouped_without_listing_its_pairs(spark):
     assert groups.collect() == [("0", 100_000, 100_000)]
 
 
+def test_a_refresh_lists_only_the_touched_pairs_of_a_huge_group_of_copies(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        ratings=numbered(("bot", f"b{number}", 3.0) for number in range(100_000)),
+        rating_lines=numbered([("file", "bot,new,3"), ("file", "visitor,b7,5")]),
+    )
+    found = upserts.similar_businesses_refresh(spark, folder)
+    assert dict(found.groupBy("jaccard").count().collect()) == {1.0: 99_999, 0.5: 100_000}
+
+
 def test_components_follow_a_long_shuffled_chain(spark):
     chain = random.Random(5).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), (401, 400), (400, 401), (402, 402)]
