@@ -192,6 +192,12 @@ class Command:
         parameters = inspect.signature(self.job).parameters
         return {name: parameter.default for name, parameter in parameters.items()}
 
+    @property
+    def tree_options(self) -> dict[str, type]:
+        """The boosting settings to offer. A search sets depth and rate by itself."""
+        searched = ("max_depth", "learning_rate") if "depths" in self.defaults else ()
+        return {name: kind for name, kind in _TREE_OPTIONS.items() if name not in searched}
+
     def add_arguments(self, parser: argparse.ArgumentParser) -> None:
         """Declare the job's paths and options."""
         defaults = self.defaults
@@ -200,7 +206,7 @@ class Command:
         for name in filter(_OPTIONS.get, defaults):
             _add_option(parser, name, defaults[name], **_OPTIONS[name])
         if "settings" in defaults:
-            for name, kind in _TREE_OPTIONS.items():
+            for name, kind in self.tree_options.items():
                 _add_option(parser, name, getattr(defaults["settings"], name), type=kind)
         if "state" in self.paths:
             parser.add_argument("--files-per-batch", type=int, help="default: all that are there")
@@ -211,7 +217,7 @@ class Command:
         defaults = self.defaults
         arguments = {name: value for name, value in parsed.items() if name in defaults}
         if "settings" in defaults:
-            chosen = {name: parsed[name] for name in _TREE_OPTIONS}
+            chosen = {name: parsed[name] for name in self.tree_options}
             arguments["settings"] = replace(defaults["settings"], **chosen)
         if "state" in self.paths:
             arguments["options"] = StreamOptions(

@@ -118,6 +118,8 @@ def test_recall_report_counts_like_brute_force(spark, overlapping):
         found = len(proposed & true)
         expected.append((len(bands), size, len(true), len(proposed), found, found / len(true)))
     assert_same_rows(similar.lsh_recall_report(spark, overlapping).collect(), expected)
+    crowded = minhash.recall_report(raters, similar.COMPARED_BANDINGS, crowded_bucket=3)
+    assert_same_rows(crowded.collect(), expected)
 
 
 def test_searches_without_ratings(spark, empty):
