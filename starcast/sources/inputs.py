@@ -111,8 +111,8 @@ def _locate(spark: SparkSession, folder: str | None, name: str) -> str:
         raise ValueError(f"give an input folder or a file for {name}")
     candidates = [f"{folder}/{name}.parquet", f"{folder}/{TABLES[name].text_pattern}"]
     for path in candidates:
-        if files.matching(spark, path):
-            return path
+        if found := files.matching(spark, path):
+            return found[0] if len(found) == 1 else path
     raise FileNotFoundError(f"found neither {' nor '.join(candidates)}")
 
 

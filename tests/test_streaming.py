@@ -1,6 +1,8 @@
 """Streams give the same results under any batching, order of arrival, restart and replay."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +74,30 @@ def test_every_row_counts_exactly_once(bumpy_run, odd, job, streamed, statement)
     assert_matches_sql(bumpy_run(job, *streamed), odd, statement)
 
 
+def test_with_an_interval_the_job_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    arrivals = tmp_path / "reviews.parquet"
+    arrivals.mkdir()
+    options = StreamOptions(f"{tmp_path}/state", interval="1 second")
+
+    def deliver_and_wait(number):
+        pq.write_table(arrow_table("reviews", [("u", "b", number, 0, None)]), tmp_path / "upload")
+        (tmp_path / "upload").rename(arrivals / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"state/checkpoint/commits/{number - 1}").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(tables.stream_review_votes, spark, str(tmp_path), options=options)
+        try:
+            deliver_and_wait(1)
+            deliver_and_wait(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().collect() == [("b", 2, 1.5, 0.0, None)]
+
+
 def test_one_model_scores_all_batches(spark, odd, bumpy_run):
     streamed = bumpy_run(scoring.stream_model_scoring, "test_pairs", settings=BRIEF)
     at_once = models.model_rating_job(spark, odd, settings=BRIEF)
