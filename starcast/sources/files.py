@@ -30,6 +30,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_application_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder below ``parent`` that goes when the application ends."""
     system, own_folder = _resolve(spark, f"{parent}/starcast-{uuid4().hex}")
@@ -53,7 +63,8 @@ def staged(spark: SparkSession, path: str, *, replace: bool = False) -> Iterator
     """Yield a hidden draft folder to write to, and rename it to ``path`` if that succeeds.
 
     With ``replace``, an earlier Spark output at ``path`` makes way and is kept beside it as
-    ``<name>.replaced-<id>``. Anything else found there is left alone and raises an error.
+    ``<name>.replaced-<id>``, or put back if the draft cannot take its place. Anything else found
+    there is left alone and raises an error.
     """
     system, target = _resolve(spark, path)
     target = system.makeQualified(target)
@@ -61,9 +72,15 @@ def staged(spark: SparkSession, path: str, *, replace: bool = False) -> Iterator
     with temporary_path(spark, target.getParent().toString(), "_draft") as draft:
         yield draft
         check_vacant(spark, path, replace=replace)
+        aside = target.suffix(f".replaced-{uuid4().hex}")
         if system.exists(target):
-            _rename(system, target, target.suffix(f".replaced-{uuid4().hex}"))
-        _rename(system, _resolve(spark, draft)[1], target)
+            _rename(system, target, aside)
+        try:
+            _rename(system, _resolve(spark, draft)[1], target)
+        except BaseException:
+            if system.exists(aside) and not system.exists(target):
+                _rename(system, aside, target)
+            raise
 
 
 def check_vacant(spark: SparkSession, path: str, *, replace: bool = False) -> None:

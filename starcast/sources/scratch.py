@@ -67,6 +67,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``build`` returns, and release the tables written on the way."""
+    path = fresh_path(spark, "table")
+    with short_lived(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_and_measure(rows: DataFrame, **totals: Column) -> Measured:
     """Like ``materialize``, and also compute the named aggregates in the same pass."""
     return _measured(materialize, rows, totals)
