@@ -182,13 +182,17 @@ def _weighted(
 
 
 def _regression(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression around the prior, which decides for kinds that no example shows."""
+    """Logistic regression around the prior, which decides for kinds that no example shows.
+
+    The coefficients may grow together more freely than apart, so those kinds keep their standing.
+    """
     prior = np.array(toxicity.PRIOR_COEFFICIENTS)
+    stiffness = np.linalg.inv(np.eye(len(prior)) / _PRIOR_STRENGTH + np.outer(prior, prior))
     coefficients = prior.copy()
     for _ in range(_NEWTON_STEPS):
         chance = toxicity.logistic(features @ coefficients)
-        slope = features.T @ (toxic - chance) - _PRIOR_STRENGTH * (coefficients - prior)
+        slope = features.T @ (toxic - chance) - stiffness @ (coefficients - prior)
         curvature = (features.T * chance * (1 - chance)) @ features
-        step = np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(prior)), slope)
+        step = np.linalg.solve(curvature + stiffness, slope)
         coefficients += step / max(1.0, np.abs(step).max())
     return coefficients
