@@ -90,7 +90,9 @@ class Archives:
             F.col("length").cast("long"),
         )
 
-    def records(self, entries: DataFrame | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    def records(
+        self, entries: DataFrame | None = None, range_bytes: int = RANGE_BYTES
+    ) -> DataFrame:
         """Read the records of some rows of ``index``, or of all.
 
         Gives archive, offset, record_type, record_id, refers_to_id, page, url, date,
@@ -108,7 +110,7 @@ class Archives:
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
-    """For each response and revisit: page_id, payload_bytes, payload_digest, record_type, refers_to.
+    """Per response or revisit: page_id, payload_bytes, payload_digest, record_type, refers_to.
 
     Size and SHA-256 are computed from the payload as read; a revisit takes them from its response,
     whose page it names in ``refers_to``. All three are null if that response is not among the

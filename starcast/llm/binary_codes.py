@@ -17,7 +17,7 @@ _ITERATIONS = 15
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Makes codes of substrings of ``bits`` bits. Near vectors differ in at most ``radius`` bits."""
+    """Makes codes with ``bits`` per substring. Those of near vectors lie within ``radius``."""
 
     mean: np.ndarray
     projection: np.ndarray

@@ -17,7 +17,7 @@ from starcast.llm.arrays import GOLDEN, mix, owners, portions, ranges
 _DARTS_AT_ONCE = 1 << 16
 _UNIT = 2.0**-32
 # The distribution function of a Poisson count with mean 1, scaled to 32 bits.
-_POISSON = (np.cumsum([1 / math.e / math.factorial(n) for n in range(12)]) / _UNIT).astype(np.uint64)
+_POISSON = np.cumsum([2**32 / math.e / math.factorial(n) for n in range(12)]).astype(np.uint64)
 
 
 def signatures(
@@ -85,5 +85,6 @@ def _darts_in_rectangles(
     darts = mix(cell_hashes[cell] + ranges(1, thrown).view(np.uint64) * GOLDEN)
     within = mix(darts).view("<u4").reshape(-1, 2) * _UNIT
     rectangle, height = rectangle[cell], row[cell] + within[:, 1]
-    hit = np.flatnonzero((column[cell] + within[:, 0] < across[rectangle]) & (height < up[rectangle]))
+    sideways = column[cell] + within[:, 0]
+    hit = np.flatnonzero((sideways < across[rectangle]) & (height < up[rectangle]))
     return rectangle[hit], height[hit], darts[hit]

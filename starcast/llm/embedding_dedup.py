@@ -117,7 +117,8 @@ def _tiles(coded: DataFrame, tile_rows: int) -> DataFrame:
     return (
         lookup(entries, materialize(crowded), "bucket")
         .withColumn("blocks", F.coalesce(F.ceil(F.col("count") / tile_rows), F.lit(1)))
-        .selectExpr("*", "pmod(xxhash64(id), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+        .withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .selectExpr(
             "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
             "int(sign(own - other)) AS side",
@@ -130,8 +131,8 @@ def _tiles(coded: DataFrame, tile_rows: int) -> DataFrame:
 
 def _encode(quantiser: Quantiser, batch: pa.RecordBatch) -> Columns:
     codes = quantiser.codes(Points.of(batch["vector"]).units)
-    buckets = np.arange(quantiser.tables) << 32 | codes
-    return {"id": batch["id"], "code": [row.tobytes() for row in codes], "buckets": row_lists(buckets)}
+    buckets = row_lists(np.arange(quantiser.tables) << 32 | codes)
+    return {"id": batch["id"], "code": [row.tobytes() for row in codes], "buckets": buckets}
 
 
 def _candidates(quantiser: Quantiser, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -140,7 +141,9 @@ def _candidates(quantiser: Quantiser, tiles: pa.RecordBatch) -> Iterator[tuple[n
     codes, table = codes.reshape(len(tiles), -1), numbers(tiles["table"])
     order = np.lexsort((numbers(tiles["side"]), numbers(tiles["tile"])))
     tile, side = numbers(tiles["tile"])[order], numbers(tiles["side"])[order]
-    tile_end, side_end = (np.repeat(runs[1:], np.diff(runs)) for runs in (run_bounds(tile), run_bounds(tile, side)))
+    tile_end, side_end = (
+        np.repeat(runs[1:], np.diff(runs)) for runs in (run_bounds(tile), run_bounds(tile, side))
+    )
     first_partner = np.where(side == 0, np.arange(len(tiles)) + 1, side_end)
     partners = tile_end - first_partner
     for some in portions(partners, _PAIRS_AT_ONCE):
@@ -166,7 +169,8 @@ def _with_candidates(quantiser: Quantiser, batches: Batches) -> Iterator[Columns
 
 def _rerank(quantiser: Quantiser, cosine: float, batches: Batches) -> Iterator[Columns]:
     for tiles in batches:
-        points, ids, copies = Points.of(tiles["vector"]), numbers(tiles["id"]), numbers(tiles["copies"])
+        points = Points.of(tiles["vector"])
+        ids, copies = numbers(tiles["id"]), numbers(tiles["copies"])
         links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
         for a, b in _candidates(quantiser, tiles):
             linked = points.cosines(a, b) >= cosine

@@ -63,15 +63,17 @@ class Lexicon:
         step = max(1, _STATES_AT_ONCE // max(self._width, len(self._alphabet)))
         for start in range(0, len(possible), step):
             some = possible[start : start + step]
-            for word, term, distance in self._walk(words.take(some), lengths[some].astype(np.uint8)):
+            for word, term, distance in self._walk(words.take(some)):
                 np.minimum.at(best, some[word], distance * terms + term)
         distance, term = np.where(best < unmatched, np.divmod(best, terms), -1)
         return term, distance
 
-    def _walk(self, words: pa.Array, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _walk(self, words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level: the words that accept a term there, those terms and the distances."""
+        lengths = numbers(pc.utf8_length(words)).astype(np.uint8)
         masks, accepting = self._letter_masks(words), np.uint32(1) << lengths
         word, node = np.arange(len(words)), np.zeros(len(words), np.int64)
-        states = [np.full(len(words), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
+        states = [np.full(len(words), (2 << n) - 1, np.uint32) for n in range(MAX_EDITS + 1)]
         while len(word):
             parent = owners(self._children[node])
             word, node = word[parent], ranges(self._first_child[node], self._children[node])

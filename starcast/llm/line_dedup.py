@@ -75,7 +75,7 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = DEFAULT_MATC
 def sketch_lines(
     texts: pa.Array, matching: LineMatching
 ) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The number of lines in each text, all those lines normalised, and their SimHashes as bytes."""
+    """The number of lines in each text, all those lines normalised, and their SimHashes."""
     lines = pc.split_pattern(letters_and_digits(texts, _SPELLING), "\n")
     words = split_words(lines.flatten())
     normalised = pc.binary_join(lists(words.vocabulary.take(words.ids), words.bounds), " ")

@@ -118,8 +118,9 @@ def _across_groups(followers: DataFrame, labels: DataFrame, held_items: int) ->
     def seat(block: Column, part: Column, held: bool) -> Column:
         return F.struct(F.xxhash64("bucket", block, part).alias("tile"), F.lit(held).alias("held"))
 
-    streamed = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: seat(b, _share(slices), False))
-    held = F.transform(F.sequence(F.lit(0), slices - 1), lambda s: seat(_share(blocks), s, True))
+    every_block, every_slice = (F.sequence(F.lit(0), count - 1) for count in (blocks, slices))
+    streamed = F.transform(every_block, lambda block: seat(block, _share(slices), False))
+    held = F.transform(every_slice, lambda part: seat(_share(blocks), part, True))
     seats = F.when(F.col("label") == F.col("largest"), streamed).otherwise(F.concat(streamed, held))
     return lookup(members, mixed, "bucket", "inner").select(F.inline(seats), "id", "label")
 

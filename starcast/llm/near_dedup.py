@@ -57,7 +57,7 @@ def near_duplicate_groups(
 def remove_near_duplicates(
     docs: DataFrame, matching: ShingleMatching = DEFAULT_MATCHING
 ) -> DataFrame:
-    """``docs`` with all their columns, but only one row for each group of ``near_duplicate_groups``.
+    """``docs`` with all their columns, but only one row per group of ``near_duplicate_groups``.
 
     Rows with a null id all stay.
     """

@@ -66,7 +66,9 @@ def nearest_neighbors(
     return tasks.settled(embeddings.sparkSession, lambda: _search(embeddings, queries, k, settings))
 
 
-def _search(embeddings: DataFrame, queries: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
+def _search(
+    embeddings: DataFrame, queries: DataFrame, k: int, settings: SearchSettings
+) -> DataFrame:
     spark = embeddings.sparkSession
     comparable = F.size("vector") == usual_size(with_direction(embeddings))
     # Of many equal vectors, the ties go to the first k, or to one more if the query is among them.

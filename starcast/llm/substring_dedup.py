@@ -182,7 +182,8 @@ def _draw_prefixes(lengths: list[int], rate: float, batch: pa.RecordBatch) -> Co
 
 def _anchors(plan: _Partitioning, word_hashes: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The suffix that each window picks; its own, if all that it could pick are crowded."""
-    grams = gram_hashes(word_hashes, slice(len(word_hashes) - plan.anchor_words + 1), plan.anchor_words)
+    everywhere = slice(len(word_hashes) - plan.anchor_words + 1)
+    grams = gram_hashes(word_hashes, everywhere, plan.anchor_words)
     # One number orders the choices: crowded or not, then the hash, then the position.
     best = grams >> np.uint64(33) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
     best[plan.is_crowded(grams, plan.anchor_words)] |= np.uint64(1 << 63)
@@ -206,7 +207,8 @@ def _deal_suffixes(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
     word_hashes = hashes(words.vocabulary)[words.ids]
     picks = _anchors(plan, word_hashes, windows)
     runs = run_bounds(picks)
-    anchor, first, end = picks[runs[:-1]], windows[runs[:-1]], windows[runs[1:] - 1] + plan.min_words
+    anchor = picks[runs[:-1]]
+    first, end = windows[runs[:-1]], windows[runs[1:] - 1] + plan.min_words
     groups = plan.groups_of(word_hashes, anchor)
 
     data, _ = text_bytes(batch["text"])
@@ -289,8 +291,9 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    parts = portions(numbers(pc.binary_length(texts).fill_null(0)), tasks.TEXT_BYTES)
-    return pa.concat_arrays([_cut_some(texts[part], spans[part]) for part in [*parts] or [slice(0)]])
+    sizes = numbers(pc.binary_length(texts).fill_null(0))
+    parts = list(portions(sizes, tasks.TEXT_BYTES)) or [slice(0)]
+    return pa.concat_arrays([_cut_some(texts[part], spans[part]) for part in parts])
 
 
 def _cut_some(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:

@@ -1,4 +1,4 @@
-"""Token ids of whole texts from a ``tokenizers`` file, encoding each distinct word of a block once."""
+"""Token ids from a ``tokenizers`` file, encoding each distinct word of a block once."""
 
 import os
 from collections.abc import Iterator

@@ -29,7 +29,9 @@ CUE_WORDS = 4
 QUOTATION_WORDS = 25
 
 # Words that address the reader, and words that report speech, in English, German, French, Spanish.
-SECOND_PERSON = "you your yours yourself dich dir dein deine toi vous votre tú usted ustedes".split()
+SECOND_PERSON = (
+    "you your yours yourself dich dir dein deine toi vous votre tú usted ustedes"
+).split()
 REPORTING = (
     "said says wrote called quoted quote word term insult slur sagte schrieb nannte wort begriff"
     " dit écrit traité mot terme dijo escribió llamó palabra término"
@@ -159,5 +161,6 @@ def _scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
         mentions = find_mentions(texts[block], model.lexicon)
         meant = np.array([word not in model.ordinary for word in mentions.word], bool)
         weights = model.trust[mentions.term, mentions.distance] * meant
-        scores[block] = logistic(features(mentions, weights, len(texts[block])) @ model.coefficients)
+        log_odds = features(mentions, weights, len(texts[block])) @ model.coefficients
+        scores[block] = logistic(log_odds)
     return pa.array(scores)

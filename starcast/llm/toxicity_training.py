@@ -32,7 +32,9 @@ _PRIOR_STRENGTH = 0.2
 _NEWTON_STEPS = 50
 
 
-def fit_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     At most ``max_examples`` labelled ids are used, drawn by hash. Null ids, labels and texts are no
@@ -60,7 +62,8 @@ def fit_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPL
         lexicon = Lexicon(_terms(examples, toxic.mean()) if 0 < toxic.sum() < len(toxic) else [])
         found = _mentions(examples, lexicon).toArrow()
     columns = {name: found[name].to_numpy() for name in found.column_names}
-    mentions = Mentions(np.searchsorted(keys, columns["example"]), *map(columns.get, Mentions._fields[1:]))
+    columns["text"] = np.searchsorted(keys, columns["example"])
+    mentions = Mentions(*(columns[name] for name in Mentions._fields))
     return _weighted(lexicon, mentions, columns["count"], toxic)
 
 

@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "",
     " ",
     "\n\n",
-    "it's  they'll\t'd 1234567 x  y   z\x1c\x1d w\x85 end  ",
-    "naïve café, 東京 🙂🙂 é ́x İß\r\nnext\x0bline\x00zero",
+    "it's  they'll\t'd 1234567 x\u00a0 y \u2003\u2003z\x1c\x1d w\x85 end  ",
+    "naïve café, 東京 🙂🙂 e\u0301 \u0301x İß\r\nnext\x0bline\x00zero",
     "<|endoftext|> spelled in a text",
 ]
 

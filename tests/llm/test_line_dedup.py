@@ -82,8 +82,9 @@ def test_odd_rows_and_lines_that_differ_only_in_form(spark):
         (None, "said twice here", None, 1, 0),
         (5, long, None, 1, 0),
         (6, mistyped(long, 0), "", 1, 1),
-        *((10 + n, text, None, text.count("\n") + 1 if text else 0, 0) for n, text in enumerate(ODD_TEXTS)),
     ]
+    for doc_id, text in enumerate(ODD_TEXTS, 10):
+        rows.append((doc_id, text, None, text.count("\n") + 1 if text else 0, 0))
     docs = documents(spark, rows)
     result = remove_repeated_lines(docs)
     assert result.columns == [*docs.columns, "n_lines"]

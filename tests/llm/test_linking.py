@@ -30,11 +30,11 @@ def test_no_link_is_lost_in_large_buckets_of_mostly_unlike_items(spark, monkeypa
     items = spark.createDataFrame(rows, "id long, signature binary, payload binary")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 30}):
         buckets = linking.shared_buckets(items, len(rows), parts=2)
-        found = linking.connected_groups(buckets, items.drop("signature"), CloseNumbers, 25).collect()
+        found = linking.connected_groups(buckets, items.drop("signature"), CloseNumbers, 25)
 
     links = [
         (a[0], b[0])
         for a, b in combinations(rows, 2)
         if (a[1][0] == b[1][0] or a[1][1] == b[1][1]) and abs(int(a[2]) - int(b[2])) < 6
     ]
-    assert sorted(found) == sorted(smallest_linked(set(sum(links, ())), links).items())
+    assert sorted(found.collect()) == sorted(smallest_linked(set(sum(links, ())), links).items())

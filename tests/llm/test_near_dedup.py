@@ -74,7 +74,8 @@ def test_one_row_of_each_group_of_odd_documents_stays(spark):
     docs = documents(spark, kept + dropped)
     result = remove_near_duplicates(docs)
     assert result.columns == docs.columns
-    assert_same_rows(result.select("doc_id", "text", "row").collect(), [(*x, "extra") for x in kept])
+    found = result.select("doc_id", "text", "row").collect()
+    assert_same_rows(found, [(*row, "extra") for row in kept])
 
 
 def test_no_documents_give_no_rows(spark):

@@ -11,7 +11,7 @@ from starcast.llm import tasks
 from starcast.llm.words import split_spaced_words, split_words, text_bytes, word_extents
 from tests import support
 
-TEXTS = st.lists(st.none() | st.text("ab é\t\n\x0b\x1c  ", max_size=12), min_size=1)
+TEXTS = st.lists(st.none() | st.text("ab é\t\n\x0b\x1c\u00a0\u2003", max_size=12), min_size=1)
 
 
 def spelled(words):

@@ -1,4 +1,4 @@
-"""Toxicity: fuzzy matching, context and held-out accuracy. All insults are made up for the tests."""
+"""Toxicity: fuzzy matching, context and held-out accuracy. The insults are made up."""
 
 import random
 import zlib
@@ -32,7 +32,8 @@ def test_the_automata_find_the_nearest_term_as_a_search_of_all_would(terms, word
     expected = []
     for word in words:
         near = [(levenshtein(word, term), number) for number, term in enumerate(terms)]
-        expected.append(min((x for x in near if x[0] <= allowed_edits(terms[x[1]])), default=(-1, -1)))
+        allowed = [(edits, n) for edits, n in near if edits <= allowed_edits(terms[n])]
+        expected.append(min(allowed, default=(-1, -1)))
     found, distances = Lexicon(terms).match(pa.array(words, pa.string()))
     assert list(zip(distances, found)) == expected
 

@@ -102,7 +102,7 @@ def test_the_directory_locates_every_member(tmp_path, monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 40)
         monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 2)
-    contents = {"empty": b"", "süß.txt": b"x" * 3_000_000, "short": b"abc", "b/c": b"PK\x05\x06" * 20}
+    contents = {"empty": b"", "süß.txt": b"x" * 3_000_000, "a": b"abc", "b/c": b"PK\x05\x06" * 20}
     with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:
         archive.comment = b"PK\x05\x06 in a comment, which is no directory"
         for number, (name, content) in enumerate(contents.items()):
