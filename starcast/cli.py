@@ -25,6 +25,7 @@ from starcast.plans import (
 )
 from starcast.sources import files
 from starcast.sources.predictions import write_predictions
+from starcast.sources.scratch import short_lived
 from starcast.streaming import feed, scoring, tables
 from starcast.streaming.runner import StreamOptions
 
@@ -58,7 +59,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 # The boosting settings that a job which trains trees offers as options.
-_TREE_OPTIONS = {"rounds": int, "max_depth": int, "learning_rate": float, "trees_per_wave": int}
+_TREE_OPTIONS = {"rounds": int, "max_depth": int, "learning_rate": float}
 
 # Jobs by the paths that they take and by what writes their result, if they don't themselves.
 _JOBS: list[tuple[str, Sink | None, list[Job]]] = [
@@ -80,15 +81,11 @@ _JOBS: list[tuple[str, Sink | None, list[Job]]] = [
     ("first second output", None, [hybrid.blend_prediction_files]),
     ("folder work", None, [restartable.score_pair_files, restartable.pair_scoring_resume]),
     ("folder work output", None, [restartable.delivery_refresh_job]),
+    ("folder store", None, [upserts.ratings_upsert, upserts.profile_stats_upsert]),
     (
-        "folder store",
+        "folder store output",
         None,
-        [
-            upserts.ratings_upsert,
-            upserts.profile_stats_upsert,
-            upserts.co_rating_stats_refresh,
-            upserts.similar_businesses_refresh,
-        ],
+        [upserts.co_rating_stats_refresh, upserts.similar_businesses_refresh],
     ),
     (
         "folder output",
@@ -100,6 +97,7 @@ _JOBS: list[tuple[str, Sink | None, list[Job]]] = [
             loads.businesses_json_load,
             loads.reviews_json_load,
             loads.tips_photos_json_load,
+            models.tuned_model_export,
             recommendations.hybrid_top_recommendations,
         ],
     ),
@@ -143,6 +141,8 @@ _JOBS: list[tuple[str, Sink | None, list[Job]]] = [
             models.model_cross_validation,
             models.model_feature_importance,
             models.model_round_curve,
+            models.model_prediction_explanations,
+            models.model_cold_start_report,
             models.latent_factor_predictions,
             models.rating_bias_fit,
             models.bias_baseline_predictions,
@@ -229,9 +229,10 @@ class Command:
         """Run the job and write its result. An unusable output path stops it before any work."""
         if "output" in self.paths:
             files.check_vacant(spark, parsed["output"], replace=True)
-        result = self.job(spark, **self.job_arguments(parsed))
-        if self.sink:
-            self.sink(result, parsed["output"])
+        with short_lived(spark):
+            result = self.job(spark, **self.job_arguments(parsed))
+            if self.sink:
+                self.sink(result, parsed["output"])
 
 
 COMMANDS = [Command(job, paths.split(), sink) for paths, sink, jobs in _JOBS for job in jobs]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,10 +12,11 @@ MAX_CONCURRENT_JOBS = 9
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Return the results of the jobs in order. They inherit the caller's job group and tags.
+    """Return the results of the jobs in order. They inherit the caller's job group and context.
 
     Boosting is a long chain of short Spark jobs, so one model alone leaves most cores waiting.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

@@ -2,22 +2,26 @@
 
 import logging
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import cached_property
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import LoopStates, materialize_and_measure
+from starcast.operators.ratings import PAIR
+from starcast.operators.trees import Node, read_trees
+from starcast.sources.scratch import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
-# MLlib takes no nulls. Counts and stars are not negative, so a tree can split this value off.
-MISSING = -1.0
+# MLlib takes no nulls. This lies below every real value, so a tree can split it off from them all.
+MISSING = -sys.float_info.max
 
 # What a model predicts when it had no rows to learn from.
 UNTRAINED_STARS = 3.0
@@ -37,9 +41,8 @@ class BoostingSettings:
     ``feature_share`` the share of features that a split may choose from, and ``min_split_gain``
     the summed squared error that a split has to remove.
 
-    A tree takes one pass over the rows per level. With ``trees_per_wave`` above 1, that many trees
-    share their passes: they see the same residuals, each through its own sample of rows and
-    features. This suits long schedules of small steps, in which residuals change slowly.
+    With a ``stopping_share``, that share of the rated pairs is set aside, and training ends before
+    ``rounds`` as soon as a tree no longer lowers their error.
     """
 
     rounds: int
@@ -51,37 +54,42 @@ class BoostingSettings:
     min_split_gain: float = 0.0
     max_bins: int = 64
     seed: int = 51
-    trees_per_wave: int = 1
+    stopping_share: float = 0.0
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.trees_per_wave) < 1:
-            raise ValueError("rounds and trees_per_wave must be at least 1")
-        if self.trees_per_wave * self.learning_rate >= 2:
-            raise ValueError("training diverges unless trees_per_wave * learning_rate is below 2")
+        if self.rounds < 1:
+            raise ValueError("rounds must be at least 1")
+        if not 0 < self.learning_rate < 2:
+            raise ValueError("training stalls or diverges unless learning_rate is between 0 and 2")
 
-    def tree_params(self, training_rows: int, label_scale: float = 1.0) -> dict[str, Any]:
-        """The nearest MLlib parameters, for trees that fit ``label_scale`` times the residual.
+    def learner(self, training_rows: int) -> GBTRegressor:
+        """MLlib's boosting with the nearest parameters.
 
-        MLlib measures gain per row, so the threshold is scaled to a mean node of the last level.
+        It fits each tree to twice the residual, so the step is halved and the gain is fourfold. It
+        measures gain per row, so the threshold is scaled to a mean node of the last level.
         """
         node_rows = max(1.0, training_rows * self.row_share / 2 ** (self.max_depth - 1))
-        return {
-            "maxDepth": self.max_depth,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": str(self.feature_share) if self.feature_share < 1 else "all",
-            "minInstancesPerNode": self.min_leaf_rows,
-            "minInfoGain": label_scale**2 * self.min_split_gain / node_rows,
-            "maxBins": self.max_bins,
-        }
-
-
-# The main job's model, and a shorter schedule of about equal accuracy for jobs that train often.
-# The effects of user and business mostly add up, so shallow trees suffice.
+        return GBTRegressor(
+            labelCol="stars",
+            predictionCol=_PREDICTED,
+            lossType="squared",
+            maxIter=self.rounds,
+            stepSize=self.learning_rate / 2,
+            maxDepth=self.max_depth,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(self.feature_share) if self.feature_share < 1 else "all",
+            minInstancesPerNode=self.min_leaf_rows,
+            minInfoGain=4 * self.min_split_gain / node_rows,
+            maxBins=self.max_bins,
+            seed=self.seed,
+        )
+
+
+# The model of the main job and of every job that stands in for it or reports on it. The effects of
+# user and business mostly add up, so shallow trees suffice.
 BASIC = BoostingSettings(rounds=100, max_depth=2, learning_rate=0.3)
-QUICK = BoostingSettings(rounds=12, max_depth=3, learning_rate=0.6)
 
-# The tuned model. Its splits see 0.8 of the features per tree times 0.7 per level. In waves, its
-# tree levels take at most 250 passes over the rows instead of up to 5,000.
+# The tuned model. Its splits see 0.8 of the features per tree times 0.7 per level.
 TUNED = BoostingSettings(
     rounds=1000,
     max_depth=5,
@@ -91,7 +99,6 @@ TUNED = BoostingSettings(
     min_leaf_rows=5,
     min_split_gain=0.19,
     seed=51,
-    trees_per_wave=20,
 )
 
 
@@ -125,15 +132,19 @@ class StarModel:
             logger.warning("no training rows: every prediction will be %s stars", UNTRAINED_STARS)
             rows = spark.createDataFrame([{"stars": UNTRAINED_STARS}], rows.schema)
         tasks = _task_count(training.size, spark.sparkContext.defaultParallelism)
-        laid_out = (
-            rows.repartition(tasks, "line_no")
-            .sortWithinPartitions("line_no")
-            .select(*features, "stars")
-            .fillna(MISSING)
-        )
+        laid_out = rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
+        learner = settings.learner(training.size)
+        if settings.stopping_share:
+            aside = F.pmod(F.xxhash64(*PAIR), F.lit(1000)) < 1000 * settings.stopping_share
+            if rows.select(aside).distinct().count() == 2:
+                laid_out = laid_out.withColumn("aside", aside)
+                learner.setValidationIndicatorCol("aside").setParams(validationTol=0.0)
+            else:
+                # With so few rows, nothing can show that a second tree helps.
+                learner.setMaxIter(1)
         assembler = VectorAssembler(inputCols=features, outputCol="features")
-        fit = _fit_in_waves if settings.trees_per_wave > 1 else _fit_one_by_one
-        return cls(PipelineModel([assembler, *fit(laid_out, training.size, assembler, settings)]))
+        boosted = learner.fit(assembler.transform(laid_out.fillna(MISSING, features)))
+        return cls(PipelineModel([assembler, boosted]))
 
     @classmethod
     def load(cls, path: str) -> "StarModel":
@@ -149,6 +160,16 @@ class StarModel:
         """The feature columns in the order that the trees take them."""
         return self.pipeline.stages[0].getInputCols()
 
+    @property
+    def boosted(self) -> GBTRegressionModel:
+        """MLlib's model: one sequence of trees, each fitted to what the earlier ones left."""
+        return self.pipeline.stages[-1]
+
+    @cached_property
+    def trees(self) -> list[list[Node]]:
+        """The nodes of each tree, parents first and left before right."""
+        return read_trees(self.boosted, self.features)
+
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Replace the feature columns of ``rows`` by the predicted stars."""
         features = self.features
@@ -156,13 +177,18 @@ class StarModel:
         scored = self.pipeline.transform(rows.fillna(MISSING, features))
         return scored.select(*kept, F.col(_PREDICTED).alias(name))
 
+    def trace(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction``, and in ``leaves`` which of each tree's leaves it came from."""
+        inputs = rows.select(F.struct("*").alias("row"), *self.features)
+        scored = self.boosted.transform(self._vectors(inputs), {self.boosted.leafCol: "leaves"})
+        leaves = vector_to_array("leaves").cast("array<int>").alias("leaves")
+        return scored.select("row.*", F.col(_PREDICTED).alias("prediction"), leaves)
+
     def squared_error_by_round(self, rows: DataFrame) -> list[float | None]:
         """The mean squared error on labelled rows with the first 1, 2, ... trees, in one pass."""
-        sequence = self._sequence()
         if rows.isEmpty():
-            return [None] * sequence.getNumTrees
-        vectors = self.pipeline.stages[0].transform(rows.fillna(MISSING, self.features))
-        return list(sequence.evaluateEachIteration(vectors, "squared"))
+            return [None] * self.boosted.getNumTrees
+        return list(self.boosted.evaluateEachIteration(self._vectors(rows), "squared"))
 
     def importances(self, training: TrainingSet) -> dict[str, float]:
         """Each feature's share of the squared error that the trees remove from the training rows.
@@ -175,63 +201,14 @@ class StarModel:
         if training.size:
             variance = training.rows.agg(F.var_pop("stars")).first()[0]
             errors = [variance, *self.squared_error_by_round(training.rows)]
-            for tree, before, after in zip(self._sequence().trees, errors, errors[1:]):
+            for tree, before, after in zip(self.boosted.trees, errors, errors[1:]):
                 for name, share in zip(features, tree.featureImportances.toArray()):
                     gains[name] += max(before - after, 0.0) * float(share)
         total = sum(gains.values())
         return {name: gain / total if total else 0.0 for name, gain in gains.items()}
 
-    def _sequence(self) -> GBTRegressionModel:
-        last = self.pipeline.stages[-1]
-        if not isinstance(last, GBTRegressionModel):
-            raise ValueError("errors per tree need a model trained with trees_per_wave=1")
-        return last
-
-
-def _fit_one_by_one(
-    rows: DataFrame, size: int, assembler: VectorAssembler, settings: BoostingSettings
-) -> list[Transformer]:
-    """MLlib's own boosting. It fits each tree to twice the residual, so its step is halved."""
-    learner = GBTRegressor(
-        labelCol="stars",
-        predictionCol=_PREDICTED,
-        lossType="squared",
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate / 2,
-        seed=settings.seed,
-        **settings.tree_params(size, label_scale=2),
-    )
-    return [learner.fit(assembler.transform(rows))]
-
-
-def _fit_in_waves(
-    rows: DataFrame, size: int, assembler: VectorAssembler, settings: BoostingSettings
-) -> list[Transformer]:
-    """Start from the mean, and fit each wave as an MLlib forest to the stored residuals."""
-    features = assembler.getInputCols()
-    states = LoopStates(rows.sparkSession)
-    rows, totals = states.store_and_measure(rows, mean=F.avg("stars"))
-    rows = rows.withColumn("residual", F.col("stars") - totals["mean"])
-    forests, terms = [], [f"{totals['mean']}D"]
-    for grown in range(0, settings.rounds, settings.trees_per_wave):
-        if forests:
-            residual = F.expr(f"residual - {terms[-1]} AS residual")
-            predicted = forests[-1].transform(assembler.transform(rows))
-            rows = states.store(predicted.select(*features, residual))
-        trees = min(settings.trees_per_wave, settings.rounds - grown)
-        learner = RandomForestRegressor(
-            labelCol="residual",
-            predictionCol=f"wave_{len(forests)}",
-            numTrees=trees,
-            bootstrap=False,
-            seed=settings.seed + grown,
-            **settings.tree_params(size),
-        )
-        forests.append(learner.fit(assembler.transform(rows)))
-        # A forest predicts the mean of its trees, and each of them is to count at the full rate.
-        terms.append(f"{trees * settings.learning_rate}D * {learner.getPredictionCol()}")
-    total = SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {_PREDICTED} FROM __THIS__")
-    return [*forests, total]
+    def _vectors(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.stages[0].transform(rows.fillna(MISSING, self.features))
 
 
 def _task_count(rows: int, cores: int) -> int:

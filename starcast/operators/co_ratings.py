@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
-from starcast.operators.skew import lookup, top_k
+from starcast.operators.skew import lookup, salted_join, top_k
 from starcast.sources.files import write_once
 from starcast.sources.scratch import materialize
 
@@ -38,12 +38,12 @@ def co_rating_stats(matrix: RatingMatrix) -> DataFrame:
     return add_up(_all_terms(matrix))
 
 
-def stats_with_means(matrix: RatingMatrix, profiles: DataFrame) -> DataFrame:
-    """The ``co_rating_stats`` among some businesses, with their ``mean_a`` and ``mean_b``.
+def stats_with_means(matrix: RatingMatrix) -> DataFrame:
+    """The ``co_rating_stats`` with the businesses' ``mean_a`` and ``mean_b``.
 
     The means ride along with the ratings, so the far larger table of pairs is never joined.
     """
-    return add_up(_all_terms(matrix.only(profiles)), keep=["mean_a", "mean_b"])
+    return add_up(_all_terms(matrix), keep=["mean_a", "mean_b"])
 
 
 def frequent_pair_stats(matrix: RatingMatrix, min_common: int) -> DataFrame:
@@ -56,34 +56,28 @@ def frequent_pair_stats(matrix: RatingMatrix, min_common: int) -> DataFrame:
     if matrix.long_users is None:
         return short_sums
     short_sums = materialize(short_sums)
-    long_ratings = _long_ratings(matrix, matrix.businesses)
+    long_ratings = _long_ratings(matrix)
     thinned = replace(matrix, ratings=_without_busiest_raters(long_ratings, min_common - 1))
     wanted = short_sums.select(BUSINESS_PAIR).unionByName(_all_terms(thinned).select(BUSINESS_PAIR))
     return add_up(short_sums.unionByName(probed_terms(long_ratings, wanted)), min_common)
 
 
 def stats_for(
-    matrix: RatingMatrix,
-    profiles: DataFrame,
-    targets: DataFrame,
-    wanted: DataFrame,
-    min_common: int,
+    matrix: RatingMatrix, pairs: DataFrame, wanted: DataFrame, min_common: int
 ) -> DataFrame:
     """By number, sums to look ``wanted`` pairs up in; absent below ``min_common`` common raters.
 
-    Each wanted pair has ``business_a <= business_b``, lies within ``profiles`` and includes one of
-    the ``targets``. The result may hold further pairs, whose sums can be incomplete.
+    Each wanted pair has ``business_a <= business_b`` and is the target of one of ``pairs`` with a
+    business that its user rated. The result may hold further pairs, whose sums can be incomplete.
     """
     if matrix.pair_sums is not None:
         terms = _short_sums(matrix, min_common)
         if matrix.long_users is None:
             return terms
     else:
-        marks = targets.select("business_id").distinct().withColumn("is_target", F.lit(True))
-        marked = matrix.numbered(materialize(lookup(profiles, marks, "business_id")))
-        terms = _short_terms(marked).where("target_a OR target_b")
+        terms = _short_terms_for(matrix, pairs)
     if matrix.long_users is not None:
-        probed = probed_terms(_long_ratings(matrix, profiles), wanted)
+        probed = probed_terms(_long_ratings(matrix), wanted)
         terms = terms.select(probed.columns).unionByName(probed)
     return add_up(terms, min_common)
 
@@ -109,8 +103,9 @@ def narrowed_to(matrix: RatingMatrix, pairs: DataFrame) -> RatingMatrix:
         users = users.unionByName(matrix.long_users.select("user_id"))
     users = materialize(users.distinct())
     ratings = materialize(lookup(matrix.ratings, users, "user_id", "left_semi"))
-    involved = pairs.select("business_id").unionByName(ratings.select("business_id")).distinct()
-    numbers = materialize(matrix.businesses.join(involved, "business_id").select("business_no"))
+    targets = matrix.businesses.join(pairs.select("business_id").distinct(), "business_id")
+    involved = targets.select("business_no").union(ratings.select("business_no"))
+    numbers = materialize(involved.distinct())
     pair_sums = matrix.pair_sums
     for side in BUSINESS_PAIR:
         pair_sums = lookup(pair_sums, numbers.toDF(side), side, "left_semi")
@@ -127,17 +122,13 @@ def probed_terms(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     walks = pairs.distinct().selectExpr(
         "if(raters_a <= raters_b, business_a, business_b) AS business_a",
         "if(raters_a <= raters_b, business_b, business_a) AS business_b",
+        "least(raters_a, raters_b) AS key_rows",
     )
-    walked = walks.join(_as_side(ratings, "a"), "business_a")
-    both = lookup(walked, _as_side(ratings, "b"), ["user_id", "business_b"], "inner")
-    return _with_terms(
-        both.selectExpr(
-            "least(business_a, business_b) AS business_a",
-            "greatest(business_a, business_b) AS business_b",
-            "if(business_a < business_b, stars_a, stars_b) AS stars_a",
-            "if(business_a < business_b, stars_b, stars_a) AS stars_b",
-        )
-    )
+    entries = ratings.select(*PAIR, "stars")
+    sized = lookup(entries, counts.toDF("business_id", "key_rows"), "business_id")
+    walked = salted_join(walks, _as_side(sized, "a"), "business_a", "user_id")
+    both = lookup(walked, _as_side(entries, "b"), ["user_id", "business_b"], "inner")
+    return _with_terms(_in_order(both))
 
 
 def changed_terms(histories: RatingMatrix) -> DataFrame:
@@ -193,20 +184,46 @@ def _short_terms(matrix: RatingMatrix) -> DataFrame:
     return _with_terms(first.join(second, "user_id").where("business_a <= business_b"))
 
 
+def _short_terms_for(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """Those ``_short_terms`` that join a target of the pairs to a business that their users rated.
+
+    Both sides are narrowed before they meet, so a few pairs cost little more than a scan.
+    """
+    targets = matrix.businesses.join(pairs.select("business_id").distinct(), "business_id")
+    rated = lookup(matrix.ratings, pairs.select("user_id").distinct(), "user_id", "left_semi")
+    roles = materialize(
+        targets.selectExpr("business_no", "true AS wanted")
+        .union(rated.selectExpr("business_no", "false"))
+        .groupBy(F.col("business_no").alias("business_id"))
+        .agg(F.expr("bool_or(wanted) AS is_target"), F.expr("bool_or(NOT wanted) AS is_neighbor"))
+    )
+    entry = F.struct("business_id", "stars", "is_target", "is_neighbor")
+    return _with_terms(
+        lookup(matrix.numbered().short_histories(), roles, "business_id", "inner")
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list(entry).alias("history"))
+        .selectExpr("history", "inline(history) AS (business_a, stars_a, target_a, neighbor_a)")
+        .where("target_a")
+        .selectExpr("*", "inline(history) AS (business_b, stars_b, target_b, neighbor_b)")
+        .where("neighbor_b AND (business_a <= business_b OR NOT (neighbor_a AND target_b))")
+        .transform(_in_order)
+    )
+
+
 def _short_sums(matrix: RatingMatrix, min_common: int) -> DataFrame:
     """The sums over ordinary users of the pairs that can reach ``min_common`` common raters."""
     needed = min_common - matrix.long_user_count
     if matrix.pair_sums is None:
-        return add_up(_short_terms(matrix.numbered(matrix.businesses)), needed)
+        return add_up(_short_terms(matrix.numbered()), needed)
     if min_common < matrix.pair_sums_min_common:
         raise ValueError(f"the stored sums start at {matrix.pair_sums_min_common} common raters")
     return matrix.pair_sums.where(F.col("common_raters") >= needed)
 
 
-def _long_ratings(matrix: RatingMatrix, profiles: DataFrame) -> DataFrame:
+def _long_ratings(matrix: RatingMatrix) -> DataFrame:
     """The long histories by business number, stored because probing reads them several times."""
-    numbered = replace(matrix, ratings=matrix.long_histories()).numbered(profiles)
-    return materialize(numbered.ratings.select(*PAIR, "stars", "key_rows"))
+    return materialize(matrix.numbered().long_histories().select(*PAIR, "stars", "key_rows"))
 
 
 def _without_busiest_raters(long_ratings: DataFrame, count: int) -> DataFrame:
@@ -219,13 +236,18 @@ def _without_busiest_raters(long_ratings: DataFrame, count: int) -> DataFrame:
 
 
 def _as_side(ratings: DataFrame, side: str) -> DataFrame:
-    stems = {
-        "business_id": "business",
-        "stars": "stars",
-        "business_mean": "mean",
-        "is_target": "target",
-    }
-    return ratings.withColumnsRenamed({name: f"{stem}_{side}" for name, stem in stems.items()})
+    stems = {"business_id": "business", "stars": "stars", "business_mean": "mean"}
+    names = {name: f"{stem}_{side}" for name, stem in stems.items()}
+    return ratings.drop("business_no", "raters").withColumnsRenamed(names)
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(
+        "least(business_a, business_b) AS business_a",
+        "greatest(business_a, business_b) AS business_b",
+        "if(business_a < business_b, stars_a, stars_b) AS stars_a",
+        "if(business_a < business_b, stars_b, stars_a) AS stars_b",
+    )
 
 
 def _with_terms(pairs: DataFrame) -> DataFrame:

@@ -98,11 +98,7 @@ def support_sweep(matrix: RatingMatrix, pairs: DataFrame, thresholds: Sequence[i
     Everything counted has a level up to which it is kept, so one pass serves all thresholds.
     """
     sizes = matrix.businesses.select("business_id", "raters")
-    best_rated = (
-        lookup(matrix.ratings, sizes, "business_id")
-        .groupBy("user_id")
-        .agg(F.max("raters").alias("user_level"))
-    )
+    best_rated = matrix.ratings.groupBy("user_id").agg(F.max("raters").alias("user_level"))
     served = lookup(lookup(pairs, sizes, "business_id", "inner"), best_rated, "user_id", "inner")
     correlated = frequent_pair_stats(matrix, min(thresholds))
     counted = ("kept_businesses", "kept_ratings", "correlated_pairs", "served_rows")

@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starcast.concurrency import run_together
 from starcast.functions.numeric import finite
 from starcast.functions.text_values import flag_or_numeral, iso_date, seconds_until
 from starcast.operators.skew import lookup
+from starcast.sources.scratch import materialize
 
 VOTES = ("useful", "funny", "cool")
 USER_FIGURES = ("average_stars", "review_count", "fans")
@@ -83,6 +86,11 @@ class BasicLookups:
             ),
         )
 
+    def stored(self) -> "BasicLookups":
+        """The same lookups as written tables, for a job that uses them more than once."""
+        writes = (partial(materialize, table) for table in (self.users, self.businesses))
+        return BasicLookups(*run_together(self.users.sparkSession, writes))
+
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add the features to every row; those of unknown ids are null."""
         return lookup(lookup(pairs, self.users, "user_id"), self.businesses, "business_id")
@@ -112,10 +120,11 @@ def row_counts(events: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def with_counts(rows: DataFrame, events: DataFrame, key: str, name: str) -> DataFrame:
-    """Add each id's number of ``events``; an id without any gets the mean over those with some."""
+    """Add the number of ``events`` to rows of distinct ids, or else the mean of those with some."""
     counts = row_counts(events, key, name)
     mean = counts.agg(F.avg(name)).scalar()
-    return lookup(rows, counts, key).withColumn(name, F.coalesce(F.col(name).cast("double"), mean))
+    filled = F.coalesce(F.col(name).cast("double"), mean)
+    return rows.join(counts, key, "left").withColumn(name, filled)
 
 
 @dataclass(frozen=True)

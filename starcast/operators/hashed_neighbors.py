@@ -3,6 +3,8 @@
 It needs no sums over common raters, which are most of the work of the exact predictors.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +42,10 @@ def predict(
         "business_id", banding.buckets().alias("business_buckets")
     )
     profiles = materialize(matrix.businesses.join(buckets, "business_id"))
+    hashed = lookup(matrix.ratings, profiles.select(buckets.columns), "business_id")
     shared = F.size(F.array_intersect("target_buckets", "neighbor_buckets"))
     proposed = (
-        candidate_neighbors(matrix, pairs, profiles)
+        candidate_neighbors(replace(matrix, ratings=hashed, businesses=profiles), pairs)
         .where("arrays_overlap(target_buckets, neighbor_buckets)")
         .withColumn("similarity", F.pow(shared / banding.bands, 1 / banding.band_size))
     )

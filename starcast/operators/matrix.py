@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starcast.concurrency import run_together
 from starcast.operators.ratings import PAIR, business_profiles, latest_ratings
 from starcast.operators.skew import lookup, salted_join
-from starcast.sources.files import write_once
-from starcast.sources.scratch import fresh_path
+from starcast.sources.files import exists, write_once
+from starcast.sources.scratch import fresh_path, materialize, short_lived
 
 # Users with more ratings than this are never gathered in one task. It changes no result.
 LONG_HISTORY = 2_000
@@ -19,9 +19,11 @@ LONG_HISTORY = 2_000
 class RatingMatrix:
     """One rating per user and business, the profiles of the businesses, and the long histories.
 
-    Each of the ``businesses`` has a ``business_no`` that sorts like its id. ``long_users`` has
-    ``user_id`` and the history's length as ``key_rows``, and is None if there are no such users.
-    No history exceeds ``longest_history``. ``co_ratings.with_pair_sums`` sets the last two fields.
+    Each of the ``businesses`` has its ``raters``, ``business_mean`` and a ``business_no`` that
+    sorts like its id. The ``ratings`` carry all three, so no query has to join them on the skewed
+    business. ``long_users`` has ``user_id`` and the history's length as ``key_rows``, and is None
+    if there are no such users. No history exceeds ``longest_history``.
+    ``co_ratings.with_pair_sums`` sets the last two fields.
     """
 
     folder: str
@@ -47,30 +49,33 @@ class RatingMatrix:
         """Store ratings of distinct pairs below ``folder``, or reuse what is already there."""
         spark = latest.sparkSession
         folder = folder or fresh_path(spark, "matrix")
-        ratings = write_once(latest, f"{folder}/ratings")
-        businesses, (long_users, count, longest) = run_together(
-            spark,
-            [
-                lambda: write_once(_numbered_profiles(ratings), f"{folder}/businesses"),
-                lambda: _store_long_users(ratings, long_history, f"{folder}/long_users"),
-            ],
-        )
+
+        def profiled() -> tuple[DataFrame, DataFrame]:
+            profiles = write_once(_numbered_profiles(latest), f"{folder}/businesses")
+            return write_once(lookup(latest, profiles, "business_id"), path), profiles
+
+        path = f"{folder}/profiled_ratings"
+        with short_lived(spark):
+            if not exists(spark, path):
+                latest = materialize(latest)
+            (ratings, businesses), (long_users, count, longest) = run_together(
+                spark,
+                [profiled, lambda: _store_long_users(latest, long_history, f"{folder}/long_users")],
+            )
         if not count:
             return cls(folder, ratings, businesses, long_history)
         return cls(folder, ratings, businesses, longest, long_users, count)
 
-    def supported(self, min_raters: int) -> DataFrame:
-        """The profiles of the businesses with enough raters."""
-        return self.businesses.where(F.col("raters") >= min_raters)
-
-    def only(self, profiles: DataFrame) -> "RatingMatrix":
-        """The same matrix with only the ratings of the given businesses, each with its profile."""
-        return replace(self, ratings=lookup(self.ratings, profiles, "business_id", "inner"))
+    def supported(self, min_raters: int) -> "RatingMatrix":
+        """The same matrix with only the businesses that have enough raters."""
+        enough = F.col("raters") >= min_raters
+        return replace(
+            self, ratings=self.ratings.where(enough), businesses=self.businesses.where(enough)
+        )
 
-    def numbered(self, profiles: DataFrame) -> "RatingMatrix":
-        """Like ``only``, with numbers as the business ids, which are far cheaper to pair up."""
-        ratings = self.only(profiles).ratings
-        return replace(self, ratings=ratings.withColumn("business_id", F.col("business_no")))
+    def numbered(self) -> "RatingMatrix":
+        """The same matrix with numbers as its ratings' business ids, which are cheaper to pair."""
+        return replace(self, ratings=self.ratings.withColumn("business_id", F.col("business_no")))
 
     def with_ids(self, rows: DataFrame, *roles: str) -> DataFrame:
         """For each role, replace the business number ``<role>_no`` by the id ``<role>_id``."""

@@ -11,17 +11,22 @@ from starcast.operators.skew import lookup
 NUMBERED_PAIR = ["user_id", "target_no"]
 
 
-def candidate_neighbors(matrix: RatingMatrix, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per distinct pair and business that its user rated, both being in ``profiles``.
+def candidate_neighbors(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """One row per distinct pair and business that its user rated, both being in the matrix.
 
     A row has the pair, ``neighbor_id``, the user's ``stars`` for that neighbour, and the two
     business numbers in order as ``business_a`` and ``business_b``. A profile column such as
     ``business_mean`` appears as ``target_mean`` and ``neighbor_mean``.
     """
-    targets = _with_profile(pairs.select(PAIR).distinct(), profiles, "target")
-    histories = _with_profile(matrix.ratings, profiles, "neighbor")
-    histories = histories.withColumnRenamed("business_id", "neighbor_id")
-    return matrix.join_by_user(targets, histories, "neighbor_id").withColumns(
+
+    def facts(role: str) -> list[Column]:
+        names = (name for name in matrix.businesses.columns if name.startswith("business_"))
+        return [F.col(name).alias(name.replace("business", role, 1)) for name in names]
+
+    profiles = matrix.businesses.select("business_id", *facts("target"))
+    targets = lookup(pairs.select(PAIR).distinct(), profiles, "business_id", "inner")
+    histories = matrix.ratings.select("user_id", "stars", *facts("neighbor"))
+    return matrix.join_by_user(targets, histories, "neighbor_no").withColumns(
         {
             "business_a": F.least("target_no", "neighbor_no"),
             "business_b": F.greatest("target_no", "neighbor_no"),
@@ -33,12 +38,3 @@ def per_pair(matrix: RatingMatrix, candidates: DataFrame, *aggregates: Column) -
     """One row per ``user_id`` and ``business_id`` with aggregates over its candidates."""
     totals = candidates.groupBy(NUMBERED_PAIR).agg(*aggregates)
     return matrix.with_ids(totals.withColumnRenamed("target_no", "business_no"), "business")
-
-
-def _with_profile(rows: DataFrame, profiles: DataFrame, role: str) -> DataFrame:
-    facts = (
-        F.col(name).alias(name.replace("business", role, 1))
-        for name in profiles.columns
-        if name.startswith("business_") and name != "business_id"
-    )
-    return lookup(rows, profiles.select("business_id", *facts), "business_id", "inner")

@@ -30,7 +30,7 @@ def prepare(matrix: RatingMatrix) -> RatingMatrix:
 
 def similarities(matrix: RatingMatrix) -> DataFrame:
     """The similarity of every two businesses with a common rater."""
-    stats = co_ratings.stats_with_means(matrix, matrix.businesses)
+    stats = co_ratings.stats_with_means(matrix)
     similarity = F.when(F.col("common_raters") >= MIN_COMMON_RATERS, pearson()).otherwise(
         mean_closeness("mean_a", "mean_b")
     )
@@ -71,6 +71,11 @@ def predict(matrix: RatingMatrix, pairs: DataFrame, k: int = NEIGHBOR_COUNT) ->
     return predict_for_counts(matrix, pairs, {"prediction": k})
 
 
+def highest_possible(best_stars: Column) -> Column:
+    """A bound on all predictions for a user, given the most stars that they ever gave."""
+    return F.greatest(round_to(best_stars), F.lit(max(COLD_STARS, WEIGHTLESS_STARS)))
+
+
 def predict_for_counts(
     matrix: RatingMatrix, pairs: DataFrame, counts: Mapping[str, int]
 ) -> DataFrame:
@@ -112,8 +117,8 @@ def _nearest(matrix: RatingMatrix, pairs: DataFrame, k: int) -> DataFrame:
 
 
 def _scored_candidates(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    candidates = candidate_neighbors(matrix, pairs, matrix.businesses)
-    stats = co_ratings.stats_for(matrix, matrix.businesses, pairs, candidates, MIN_COMMON_RATERS)
+    candidates = candidate_neighbors(matrix, pairs)
+    stats = co_ratings.stats_for(matrix, pairs, candidates, MIN_COMMON_RATERS)
     correlations = stats.select(*BUSINESS_PAIR, pearson().alias("correlation"))
     similarity = F.coalesce("correlation", mean_closeness("target_mean", "neighbor_mean"))
     return lookup(candidates, correlations, BUSINESS_PAIR).withColumn("similarity", similarity)

@@ -1,6 +1,6 @@
 """First and last steps that several jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import labelled, valid_ratings
 from starcast.sources.inputs import read_table
 from starcast.sources.predictions import write_predictions
-from starcast.sources.scratch import fresh_path, materialize
+from starcast.sources.scratch import fresh_path, keep_only
 
 PAIR_ROW = ["line_no", "user_id", "business_id"]
 
@@ -33,7 +33,7 @@ def read_held_out(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_basic_lookups(spark: SparkSession, folder: str) -> BasicLookups:
-    """The basic features of the folder's users and businesses."""
+    """The basic features of the folder's users and businesses, computed when they are used."""
     names = ("reviews", "user_profiles", "businesses")
     return BasicLookups.from_records(*(read_table(spark, folder, name) for name in names))
 
@@ -71,11 +71,14 @@ def extended_training_set(
     return TrainingSet.store(extended.for_training(ratings), extended.names)
 
 
-def export_predictions(scored: DataFrame, output: str | None) -> DataFrame:
-    """Write the prediction file and return all columns of ``scored`` without scoring again.
+def export_predictions(
+    spark: SparkSession, score: Callable[[], DataFrame], output: str | None
+) -> DataFrame:
+    """Write the prediction file and return all columns of the scored rows without scoring again.
 
-    Without an ``output`` the file goes to the application's scratch folder.
+    The tables that scoring wrote are released. Without an ``output`` the file goes to the
+    application's scratch folder.
     """
-    stored = materialize(scored)
-    write_predictions(stored, output or fresh_path(scored.sparkSession, "predictions"))
+    stored = keep_only(spark, score)
+    write_predictions(stored, output or fresh_path(spark, "predictions"))
     return stored

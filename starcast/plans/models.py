@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp_stars
-from starcast.operators import factors, tuning
+from starcast.operators import factors, inspection, tuning
 from starcast.operators.basic_model import BasicModel
 from starcast.operators.biases import PENALTY, fit_biases
-from starcast.operators.boosting import BASIC, QUICK, TUNED, BoostingSettings, StarModel
-from starcast.operators.features import AS_OF, BUSINESS_FIELDS, USER_FIELDS
+from starcast.operators.boosting import BASIC, TUNED, BoostingSettings, StarModel
+from starcast.operators.features import AS_OF, BASIC_FEATURES, BUSINESS_FIELDS, USER_FIELDS
 from starcast.operators.ratings import PAIR, latest_ratings
 from starcast.plans.common import (
     basic_training_set,
@@ -25,10 +25,11 @@ from starcast.plans.common import (
 )
 from starcast.sources import files
 from starcast.sources.inputs import read_table
-from starcast.sources.scratch import fresh_path, materialize
+from starcast.sources.scratch import fresh_path, materialize, short_lived
 
-# The search keeps the tuned settings but compares its nine models after a short schedule.
-SEARCH = replace(TUNED, rounds=20, trees_per_wave=1)
+# The search keeps the tuned settings. Each of its models takes as many of the rounds as help it,
+# so that a small rate is not judged before it has arrived, nor a large one after it has overshot.
+SEARCH = replace(TUNED, stopping_share=0.2)
 
 
 def train_basic_model(
@@ -48,8 +49,12 @@ def model_rating_job(
     settings: BoostingSettings = BASIC,
 ) -> DataFrame:
     """Predict each test pair with boosted trees on review, user and business features."""
-    pairs = read_pairs(spark, folder, test_file)
-    return export_predictions(train_basic_model(spark, folder, settings).predict(pairs), output)
+
+    def score() -> DataFrame:
+        pairs = read_pairs(spark, folder, test_file)
+        return train_basic_model(spark, folder, settings).predict(pairs)
+
+    return export_predictions(spark, score, output)
 
 
 def tuned_model_job(
@@ -69,6 +74,29 @@ def tuned_model_job(
     return model.score(extended.for_scoring(pairs))
 
 
+def tuned_model_export(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    settings: BoostingSettings = TUNED,
+    user_fields: Sequence[str] = USER_FIELDS,
+    business_fields: Sequence[str] = BUSINESS_FIELDS,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Train the tuned model and publish its trees as a table, to audit it or score elsewhere.
+
+    To score a row, start each round at node 1. From node n, go to 2n if the feature is missing or
+    at most the threshold, and else to 2n + 1. Add up the values of the leaves reached.
+    """
+    output = output or fresh_path(spark, "trees")
+    with short_lived(spark):
+        extended = read_extended_features(spark, folder, user_fields, business_fields, as_of)
+        training = extended_training_set(spark, folder, extended)
+        nodes = inspection.tree_table(StarModel.train(training, settings), training)
+        return files.publish_table(nodes, output)
+
+
 def train_and_store_model(
     spark: SparkSession, folder: str, model_path: str, *, settings: BoostingSettings = BASIC
 ) -> BasicModel:
@@ -83,8 +111,8 @@ def score_with_stored_model(
     spark: SparkSession, model_path: str, test_file: str, output: str | None = None
 ) -> DataFrame:
     """Predict the pairs of a file from a stored model and its lookups alone."""
-    pairs = read_pairs(spark, None, test_file)
-    return export_predictions(BasicModel.load(spark, model_path).predict(pairs), output)
+    pairs, model = read_pairs(spark, None, test_file), BasicModel.load(spark, model_path)
+    return export_predictions(spark, lambda: model.predict(pairs), output)
 
 
 def model_store_and_rescore(
@@ -93,13 +121,17 @@ def model_store_and_rescore(
     *,
     model_path: str | None = None,
     output: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = BASIC,
 ) -> DataFrame:
     """Train and store a model, then score the test pairs with both it and its reloaded copy."""
     model_path = model_path or fresh_path(spark, "model")
-    trained = train_and_store_model(spark, folder, model_path, settings=settings)
-    scored = trained.predict(read_pairs(spark, folder), "trained_prediction")
-    return export_predictions(BasicModel.load(spark, model_path).predict(scored), output)
+
+    def score() -> DataFrame:
+        trained = train_and_store_model(spark, folder, model_path, settings=settings)
+        scored = trained.predict(read_pairs(spark, folder), "trained_prediction")
+        return BasicModel.load(spark, model_path).predict(scored)
+
+    return export_predictions(spark, score, output)
 
 
 def model_param_search(
@@ -118,7 +150,7 @@ def model_param_search(
 
 
 def model_cross_validation(
-    spark: SparkSession, folder: str, *, folds: int = 5, settings: BoostingSettings = QUICK
+    spark: SparkSession, folder: str, *, folds: int = 5, settings: BoostingSettings = BASIC
 ) -> DataFrame:
     """Cross-validate the basic model, giving every rating an out-of-fold prediction."""
     training = basic_training_set(spark, folder, read_basic_lookups(spark, folder))
@@ -126,7 +158,7 @@ def model_cross_validation(
 
 
 def model_feature_importance(
-    spark: SparkSession, folder: str, *, settings: BoostingSettings = QUICK
+    spark: SparkSession, folder: str, *, settings: BoostingSettings = BASIC
 ) -> DataFrame:
     """Rank the basic features by their share of the error that the trees remove."""
     training = basic_training_set(spark, folder, read_basic_lookups(spark, folder))
@@ -137,12 +169,41 @@ def model_round_curve(
     spark: SparkSession, folder: str, *, settings: BoostingSettings = BASIC
 ) -> DataFrame:
     """Training and held-out error after each boosting round, to choose how many to use."""
-    lookups = read_basic_lookups(spark, folder)
+    lookups = read_basic_lookups(spark, folder).stored()
     training = basic_training_set(spark, folder, lookups)
     held_out = materialize(lookups.attach(read_held_out(spark, folder)))
     return tuning.round_curve(StarModel.train(training, settings), training, held_out)
 
 
+def model_prediction_explanations(
+    spark: SparkSession, folder: str, *, settings: BoostingSettings = BASIC
+) -> DataFrame:
+    """How many stars each basic feature adds to or takes from the prediction of each test pair."""
+    lookups = read_basic_lookups(spark, folder).stored()
+    training = basic_training_set(spark, folder, lookups)
+    pairs = lookups.attach(read_pairs(spark, folder))
+    return inspection.explain(StarModel.train(training, settings), training, pairs)
+
+
+def model_cold_start_report(
+    spark: SparkSession, folder: str, *, settings: BoostingSettings = BASIC
+) -> DataFrame:
+    """The basic model's held-out error when it knows nothing of the user, the business or both.
+
+    It shows what a stranger costs, and whether unknown features are better left missing or zero.
+    """
+    lookups = read_basic_lookups(spark, folder).stored()
+    training = basic_training_set(spark, folder, lookups)
+    of_user = [name for name in BASIC_FEATURES if name in lookups.users.columns]
+    of_business = [name for name in BASIC_FEATURES if name not in of_user]
+    return inspection.errors_without(
+        StarModel.train(training, settings),
+        training,
+        lookups.attach(read_held_out(spark, folder)),
+        {"none": [], "user": of_user, "business": of_business, "both": BASIC_FEATURES},
+    )
+
+
 def latent_factor_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predict test pairs from user and business factors learned from the ratings alone."""
     return factors.predict(_stored_ratings(spark, folder), read_pairs(spark, folder))

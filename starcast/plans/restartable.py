@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.concurrency import run_together
-from starcast.operators import features, pearson
+from starcast.operators import co_ratings, features, pearson
 from starcast.operators.basic_model import BasicModel
 from starcast.operators.blending import with_blend
-from starcast.operators.boosting import QUICK, BoostingSettings
+from starcast.operators.boosting import BASIC, BoostingSettings
 from starcast.operators.features import BasicLookups
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.skew import lookup
 from starcast.sources import deliveries, files
 from starcast.sources.inputs import read_table
 from starcast.sources.predictions import write_predictions
-from starcast.sources.scratch import fresh_path, materialize_and_measure
+from starcast.sources.scratch import fresh_path, materialize_and_measure, short_lived
 
 _DELIVERED_PAIR = ["line_no", "file_name", "user_id", "business_id"]
 _SCORED_PAIRS = (
@@ -48,8 +48,10 @@ def score_pair_files(
         first_number = len(files.matching(spark, f"{work}/scored/part-*"))
         for number, part in enumerate(due, start=first_number):
             rows = pending.where(F.col("part") == part).drop("part")
-            with files.staged(spark, f"{work}/scored/part-{number:06d}") as draft:
-                pearson.predict(matrix, rows).drop("is_warm").write.parquet(f"{draft}/predictions")
+            path = f"{work}/scored/part-{number:06d}"
+            with short_lived(spark), files.staged(spark, path) as draft:
+                scored = pearson.predict(co_ratings.narrowed_to(matrix, rows), rows)
+                scored.drop("is_warm").write.parquet(f"{draft}/predictions")
                 rows.select("file_name").distinct().write.parquet(f"{draft}/files")
     return _finished(spark, work, "predictions", _SCORED_PAIRS)
 
@@ -67,7 +69,7 @@ def delivery_refresh_job(
     *,
     work: str | None = None,
     output: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = BASIC,
 ) -> DataFrame:
     """Merge all deliveries, retrain, score the delivered pairs with the blend and publish them.
 

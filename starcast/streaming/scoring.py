@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import centered, co_ratings
 from starcast.operators.basic_model import BasicModel
-from starcast.operators.boosting import QUICK, BoostingSettings
+from starcast.operators.boosting import BASIC, BoostingSettings
 from starcast.operators.matrix import RatingMatrix
 from starcast.plans.common import PAIR_ROW
 from starcast.plans.models import train_basic_model
@@ -23,9 +23,10 @@ def stream_pair_scoring(
     matrix = centered.prepare(RatingMatrix.from_ratings(ratings, f"{run.state}/matrix"))
 
     def score(batch: DataFrame) -> DataFrame:
-        return centered.predict(co_ratings.narrowed_to(matrix, batch), batch).drop("alpha")
+        pairs = batch.select(PAIR_ROW)
+        return centered.predict(co_ratings.narrowed_to(matrix, pairs), pairs).drop("alpha")
 
-    return run.append_batches(run.source("test_pairs").select(PAIR_ROW), score, SCORED_PAIRS)
+    return run.append_batches(run.source("test_pairs"), score, SCORED_PAIRS)
 
 
 def stream_model_scoring(
@@ -33,12 +34,15 @@ def stream_model_scoring(
     folder: str,
     *,
     options: StreamOptions = ONE_OFF,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = BASIC,
 ) -> DataFrame:
     """Score arriving pairs with boosted trees that are trained and stored beforehand."""
     run = StreamRun(spark, folder, options)
     model = BasicModel.load_or_train(
         spark, f"{run.state}/model", lambda: train_basic_model(spark, folder, settings)
     )
-    pairs = run.source("test_pairs").select(PAIR_ROW)
-    return run.append_batches(pairs, model.predict, SCORED_PAIRS)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return model.predict(batch.select(PAIR_ROW))
+
+    return run.append_batches(run.source("test_pairs"), score, SCORED_PAIRS)

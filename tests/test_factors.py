@@ -19,21 +19,44 @@ from tests.support import (
 )
 
 
-def test_offsets_equal_the_direct_least_squares_solution(spark, odd):
-    stars = latest_stars(odd)
+def direct_solution(folder):
+    """The mean stars, and each user's and business's number of ratings and offset."""
+    stars = latest_stars(folder)
     rated = [{("user", user), ("business", business)} for user, business in stars]
     entities = sorted(set().union(*rated))
     design = np.array([[entity in both for entity in entities] for both in rated], float)
     values = np.array(list(stars.values()))
     normal = design.T @ design + 10 * np.eye(len(entities))
-    adjusted = values.mean() + np.linalg.solve(normal, design.T @ (values - values.mean()))
-    expected = [
-        (*entity, int(count), float(mean))
-        for entity, count, mean in zip(entities, design.sum(axis=0), adjusted)
-    ]
+    offsets = np.linalg.solve(normal, design.T @ (values - values.mean())).tolist()
+    counts = design.sum(axis=0).astype(int).tolist()
+    return float(values.mean()), dict(zip(entities, counts)), dict(zip(entities, offsets))
+
+
+def test_offsets_equal_the_direct_least_squares_solution(spark, odd):
+    mean, counts, offsets = direct_solution(odd)
+    expected = [(*entity, counts[entity], mean + offsets[entity]) for entity in offsets]
     assert_same_rows(models.rating_bias_fit(spark, odd).collect(), expected)
 
 
+def test_the_baseline_adds_the_offsets_that_it_knows_and_stays_on_the_scale(spark, tmp_path):
+    ratings = [
+        (f"u{user}", f"b{business}", 5.0 if min(user, business) < 2 else 1.0)
+        for user in range(40)
+        for business in range(40)
+    ]
+    pairs = [(u, b, None) for u in ("u0", "u9", "new", None) for b in ("b0", "b9", "new", None)]
+    folder = write_folder(tmp_path, ratings=numbered(ratings), test_pairs=numbered(pairs))
+    mean, _, offsets = direct_solution(folder)
+    sums = {
+        line: mean + offsets.get(("user", user), 0) + offsets.get(("business", business), 0)
+        for line, user, business, _ in numbered(pairs)
+    }
+    assert max(sums.values()) > 5
+    expected = {line: min(5, max(1, total)) for line, total in sums.items()}
+    predicted = by_line(models.bias_baseline_predictions(spark, folder))
+    assert predicted == pytest.approx(expected, abs=2e-3)
+
+
 def test_offsets_and_factors_beat_the_mean(spark, medium):
     jobs = [models.bias_baseline_predictions, models.latent_factor_predictions]
     ratios = for_each(spark, lambda job: held_out_ratio(medium, by_line(job(spark, medium))), jobs)
@@ -51,9 +74,24 @@ def test_cold_pairs_get_the_mean_and_others_stay_on_the_scale(spark, odd):
         assert not row.is_cold or row.prediction == pytest.approx(fmean(stars.values()))
 
 
-@pytest.mark.parametrize("shard_ratings", [factors.SHARD_RATINGS, 40])
-def test_factors_learn_tastes_that_offsets_cannot(spark, tmp_path, monkeypatch, shard_ratings):
-    monkeypatch.setattr(factors, "SHARD_RATINGS", shard_ratings)
+def test_a_business_that_everyone_rated_gets_one_exact_vector(spark):
+    chance = random.Random(3)
+    rows = [
+        (f"u{user}", business, chance.uniform(-2, 2))
+        for user in range(300)
+        for business in ("hot", f"b{user % 7}", f"c{user % 5}")
+    ]
+    residuals = spark.createDataFrame(rows, "user_id string, business_id string, residual double")
+    settings = factors.FactorSettings(rank=4, sweeps=1)
+    users, businesses = (dict(x.collect()) for x in factors.fit_factors(residuals, settings))
+    assert len(businesses) == 13
+    for name, vector in businesses.items():
+        design, wanted = map(np.array, zip(*((users[u], r) for u, b, r in rows if b == name)))
+        normal = design.T @ design + 0.3 * len(wanted) * np.eye(4)
+        assert vector == pytest.approx(np.linalg.solve(normal, design.T @ wanted))
+
+
+def test_factors_learn_tastes_that_offsets_cannot(spark, tmp_path):
     rows = [
         (f"u{user}", f"b{business}", 5.0 if (user + business) % 2 else 1.0)
         for user in range(120)

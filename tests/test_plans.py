@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from starcast.operators import centered, co_ratings, pearson
 from starcast.plans import features, neighbors, neighbors_sql, ratings, recommendations, similar
+from starcast.plans.common import read_matrix, read_pairs
 from tests.support import assert_matches_sql, settings, write_lines
 
 # Makes small tables behave like large ones: nothing fits a broadcast or a single partition.
@@ -19,6 +21,34 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+def on_test_pairs(operator):
+    return lambda spark, folder: operator(read_matrix(spark, folder), read_pairs(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "job, shuffles",
+    [
+        (on_test_pairs(pearson.predict), 16),
+        (on_test_pairs(centered.predict), 21),
+        (features.user_feature_table, 3),
+        (features.business_feature_table, 5),
+    ],
+    ids=["pearson", "centered", "users", "businesses"],
+)
+def test_plans_without_any_broadcast_keep_to_their_shuffles(spark, small, capsys, job, shuffles):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(job(spark, small), capsys)
+    assert not re.search("Cartesian|Broadcast|Python", plan)
+    assert plan.partition("\n\n")[0].count("Exchange") <= shuffles
+
+
+def test_only_the_sums_of_a_lone_pair_s_neighbours_are_added_up(spark, small):
+    matrix = read_matrix(spark, small)
+    pair = matrix.ratings.orderBy("raters", "user_id", "business_id").limit(1)
+    history = matrix.ratings.join(pair, "user_id", "left_semi").count()
+    assert co_ratings.stats_for(matrix, pair, None, 1).count() == history
+
+
 def test_invalid_ratings_are_filtered_in_the_scan(spark, small, capsys):
     plan = plan_of(ratings.ratings_latest(spark, small), capsys)
     [pushed] = re.findall("PushedFilters: .*", plan)
@@ -42,8 +72,6 @@ def test_a_json_line_is_parsed_once_despite_filters(spark, tmp_path, capsys):
     "job",
     [
         features.extended_training_features,
-        neighbors.cf_pearson_job,
-        neighbors.cf_centered_job,
         recommendations.user_top_recommendations,
         similar.similar_businesses_exact,
     ],
@@ -58,7 +86,7 @@ def test_no_join_is_a_product_or_insists_on_a_broadcast(spark, small, capsys, jo
     "job, statement",
     [
         (neighbors.business_top_similar, neighbors_sql.BUSINESS_TOP_SIMILAR),
-        (neighbors.pair_neighbors_signed, neighbors_sql.PAIR_NEIGHBORS_SIGNED),
+        (on_test_pairs(pearson.neighbors), neighbors_sql.PAIR_NEIGHBORS_SIGNED),
     ],
     ids=["businesses", "pairs"],
 )

@@ -10,7 +10,6 @@ from starcast.plans.restartable_sql import PAIR_SCORING_RESUME
 from starcast.sources.predictions import read_predictions
 from starcast.sources.store import Commit, TableStore
 from tests.support import (
-    BRIEF,
     assert_matches_sql,
     assert_same_rows,
     by_line,
@@ -73,8 +72,11 @@ def test_refreshed_statistics_equal_a_recomputation_and_count_nothing_twice(
     with stopping(monkeypatch, Commit, "upsert", after_calls=1):
         upserts.co_rating_stats_refresh(spark, odd, store=store.path)
     assert_matches_sql(store.read(tables.CO_RATING_STATS), odd, CO_RATING_STATS)
-    assert not upserts.co_rating_stats_refresh(spark, odd, store=store.path).isEmpty()
-    assert upserts.co_rating_stats_refresh(spark, odd, store=store.path).isEmpty()
+    with stopping(monkeypatch, upserts, "publish_table"):
+        upserts.co_rating_stats_refresh(spark, odd, store=store.path)
+    for _ in range(2):
+        affected = upserts.co_rating_stats_refresh(spark, odd, store=store.path)
+        assert_matches_sql(affected, odd, upserts_sql.CO_RATING_STATS_REFRESH)
     assert_matches_sql(store.read(tables.CO_RATING_STATS), merged, CO_RATING_STATS)
 
 
@@ -96,7 +98,7 @@ def test_scoring_resumes_without_redoing_or_exposing_anything(spark, odd, tmp_pa
 def test_a_stopped_refresh_publishes_nothing_and_then_equals_the_main_job_on_merged_tables(
     spark, odd, merged, tmp_path, monkeypatch
 ):
-    arguments = {"work": f"{tmp_path}/work", "output": f"{tmp_path}/out", "settings": BRIEF}
+    arguments = {"work": f"{tmp_path}/work", "output": f"{tmp_path}/out"}
     with stopping(monkeypatch, BasicModel, "predict"):
         restartable.delivery_refresh_job(spark, odd, **arguments)
     assert not (tmp_path / "out").exists()
@@ -104,7 +106,7 @@ def test_a_stopped_refresh_publishes_nothing_and_then_equals_the_main_job_on_mer
 
     refreshed = restartable.delivery_refresh_job(spark, odd, **arguments)
     assert finished.items() <= modification_times(tmp_path).items()
-    expected = hybrid.hybrid_rating_job(spark, merged, settings=BRIEF)
+    expected = hybrid.hybrid_rating_job(spark, merged)
     assert by_line(refreshed) == pytest.approx(by_line(expected))
     assert_same_rows(
         read_predictions(spark, f"{tmp_path}/out").collect(),

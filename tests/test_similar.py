@@ -20,6 +20,7 @@ from tests.support import (
     modification_times,
     numbered,
     sql,
+    stopping,
     write_folder,
 )
 
@@ -92,15 +93,17 @@ def test_hashing_finds_nearly_all_true_pairs_and_no_others(spark, medium, odd, o
     for_each(spark, check, [medium, odd, overlapping])
 
 
-def test_crowded_buckets_lose_no_pair(spark, overlapping):
+def test_crowded_buckets_change_no_pair(spark, overlapping):
     raters = read_table(spark, overlapping, "ratings").select("user_id", "business_id")
 
     def found(limit):
-        pairs = minhash.similar_pairs(raters, minhash.signatures(raters), crowded_bucket=limit)
+        # So few bands miss many true pairs, which the exact search must then leave out too.
+        signed = minhash.signatures(raters)
+        pairs = minhash.similar_pairs(raters, signed, banding=Banding(2, 2), crowded_bucket=limit)
         return set(pairs.collect())
 
     crowded, roomy = for_each(spark, found, [2, 1000])
-    assert crowded >= roomy
+    assert crowded == roomy
 
 
 def test_recall_report_counts_like_brute_force(spark, overlapping):
@@ -130,16 +133,21 @@ def test_searches_without_ratings(spark, empty):
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd_deliveries"])
-def test_refresh_returns_the_matches_of_touched_businesses_once(spark, request, tables, tmp_path):
+def test_refresh_returns_the_matches_of_touched_businesses_even_after_a_stop(
+    spark, request, tables, tmp_path, monkeypatch
+):
     folder = request.getfixturevalue(tables)
     merged = sql(folder, RATINGS_UPSERT)
     touched = {business for _, business, *_, outcome in merged if outcome == "inserted"}
     after = true_pairs(rater_sets(row[:2] for row in merged))
+    with stopping(monkeypatch, minhash, "matches_of"):
+        upserts.similar_businesses_refresh(spark, folder, store=str(tmp_path))
     found = upserts.similar_businesses_refresh(spark, folder, store=str(tmp_path))
     assert_nearly_all(found, {pair for pair in after if touched & set(pair[:2])})
 
     index = modification_times(tmp_path)
-    assert upserts.similar_businesses_refresh(spark, folder, store=str(tmp_path)).isEmpty()
+    again = upserts.similar_businesses_refresh(spark, folder, store=str(tmp_path))
+    assert_same_rows(again.collect(), found.collect())
     assert modification_times(tmp_path) == index
 
 
