@@ -1,10 +1,12 @@
 """Strict parsing of JSON lines.
 
-Fields are read as variants, which remember their JSON type. That lets the conversions tell the
-id ``"5"`` from the number ``5``, and one ill-typed field does not spoil the rest of its line.
+Only the wanted leaves are read, as variants, which remember their JSON type. That lets the
+conversions tell the id ``"5"`` from the number ``5``, and nothing else in a well-formed line, such
+as an ill-typed or repeated field, can spoil them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,33 +20,33 @@ _STRICT_JSON = {
 }
 
 
-def parse_line(line: Column, fields: Iterable[str]) -> Column:
-    """Parse the named top-level fields of a line; ``sole_object`` unwraps the result.
+def parse_line(line: Column, paths: Iterable[str]) -> Column:
+    """Parse the values at some dotted paths of a line; ``sole_object`` unwraps the result.
 
     Spark's parser stops after the first value and would accept trailing text. The line is
     therefore put in an array that is followed by its own hash: only a line that is well formed
     to its end leaves the parser in step to read that hash.
     """
-    record = ", ".join(f"`{field}`: variant" for field in fields)
+    record = _record_type([path.split(".") for path in paths])
     seal = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"seal":'), seal, F.lit("}"))
-    schema = f"values array<struct<{record}>>, seal bigint, corrupt string"
+    schema = f"values array<{record}>, seal bigint, corrupt string"
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
-def sole_object(parsed: Column, line: Column) -> Column:
+def sole_object(parsed: Column, line: Column, paths: Iterable[str]) -> Column:
     """The fields of a parsed line, or null unless the line is exactly one JSON object."""
-    intact = parsed["corrupt"].isNull() & (parsed["seal"] == F.xxhash64(line))
+    well_formed = parsed["corrupt"].isNull()
+    if any("." in path for path in paths):
+        # Spark also calls a line corrupt if a parent is no object. Those few are skimmed again.
+        well_formed |= parse_line(line, [])["corrupt"].isNull()
+    intact = (parsed["seal"] == F.xxhash64(line)) & well_formed
     return F.when(intact & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
 
 def at_path(record: Column, path: str) -> Column:
     """The value at a dotted path; null if a parent is absent, null or no object."""
-    top, *nested = path.split(".")
-    if not nested:
-        return record[top]
-    steps = "".join(f'["{name}"]' for name in nested)
-    return F.try_variant_get(record[top], f"${steps}", "variant")
+    return reduce(lambda parent, name: parent[name], path.split("."), record)
 
 
 def json_string(value: Column) -> Column:
@@ -77,5 +79,13 @@ def json_text(value: Column) -> Column:
     return F.when(_has_type(value, "BOOLEAN"), F.initcap(text)).otherwise(text)
 
 
+def _record_type(paths: Sequence[Sequence[str]]) -> str:
+    fields = []
+    for name in dict.fromkeys(path[0] for path in paths):
+        below = [path[1:] for path in paths if path[0] == name and path[1:]]
+        fields.append(f"`{name}`: {_record_type(below) if below else 'variant'}")
+    return f"struct<{', '.join(fields)}>"
+
+
 def _has_type(value: Column, type_name: str) -> Column:
     return F.schema_of_variant(value) == type_name

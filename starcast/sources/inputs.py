@@ -9,7 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starcast.sources import files, text_files
 
-TextReader = Callable[[SparkSession, str, StructType], DataFrame]
+TextReader = Callable[[DataFrame, StructType], DataFrame]
+
+# The line numbers that are reserved for each batch of a stream of text.
+BATCH_LINES = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -21,17 +24,17 @@ class InputTable:
     read_text: TextReader
 
 
-def _rating_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return text_files.read_rating_csv(spark, path).select(schema.names)
+def _rating_csv(lines: DataFrame, schema: StructType) -> DataFrame:
+    return text_files.read_rating_csv(lines).select(schema.names)
 
 
-def _feed_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return text_files.read_lines(spark, path).withColumnRenamed("raw_line", "user_id").to(schema)
+def _feed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    return text_files.read_lines(lines).withColumnRenamed("raw_line", "user_id").to(schema)
 
 
-def _delivered_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _delivered_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     kind = F.regexp_extract("file_name", "^(user|business|review|tip|photo)", 1)
-    return text_files.read_lines(spark, path).withColumn("kind", kind).select(schema.names)
+    return text_files.read_lines(lines).withColumn("kind", kind).select(schema.names)
 
 
 _RATINGS = f"line_no bigint, {text_files.RATING_FIELDS}"
@@ -89,30 +92,63 @@ def read_table(
     declared = schema = StructType.fromDDL(table.schema)
     for field in fields:
         schema = _with_text_field(schema, field.split("."))
-    path = file or _locate(spark, folder, name)
+    path = file
+    if not path:
+        pattern, found = _locate(spark, folder, name)
+        path = found[0] if len(found) == 1 else pattern
     if not path.rstrip("/").endswith(".parquet"):
-        return table.read_text(spark, path, schema)
+        return table.read_text(text_files.scan(spark.read, path), schema)
     return (spark.read.schema(declared) if schema == declared else spark.read).parquet(path)
 
 
-def read_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files of a table as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name].schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream needs a folder or a glob; as a glob the table may also be a single file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
-
-
-def _locate(spark: SparkSession, folder: str | None, name: str) -> str:
+@dataclass(frozen=True)
+class TableStream:
+    """The files of one of ``TABLES`` as they arrive, in Parquet or in text form."""
+
+    name: str
+    arrivals: DataFrame
+    is_text: bool
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    ) -> "TableStream":
+        """The table must be there in one of its forms, if only as an empty folder."""
+        pattern, _ = _locate(spark, folder, name)
+        reader = spark.readStream
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if not pattern.endswith(".parquet"):
+            return cls(name, text_files.scan(reader, pattern), True)
+        # A stream needs a folder or a glob; as a glob the table may also be a single file.
+        typed = reader.schema(TABLES[name].schema).parquet(f"{folder}/{{{name}.parquet}}")
+        return cls(name, typed, False)
+
+    def rows(self) -> DataFrame:
+        """The table as a stream. In text form, ``line_no`` is null."""
+        return self._typed(self.arrivals)
+
+    def rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a batch of ``arrivals``. Text lines are numbered after earlier ones."""
+        rows = self._typed(batch)
+        if self.is_text and "line_no" in rows.columns:
+            return rows.withColumn("line_no", F.col("line_no") + batch_id * BATCH_LINES)
+        return rows
+
+    def _typed(self, arrivals: DataFrame) -> DataFrame:
+        table = TABLES[self.name]
+        schema = StructType.fromDDL(table.schema)
+        return table.read_text(arrivals, schema) if self.is_text else arrivals
+
+
+def _locate(spark: SparkSession, folder: str | None, name: str) -> tuple[str, list[str]]:
+    """The pattern of the form in which the folder has a table, and the paths that match it."""
     if folder is None:
         raise ValueError(f"give an input folder or a file for {name}")
     candidates = [f"{folder}/{name}.parquet", f"{folder}/{TABLES[name].text_pattern}"]
-    for path in candidates:
-        if found := files.matching(spark, path):
-            return found[0] if len(found) == 1 else path
+    for pattern in candidates:
+        if found := files.matching(spark, pattern):
+            return pattern, found
     raise FileNotFoundError(f"found neither {' nor '.join(candidates)}")
 
 

@@ -1,13 +1,15 @@
 """Readers of the CSV, JSON-lines and plain text inputs.
 
 Since the last line of an id wins, lines need their numbers, which Spark's own readers don't give.
-``line_no`` runs from 1 through the files in name order, however Spark splits them.
+``line_no`` runs from 1 through the files in name order, however Spark splits them. The readers take
+the lines of ``scan``. These may be a stream, whose lines have no numbers until they form a batch.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from starcast.functions import json_values
@@ -25,12 +27,19 @@ _SPLIT = ["file_path", "file_block_start"]
 _PLACE = [*_SPLIT, "scan_position"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of text files, each with the part of the file that it was read from."""
+    return reader.text(path).select(
+        *(f"_metadata.{name}" for name in (*_SPLIT, "file_name")), F.col("value").alias("raw_line")
+    )
+
+
+def read_lines(lines: DataFrame) -> DataFrame:
     """Lines of text files as ``line_no``, ``file_name``, ``raw_line`` and ``starts_file``."""
-    return _numbered(_scan(spark, path)).select("line_no", "file_name", "raw_line", "starts_file")
+    return _numbered(_placed(lines)).select("line_no", "file_name", "raw_line", "starts_file")
 
 
-def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_rating_csv(lines: DataFrame) -> DataFrame:
     """Ratings or pairs to score, with ``line_no``. Stars are null where absent or unreadable.
 
     Each file's first line is its header. Blank lines and headers in mid-file are skipped too.
@@ -39,19 +48,19 @@ def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
     is_data = ~line.isin("", PAIR_HEADER, RATING_HEADER)
     fields = F.when(is_data, F.from_csv(line, RATING_FIELDS, CSV_READ_OPTIONS))
     return (
-        _numbered(_scan(spark, path).select(*_PLACE, fields.alias("fields")))
+        _numbered(_placed(lines).select(*_PLACE, fields.alias("fields")))
         .where("fields IS NOT NULL AND NOT starts_file")
         .select("line_no", "fields.*")
     )
 
 
-def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """JSON lines in the shape of ``schema``, with ``line_no`` if it has one.
 
     Numbers come back as doubles, also when quoted. A malformed line gives a row of nulls.
     """
     fields = StructType([field for field in schema if field.name != "line_no"])
-    records = with_json_record(_scan(spark, path), fields.names).select(
+    records = with_json_record(_placed(lines), list(_leaf_paths(fields))).select(
         *_PLACE, F.expr("trim(raw_line) = '' AS is_blank"), *map(_typed_field, fields)
     )
     if "line_no" in schema.names:
@@ -59,25 +68,21 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
     return records.where("NOT is_blank").select(schema.names)
 
 
-def with_json_record(lines: DataFrame, paths: Iterable[str]) -> DataFrame:
+def with_json_record(lines: DataFrame, paths: Collection[str]) -> DataFrame:
     """Add ``record``: what the dotted paths need of ``raw_line``, null unless it is one object."""
     line = F.col("raw_line")
-    top_level = dict.fromkeys(path.partition(".")[0] for path in paths)
     # Without the generator, Spark would repeat the parse for every mention in a later filter.
-    parsed_once = F.explode(F.array(json_values.parse_line(line, top_level)))
+    parsed_once = F.explode(F.array(json_values.parse_line(line, paths)))
     return (
         lines.withColumn("parsed", parsed_once)
-        .withColumn("record", json_values.sole_object(F.col("parsed"), line))
+        .withColumn("record", json_values.sole_object(F.col("parsed"), line, paths))
         .drop("parsed")
     )
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(
-        *(f"_metadata.{name}" for name in (*_SPLIT, "file_name")),
-        F.monotonically_increasing_id().alias("scan_position"),
-        F.col("value").alias("raw_line"),
-    )
+def _placed(lines: DataFrame) -> DataFrame:
+    position = F.lit(0) if lines.isStreaming else F.monotonically_increasing_id()
+    return lines.withColumn("scan_position", position)
 
 
 def _numbered(scanned: DataFrame) -> DataFrame:
@@ -86,6 +91,8 @@ def _numbered(scanned: DataFrame) -> DataFrame:
     The rows are stored first, because a second scan might split the files differently. Only the
     list of splits, one per 128 MB or so, is ever sorted.
     """
+    if scanned.isStreaming:
+        return scanned.selectExpr("*", "bigint(NULL) AS line_no", "false AS starts_file")
     rows = materialize(scanned)
     splits = materialize(
         rows.groupBy(_SPLIT)
@@ -99,6 +106,14 @@ def _numbered(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _leaf_paths(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from (f"{field.name}.{path}" for path in _leaf_paths(field.dataType))
+        else:
+            yield field.name
+
+
 def _typed_field(field: StructField, parent: str = "") -> Column:
     path = parent + field.name
     if isinstance(field.dataType, StructType):

@@ -30,10 +30,13 @@ def stream_feed_distinct_users(
 ) -> DataFrame:
     """Count each day's visits and estimate its distinct users with a fixed-size sketch."""
     run = StreamRun(spark, folder, options)
+    feed = run.source("user_feed")
+    if feed.is_text:
+        raise ValueError("a feed in text form has no times, so its users can't be counted by day")
     # The sketch would skip an empty id, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)
     days = (
-        run.source("user_feed")
+        feed.rows()
         .where("user_id IS NOT NULL AND seen_at IS NOT NULL")
         .groupBy(F.col("seen_at").cast("date").alias("seen_on"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_estimate(sketch).alias("approx_users"))
@@ -53,10 +56,10 @@ def stream_feed_sample(
     run = StreamRun(spark, folder, options)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        entrants = batch.unionByName(run.store.read(SAMPLE))
+        entrants = batch.select(SAMPLE.columns).unionByName(run.store.read(SAMPLE))
         commit.replace(SAMPLE, lowest_tickets(entrants, "line_no", size, seed))
 
-    run.commit_batches(run.source("user_feed").select(SAMPLE.columns), apply)
+    run.commit_batches(run.source("user_feed"), apply)
     return run.store.read(SAMPLE)
 
 
@@ -79,9 +82,10 @@ def stream_feed_cold_users(
 
     visitors = (
         run.source("user_feed")
+        .rows()
         .where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(F.count("*").alias("visits"), F.min("seen_at").alias("first_seen_at"))
     )
-    run.commit_batches(visitors, apply, "update")
+    run.commit_changes(visitors, apply)
     return run.store.read(COLD_USERS)

@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources import files
-from starcast.sources.inputs import read_stream
+from starcast.sources.inputs import TableStream
 from starcast.sources.scratch import fresh_path, short_lived
 from starcast.sources.store import Commit, Table, TableStore
 
+Apply = Callable[[DataFrame, Commit], None]
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -41,40 +43,49 @@ class StreamRun:
         self.state = options.state or fresh_path(spark, "stream")
         self.store = TableStore(spark, f"{self.state}/tables")
 
-    def source(self, table: str) -> DataFrame:
-        """The named input table as a stream."""
-        return read_stream(self._spark, self._folder, table, self._options.files_per_batch)
+    def source(self, table: str) -> TableStream:
+        """The named input table as it arrives. Raises if the folder does not have it."""
+        return TableStream.open(self._spark, self._folder, table, self._options.files_per_batch)
 
-    def commit_batches(
-        self, stream: DataFrame, apply: Callable[[DataFrame, Commit], None], mode: str = "append"
-    ) -> None:
+    def commit_batches(self, source: TableStream, apply: Apply) -> None:
         """Let ``apply`` turn each batch into one version of the store; 0 is the starting state."""
 
+        def write(batch: DataFrame, batch_id: int) -> None:
+            if self.store.version() <= batch_id:
+                with short_lived(self._spark), self.store.commit(batch_id + 1) as commit:
+                    apply(source.rows_of(batch, batch_id), commit)
+
+        self._run(source.arrivals, write, "append")
+
+    def commit_changes(self, aggregates: DataFrame, apply: Apply) -> None:
+        """Like ``commit_batches``, with the rows of an aggregation that a batch changed."""
+
         def write(batch: DataFrame, batch_id: int) -> None:
             if self.store.version() > batch_id:
-                # A replayed batch must still be computed, or aggregations would lose its state.
+                # A replayed batch must still be computed, or the aggregation would lose its state.
                 batch.write.format("noop").mode("append").save()
                 return
             with short_lived(self._spark), self.store.commit(batch_id + 1) as commit:
                 apply(batch, commit)
 
-        self._run(stream, write, mode)
+        self._run(aggregates, write, "update")
 
     def keep_current(self, aggregates: DataFrame, table: Table) -> DataFrame:
         """Upsert the rows of a streaming aggregation as they change, and return the table."""
-        self.commit_batches(aggregates, lambda rows, commit: commit.upsert(table, rows), "update")
+        self.commit_changes(aggregates, lambda rows, commit: commit.upsert(table, rows))
         return self.store.read(table)
 
     def append_batches(
-        self, stream: DataFrame, transform: Callable[[DataFrame], DataFrame], schema: str
+        self, source: TableStream, transform: Callable[[DataFrame], DataFrame], schema: str
     ) -> DataFrame:
         """Write each transformed batch to ``<state>/output/batch-<n>`` and return all of them."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
             with short_lived(self._spark):
-                files.write_once(transform(batch), f"{self.state}/output/batch-{batch_id:012d}")
+                rows = transform(source.rows_of(batch, batch_id))
+                files.write_once(rows, f"{self.state}/output/batch-{batch_id:012d}")
 
-        self._run(stream, write, "append")
+        self._run(source.arrivals, write, "append")
         batches = files.matching(self._spark, f"{self.state}/output/batch-*")
         return self._spark.read.schema(schema).parquet(*batches)
 

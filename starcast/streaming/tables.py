@@ -59,13 +59,13 @@ def stream_business_profiles(
             commit.replace(PROFILES, _profiles(_totals(start, "1", "stars")))
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        newer = _newer_ratings(run.store, batch)
+        newer = _newer_ratings(run.store, accepted_ratings(batch))
         added = _totals(newer, "bigint(previous IS NULL)", "stars - coalesce(previous.stars, 0)")
         earlier = run.store.read_matching(PROFILES, added).select(added.columns)
         commit.upsert(PROFILES, _profiles(_totals(earlier.union(added), "raters", "star_sum")))
         commit.upsert(RATINGS, newer)
 
-    run.commit_batches(accepted_ratings(run.source("rating_lines")), apply)
+    run.commit_batches(run.source("rating_lines"), apply)
     return run.store.read(PROFILES).drop("star_sum")
 
 
@@ -74,7 +74,7 @@ def stream_review_votes(
 ) -> DataFrame:
     """Keep each business's mean review votes current, equal to those that training computes."""
     run = StreamRun(spark, folder, options)
-    return run.keep_current(review_votes(run.source("reviews")), REVIEW_VOTES)
+    return run.keep_current(review_votes(run.source("reviews").rows()), REVIEW_VOTES)
 
 
 def stream_engagement_counts(
@@ -82,8 +82,8 @@ def stream_engagement_counts(
 ) -> DataFrame:
     """Keep each business's tip and photo counts current from two streams."""
     run = StreamRun(spark, folder, options)
-    tips = run.source("tips").selectExpr("business_id", "true AS is_tip")
-    photos = run.source("photos").selectExpr("business_id", "false AS is_tip")
+    tips = run.source("tips").rows().selectExpr("business_id", "true AS is_tip")
+    photos = run.source("photos").rows().selectExpr("business_id", "false AS is_tip")
     counts = (
         tips.unionByName(photos)
         .where("business_id IS NOT NULL")

@@ -3,7 +3,7 @@
 import pytest
 
 from starcast.plans import loads, loads_sql
-from tests.support import assert_same_rows, sql
+from tests.support import assert_same_rows, numbered, sql, write_folder
 
 
 @pytest.mark.parametrize(
@@ -40,3 +40,23 @@ def test_every_line_is_stored_or_quarantined(spark, odd, tmp_path, job, statemen
         quarantine.select("line_no", "status", "raw_line").collect(),
         sql(odd, f"SELECT line_no, status, raw_line {rejected}"),
     )
+
+
+def test_only_broken_syntax_inside_attributes_makes_a_line_malformed(spark, tmp_path):
+    # Made-up attributes, the last three damaged on purpose.
+    prices = {
+        '{"wifi": "a", "wifi": "b", "price_range": "2"}': ("ok", 2.0),
+        '{"parking": "none", "price_range": 3}': ("ok", 3.0),
+        '{"parking": [{"lot": 1}], "price_range": true}': ("ok", 1.0),
+        '"{\\"price_range\\": 2}"': ("ok", None),
+        '""': ("ok", None),
+        '[{"price_range": 2}]': ("ok", None),
+        '{"parking": 7, "wifi": nope, "price_range": 2}': ("malformed", None),
+        '{"price_range": 2,}': ("malformed", None),
+        '{"price_range": "\\q"}': ("malformed", None),
+    }
+    lines = [("business", f'{{"attributes": {text}, "business_id": "b"}}') for text in prices]
+    loaded = loads.businesses_json_load(spark, write_folder(tmp_path, json_lines=numbered(lines)))
+    assert sorted(loaded.select("line_no", "status", "price_range").collect()) == numbered(
+        prices.values()
+    )

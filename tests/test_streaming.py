@@ -18,8 +18,10 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     by_line,
+    for_each,
     read_folder,
     sql,
+    write_lines,
 )
 
 
@@ -132,3 +134,35 @@ def test_the_sample_is_uniform_over_lines(spark, large):
     per_tenth = Counter(tenth_of[line] for line in sample)
     assert len(sample) == 1000
     assert all(55 <= per_tenth[tenth] <= 145 for tenth in range(10))
+
+
+def test_a_stream_refuses_a_source_that_is_not_there(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=r"reviews\.parquet nor"):
+        tables.stream_review_votes(spark, f"{tmp_path}/absent")
+
+
+def test_streams_read_the_text_forms(spark, tmp_path):
+    write_lines(tmp_path / "review.json", ['{"business_id": "b", "useful": 3}', ""])
+    write_lines(tmp_path / "user.json", ['{"user_id": "new"}'])
+    write_lines(tmp_path / "user_feed.txt", ["u", "new", "new"])
+    write_lines(tmp_path / "ratings.csv", ["user_id,business_id,stars", "u,b,2"])
+    write_lines(tmp_path / "deliveries/ratings/monday.csv", ["v,b,5", "v,b,4"])
+    expected = {
+        tables.stream_review_votes: [("b", 1, 3.0, None, None)],
+        tables.stream_business_profiles: [("b", 2, 3.0, False)],
+        feed.stream_feed_sample: [(1, "u"), (2, "new"), (3, "new")],
+        feed.stream_feed_cold_users: [("new", 2, None, True)],
+    }
+    found = for_each(spark, lambda job: sorted(job(spark, str(tmp_path)).collect()), expected)
+    assert found == list(expected.values())
+    with pytest.raises(ValueError, match="no times"):
+        feed.stream_feed_distinct_users(spark, str(tmp_path))
+
+
+def test_lines_of_a_later_text_file_win_over_earlier_ones(spark, tmp_path):
+    options = StreamOptions(f"{tmp_path}/state")
+    write_lines(tmp_path / "ratings.csv", ["header", "u,c,1", "u,b,1", "u,b,2"])
+    tables.stream_ratings_upsert(spark, str(tmp_path), options=options)
+    write_lines(tmp_path / "more_train.csv", ["header", "u,b,5"])
+    current = tables.stream_ratings_upsert(spark, str(tmp_path), options=options)
+    assert sorted(current.drop("line_no").collect()) == [("u", "b", 5.0), ("u", "c", 1.0)]

@@ -24,14 +24,15 @@ def test_lines_are_numbered_through_files_however_they_are_split(spark, tmp_path
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress("\n".join(lines[710:]).encode()))
     small_splits = {"spark.sql.files.maxPartitionBytes": 999, "spark.sql.files.openCostInBytes": 1}
     with settings(spark, small_splits):
-        rows = sorted(text_files.read_lines(spark, str(tmp_path)).collect())
+        rows = sorted(text_files.read_lines(text_files.scan(spark.read, str(tmp_path))).collect())
     assert [(row.line_no, row.raw_line) for row in rows] == list(enumerate(lines, start=1))
     assert [row.line_no for row in rows if row.starts_file] == [1, 701, 711]
 
 
 def test_csv_skips_headers_and_takes_two_or_three_columns(spark, tmp_path):
     lines = ["any,header", "u,b,4.5", "", "user_id,business_id,stars", "u,c", '"x,y", b ,four']
-    rows = text_files.read_rating_csv(spark, write_lines(tmp_path / "pairs.csv", lines)).collect()
+    file = write_lines(tmp_path / "pairs.csv", lines)
+    rows = read_table(spark, None, "test_pairs", file=file).collect()
     assert sorted(rows) == [(2, "u", "b", 4.5), (5, "u", "c", None), (6, "x,y", " b ", None)]
 
 
@@ -53,7 +54,7 @@ def test_a_text_folder_gives_the_results_of_its_parquet_form(spark, small, tmp_p
 def test_any_dotted_path_and_date_field_can_be_a_feature(spark, tmp_path):
     records = [
         '{"business_id": "a", "open_since": "2024-12-31", "extras": {"deck": {"heated": true}}}',
-        '{"business_id": "b", "extras": {"deck": null}}',
+        '{"business_id": "b", "extras": {"deck": null, "twice": 1, "twice": 2}}',
         '{"business_id": "c", "extras": "None"}',
         '{"business_id": "cut',
     ]
