@@ -96,10 +96,10 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
-    cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text").fillna({"text": ""})
     # Single spaces are by far the most white space, and need no replacing.
     spaced = F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
-    return cleaned.select(
+    return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     )
 

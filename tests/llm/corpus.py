@@ -6,6 +6,7 @@ from string import ascii_lowercase
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tests.support import assert_same_rows
 
@@ -89,7 +90,7 @@ def levenshtein(first, second):
 def assert_matches_corpus_sql(result, folder, name, statement):
     """Column names and rows equal those of a DuckDB statement over one table of a folder."""
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        database.register(name, pq.read_table(f"{folder}/{name}.parquet"))
         expected = database.sql(statement)
         assert result.columns == expected.columns
         assert_same_rows(result.collect(), expected.fetchall())

@@ -82,9 +82,12 @@ def test_the_rest_of_a_row_stays_as_it_was(spark):
     ]
 
 
-def test_the_job_matches_its_sql(spark, medium):
-    result = queries.repeated_passage_report(spark, medium)
-    assert_matches_corpus_sql(result, medium, "documents", queries_sql.REPEATED_PASSAGE_REPORT)
+def test_the_job_matches_its_sql_on_ordinary_and_odd_texts(spark, medium, planted, tmp_path):
+    odd = documents(spark, planted[:75]).select("doc_id", "text")
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    for folder in (medium, str(tmp_path)):
+        result = queries.repeated_passage_report(spark, folder)
+        assert_matches_corpus_sql(result, folder, "documents", queries_sql.REPEATED_PASSAGE_REPORT)
 
 
 def test_no_documents_give_no_rows(spark):
