@@ -2,16 +2,18 @@
 
 import importlib
 import pkgutil
+from itertools import chain
 
 import pytest
 
-import starcast
+from starcast import plans, streaming
 from tests.support import assert_matches_sql, for_each
 
 
 def jobs_with_sql():
     """Each job together with the statement of the same name in the neighbouring SQL module."""
-    for found in pkgutil.walk_packages(starcast.__path__, "starcast."):
+    listings = (pkgutil.iter_modules(p.__path__, f"{p.__name__}.") for p in (plans, streaming))
+    for found in chain.from_iterable(listings):
         if found.name.endswith("_sql"):
             statements = vars(importlib.import_module(found.name))
             jobs = vars(importlib.import_module(found.name.removesuffix("_sql")))
