@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +29,12 @@ from starcast.llm.words import Words, split_spaced_words, text_bytes
 # The words that are encoded separately: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Spark searches a map from front to back, so the rank map is a list of this many small maps.
-_SHELVES = 8191
+# A longer word has all occurrences of a merge applied in one step, so that it takes few steps.
+_SHORT_WORD = 64
 
 
 class ByteBpe:
-    """A vocabulary of ranked byte strings, as column expressions. A token's rank is its id."""
+    """A vocabulary of ranked byte strings. A token's rank is its id."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -51,10 +52,10 @@ class ByteBpe:
     def encode_word(self, word_bytes: Column) -> Column:
         """The ids of one word, given as an array of signed or unsigned bytes.
 
-        Each step of the fold applies the lowest-ranked merge that is possible, wherever it is.
+        Each step of the fold applies the lowest-ranked merge that is possible.
         """
         byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
-        start = F.transform(word_bytes, lambda byte: byte_ids[byte.bitwiseAND(0xFF)])
+        shelves = _literal(self._shelves, "array<map<string,int>>").cast("array<map<int,int>>")
 
         def state(ids: Column, done: bool) -> Column:
             return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
@@ -68,38 +69,34 @@ class ByteBpe:
                     ),
                 )
 
-            ranks = F.transform(ids, lambda left, at: self._rank(left, F.get(ids, at + 1)))
+            following = F.slice(ids, 2, F.size(ids))
+            ranks = F.zip_with(ids, following, lambda a, b: shelves[a.bitwiseXOR(b)][a])
             return _let(ranks, with_ranks)
 
         return F.aggregate(
             word_bytes,
-            state(start, False),
-            lambda word, _: F.when(word["done"], word).otherwise(merge_once(word["ids"])),
+            state(F.transform(word_bytes, lambda byte: byte_ids[byte.bitwiseAND(0xFF)]), False),
+            lambda word, _: F.when(word["done"], word).otherwise(_let(word["ids"], merge_once)),
             lambda word: word["ids"],
         )
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for. An id out of range raises an error."""
-        tokens = [""] * self._size
-        for token, rank in self._ranks.items():
-            tokens[rank] = base64.b64encode(token).decode()
-        # Casts between bytes and text change no byte, and only text can be joined in one pass.
-        pieces = _literal(tokens, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda token: pieces[token]), "").cast("binary")
-
-    def _rank(self, left: Column, right: Column) -> Column:
-        shelves = _literal(self._shelves, "array<map<string,int>>").cast("array<map<long,int>>")
-        pair = left.cast("long") * self._size + right
-        return shelves[(pair % _SHELVES).cast("int")][pair]
+    @cached_property
+    def pieces(self) -> pa.Array:
+        """The bytes of each id."""
+        tokens = {rank: token for token, rank in self._ranks.items()}
+        return pa.array(map(tokens.get, range(self._size)), pa.binary())
 
     @cached_property
     def _shelves(self) -> list[dict[int, int]]:
-        shelves: list[dict[int, int]] = [{} for _ in range(_SHELVES)]
+        """The rank of each merge, under the XOR of its two ids and then under the left one.
+
+        Spark searches a map from front to back, so many small maps are far faster than one.
+        """
+        shelves: list[dict[int, int]] = [{} for _ in range(1 << self._size.bit_length())]
         for token, rank in self._ranks.items():
             if len(token) > 1:
-                left, right = self._last_merge(token)
-                pair = self._ranks[left] * self._size + self._ranks[right]
-                shelves[pair % _SHELVES][pair] = rank
+                left, right = map(self._ranks.get, self._last_merge(token))
+                shelves[left ^ right][left] = rank
         return shelves
 
     def _last_merge(self, token: bytes) -> list[bytes]:
@@ -115,10 +112,12 @@ class ByteBpe:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: ByteBpe, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, vocabulary: ByteBpe, with_decoded: bool = False, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The doc_id and token ``ids`` of each row of ``docs`` (doc_id, text), without special tokens.
 
+    ``with_decoded`` adds what ``decode_documents`` would, without passing the ids around again.
+
     A null or empty text has no ids. Every row is encoded, also one that repeats another or has a
     null id. Of two possible merges with the same rank, the left one goes first. Other columns are
     ignored, and no rows give no rows.
@@ -130,11 +129,34 @@ def encode_documents(
         block_bytes,
     )
     encoded = blocks.withColumn("words", F.transform("words", vocabulary.encode_word))
-    return tasks.map_partitions(encoded, _spell_out, "doc_id long, ids array<int>")
+    return tasks.map_partitions(
+        encoded,
+        partial(_spell_out, vocabulary.pieces if with_decoded else None),
+        "doc_id long, ids array<int>" + ", decoded binary" * with_decoded,
+    )
+
+
+def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """The doc_id and the ``decoded`` bytes of each row (doc_id, ids).
+
+    Null ids, or ids with a null among them, give null. An id out of range raises an error.
+    """
+    pieces = vocabulary.pieces
+    return tasks.map_batches(
+        encoded.select("doc_id", "ids"),
+        lambda batch: {"doc_id": batch["doc_id"], "decoded": _decode(pieces, batch["ids"])},
+        "doc_id long, decoded binary",
+    )
+
+
+def _decode(pieces: pa.Array, ids: pa.ListArray) -> pa.Array:
+    counts = numbers(ids.value_lengths().fill_null(0))
+    spelled = lists(pieces.take(ids.flatten()), bounds_of(counts))
+    return pc.if_else(ids.is_valid(), pc.binary_join(spelled, b""), None)
 
 
 def _merged(ids: Column, ranks: Column, best: Column) -> Column:
-    """Replace each pair whose rank is ``best`` by that token, from left to right."""
+    """Replace the first pair whose rank is ``best`` by that token, or all from left to right."""
 
     def spliced(at: Column) -> Column:
         return F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids)))
@@ -146,15 +168,13 @@ def _merged(ids: Column, ranks: Column, best: Column) -> Column:
     # In a run of equal tokens the pairs overlap, and only every other one is merged.
     possible = F.transform(ranks, lambda rank: F.when(rank == best, "1").otherwise("0"))
     marks = F.split(F.replace(F.array_join(possible, ","), F.lit("1,1"), F.lit("1,0")), ",")
-    occurs_once = F.size(F.array_remove(ranks, best)) == F.size(ranks) - 1
-    return F.when(occurs_once, spliced(F.array_position(ranks, best).cast("int"))).otherwise(
-        _let(marks, replaced)
-    )
+    first = F.array_position(ranks, best).cast("int")
+    return F.when(F.size(ids) <= _SHORT_WORD, _let(first, spliced)).otherwise(_let(marks, replaced))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once however often ``body`` uses it, as Spark does not inside lambdas."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
 def _literal(value: list, kind: str) -> Column:
@@ -189,14 +209,15 @@ def _pattern_matches(texts: pa.Array) -> pa.ListArray:
     return pa.chunked_array(matches, kind).combine_chunks()
 
 
-def _spell_out(batches: Batches) -> Iterator[Columns]:
+def _spell_out(pieces: pa.Array | None, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for doc_ids, bounds, occurrences, encodings in zip(*batch.columns):
             positions = np.frombuffer(occurrences.as_buffer(), np.int32)
             words = Words(encodings.values, positions, numbers(bounds.values))
             for texts in portions(words.counts, PORTION_WORDS):
                 ids = lists(*words.part(texts).expanded(encodings.values))
-                yield {"doc_id": doc_ids.values[texts], "ids": ids}
+                decoded = None if pieces is None else _decode(pieces, ids)
+                yield {"doc_id": doc_ids.values[texts], "ids": ids, "decoded": decoded}
 
 
 def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -51,12 +51,15 @@ def forest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = ByteBpe.from_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    ids = F.col("ids")
-    return encode_documents(read_table(spark, folder, "documents"), vocabulary).select(
+    docs = read_table(spark, folder, "documents")
+    encoded = encode_documents(docs, vocabulary, with_decoded=True)
+    # A JSON array is the ids joined by commas, without making a string of each.
+    joined = F.substring_index(F.ltrim(F.to_json("ids"), F.lit("[")), "]", 1)
+    return encoded.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(joined, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -7,10 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from starcast.llm import queries
-from starcast.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_documents
+from starcast.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 from starcast.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
@@ -27,21 +26,26 @@ def rank_file():
 def encode(rank_file):
     lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: library.encode_ordinary(text or "")
 
 
 def test_odd_and_long_texts_get_the_ids_of_the_library_and_decode_to_themselves(
     spark, rank_file, encode
 ):
-    runs = " ".join(letter * size for letter in ("a", "-", "é", "ab", "\n") for size in range(1, 20))
+    runs = " ".join(unit * size for unit in ("a", "-", "é", "ab", "\n") for size in range(1, 80))
     texts = [*ODD_TEXTS, runs, "a" * 20_001, prose(1, 200).replace(" ", ""), prose(2, 20_000)]
     rows = [*enumerate(texts), (4, texts[4]), (None, "no id")]
     vocabulary = ByteBpe.from_file(rank_file)
     encoded = encode_documents(documents(spark, rows), vocabulary, block_bytes=1000)
-    result = encoded.withColumn("decoded", vocabulary.decode(F.col("ids")))
-    expected = [(doc_id, encode(text), (text or "").encode()) for doc_id, text in rows]
-    assert_same_rows(result.collect(), expected)
+    found = encoded.collect()
+    assert_same_rows(found, [(doc_id, encode(text)) for doc_id, text in rows])
+
+    ids = spark.createDataFrame([*found, (-1, None), (-2, [7, None])], encoded.schema)
+    expected = [(doc_id, (text or "").encode()) for doc_id, text in rows] + [(-1, None), (-2, None)]
+    assert_same_rows(decode_documents(ids, vocabulary).collect(), expected)
 
 
 def test_the_job_gives_the_digests_of_ids_and_text_without_a_shuffle(spark, small, encode, capsys):
