@@ -4,15 +4,17 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starcast.llm.arrays import bounds_of, lists, portions
+from starcast.llm.arrays import bounds_of, lists, numbers, portions
 from starcast.llm.tasks import Batches, text_portions
 from starcast.llm.words import split_spaced_words
 
@@ -44,7 +46,7 @@ class Encoder:
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _tokenizer(definition, special_as_text)
         words = split_spaced_words(pa.array([_PROBE]))
-        ids, _ = words.expanded(_encode_each(tokenizer, words.vocabulary))
+        ids, _ = words.expanded(_encode_each(tokenizer, words.vocabulary, at_once=1))
         if ids.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"the tokenizer in {path} does not encode words independently")
         return cls(spark.sparkContext.broadcast(definition), end_id, special_as_text)
@@ -73,11 +75,21 @@ def _tokenizer(definition: str, special_as_text: bool) -> Tokenizer:
     return tokenizer
 
 
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+def _encode_each(tokenizer: Tokenizer, words: pa.Array, at_once: int = 64) -> pa.ListArray:
+    """The ids of each spaced word. A call costs more than a word, so words are strung together."""
+    follows = numbers(pc.ascii_is_space(pc.utf8_slice_codeunits(words, 0, 1)))
+    follows[1:] &= ~numbers(pc.utf8_is_space(pc.utf8_slice_codeunits(words, -1)))[:-1]
+    follows[::at_once] = False
+    cuts = np.append(np.flatnonzero(~follows), len(words))
+    word_starts = bounds_of(numbers(pc.utf8_length(words)))
+
     ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-    for start in range(0, len(words), 256):
-        some = words[start : start + 256].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+    for first, end in pairwise(cuts.tolist()):
+        encoding = tokenizer.encode("".join(numbers(words[first:end])), add_special_tokens=False)
+        token_starts = [start for start, _ in encoding.offsets]
+        limits = word_starts[first : end + 1] - word_starts[first]
+        # A token of trailing space may be reported as starting where the text ends.
+        limits[-1] += 1
         ids.append(np.array(encoding.ids, np.int32))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        counts.append(np.diff(np.searchsorted(token_starts, limits)))
     return lists(np.concatenate(ids), bounds_of(np.concatenate(counts)))
