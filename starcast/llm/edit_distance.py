@@ -2,6 +2,16 @@
 
 from os.path import commonprefix
 
+# How many words of each string to skip at a difference, tried in this order.
+_SKIPS = ((1, 1), (1, 0), (0, 1), (2, 2), (2, 0), (0, 2), (2, 1), (1, 2))
+
+
+def is_within(first: str, second: str, allowed: float) -> bool:
+    """Whether the edit distance is at most ``allowed``. Cheap bounds settle most cases."""
+    if abs(len(first) - len(second)) > allowed:
+        return False
+    return _rewording_cost(first, second) <= allowed or edit_distance(first, second) <= allowed
+
 
 def edit_distance(first: str, second: str) -> int:
     """The least number of insertions, deletions and substitutions that turn one into the other.
@@ -26,3 +36,18 @@ def edit_distance(first: str, second: str) -> int:
         shrank = (rises & diagonal) << 1
         rises, falls = (shrank | ~(diagonal | grew)) & rows, grew & diagonal & rows
     return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def _rewording_cost(first: str, second: str) -> int:
+    """An upper bound on the edit distance: the cost of retyping the words that differ."""
+    old, new = first.split(" "), second.split(" ")
+    i = j = cost = 0
+    while i < len(old) or j < len(new):
+        if i < len(old) and j < len(new) and old[i] == new[j]:
+            i, j = i + 1, j + 1
+            continue
+        in_step = ((a, b) for a, b in _SKIPS if old[i + a : i + a + 2] == new[j + b : j + b + 2])
+        a, b = next(in_step, _SKIPS[0])
+        cost += max(sum(map(len, words)) + len(words) for words in (old[i : i + a], new[j : j + b]))
+        i, j = i + a, j + b
+    return cost

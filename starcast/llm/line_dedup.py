@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from starcast.llm import documents, linking, tasks
 from starcast.llm.arrays import GOLDEN, bounds_of, lists, mix, numbers, owners, ranges, run_bounds
-from starcast.llm.edit_distance import edit_distance
+from starcast.llm.edit_distance import is_within
 from starcast.llm.tasks import Columns
 from starcast.llm.words import Words, hashes, letters_and_digits, split_words
 from starcast.operators.skew import lookup
@@ -186,5 +186,4 @@ class _HeldLines:
 
     def confirms(self, position: int, payload: bytes) -> bool:
         held, line = self._lines[position], payload[self._size :].decode()
-        allowed = self._tolerance * max(len(held), len(line))
-        return abs(len(held) - len(line)) <= allowed and edit_distance(held, line) <= allowed
+        return is_within(held, line, self._tolerance * max(len(held), len(line)))

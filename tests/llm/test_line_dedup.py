@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.llm.edit_distance import edit_distance
+from starcast.llm.edit_distance import edit_distance, is_within
 from starcast.llm.line_dedup import DEFAULT_MATCHING, remove_repeated_lines, sketch_lines
 from tests.llm.corpus import ODD_TEXTS, documents, levenshtein, prose, smallest_linked
 from tests.support import assert_same_rows
@@ -39,10 +39,12 @@ def brute_force(rows):
         yield doc_id, "\n".join(kept)
 
 
-@given(st.text("abé", max_size=80), st.text("abé", max_size=80))
+@given(st.text("aé ", max_size=80), st.text("aé ", max_size=80))
 @settings(deadline=None, database=None)
 def test_the_edit_distance_is_that_of_the_whole_table(first, second):
-    assert edit_distance(first, second) == levenshtein(first, second)
+    distance = levenshtein(first, second)
+    assert edit_distance(first, second) == distance
+    assert is_within(first, second, distance) and not is_within(first, second, distance - 1)
 
 
 def test_most_mistyped_lines_share_a_block_and_unrelated_ones_do_not():
