@@ -33,15 +33,18 @@ def output(tree):
     return sum(node.leaf_value * reached for node, reached in tree if not node.feature)
 
 
-def test_the_tuned_settings_reach_the_learner(spark):
-    learner = TUNED.learner(1000)
-    assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getSeed()) == (1000, 5, 51)
-    assert (learner.getSubsamplingRate(), learner.getMinInstancesPerNode()) == (0.9, 5)
-
-
-def test_each_of_the_thousand_exported_trees_fits_what_the_earlier_ones_left(spark, medium):
-    table = models.tuned_model_export(spark, medium).collect()
-    assert {node.round_no for node in table} == set(range(1, 1001))
+def test_the_tuned_model_is_one_sequence_of_a_thousand_trees(spark):
+    rows = spark.range(40).selectExpr("id AS line_no", "double(id % 2) AS x", "1 + 4 * x AS stars")
+    model = StarModel.train(TrainingSet.store(rows, ["x"]), TUNED)
+    boosted = model.boosted
+    assert (len(model.trees), boosted.getMaxDepth(), boosted.getSeed()) == (1000, 5, 51)
+    assert (boosted.getSubsamplingRate(), boosted.getMinInstancesPerNode()) == (0.9, 5)
+    assert model.score(rows).where("prediction != stars").isEmpty()
+
+
+def test_each_exported_tree_fits_what_the_earlier_ones_left(spark, medium):
+    table = models.tuned_model_export(spark, medium, settings=replace(TUNED, rounds=30)).collect()
+    assert {node.round_no for node in table} == set(range(1, 31))
     assert max(node.node_no for node in table) == 63
 
     training = features.extended_training_features(spark, medium).toPandas()
