@@ -61,7 +61,9 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = DEFAULT_MATC
     Other columns are kept, except those named like the two new ones. No rows give no rows.
     """
     dropped = tasks.settled(docs.sparkSession, lambda: _dropped_lines(docs, matching))
-    decided = documents.with_decisions(docs, dropped).withColumn("lines", F.split("text", "\n"))
+    # Without the generator, a later filter on the text would split it again for every line.
+    lines = F.explode(F.array(F.split("text", "\n")))
+    decided = documents.with_decisions(docs, dropped).withColumn("lines", lines)
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])")
     untouched = F.col("dropped").isNull()
     changes = {

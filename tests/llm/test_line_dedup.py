@@ -98,3 +98,9 @@ def test_odd_rows_and_lines_that_differ_only_in_form(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_a_text_of_very_many_lines_can_be_filtered_afterwards(spark):
+    kept = "said twice here" + "\nshort" * 200_000
+    result = remove_repeated_lines(documents(spark, [(1, f"{kept}\nsaid twice here")]))
+    assert result.where("text != ''").first().text == kept
