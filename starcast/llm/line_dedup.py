@@ -1,13 +1,16 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are normalised, and equal ones are counted as one. Each distinct line gets a SimHash that is
-cut into blocks. By the pigeonhole principle, two hashes that differ in fewer bits than there are
-blocks agree in a whole block, and many that differ more do too. Lines that share a block are linked
-if their edit similarity is high enough, and of each connected group only the first line stays.
+Lines are normalised, and equal ones are counted as one. The words of each distinct line are dealt
+into parts by their hashes, and each block of its SimHash takes the votes of only some parts. By the
+pigeonhole principle, a few changed words leave the parts of some block untouched, even in a short
+line, where they would flip bits in every block that all words vote on. Lines that share a block are
+linked if their edit similarity is high enough, and of each connected group only the first stays.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
+from math import comb
 from string import digits
 
 import numpy as np
@@ -28,23 +31,35 @@ from starcast.sources.scratch import materialize, materialize_and_measure
 _SPELLING = dict.fromkeys(digits, "0") | {"\n": "\n"}
 # A word weighs as much as it has characters, up to this.
 _HEAVIEST_WORD = 8
+# The size of the SimHash of all of a line's words, which screens the pairs of a bucket.
+_SCREEN_BYTES = 48
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines count as the same.
 
-    Their SimHashes of ``blocks`` blocks must agree in one block and in two thirds of all bits, and
-    their edit distance may be at most ``1 - similarity`` of the longer one. Lines with fewer than
-    ``min_chars`` normalised characters are left alone. Unrelated lines share a block by chance, so
-    beyond some billions of distinct lines ``block_bytes`` should be 5, with more blocks.
+    They must agree in one block and in two thirds of the bits of their whole SimHashes, and their
+    edit distance may be at most ``1 - similarity`` of the longer one. Lines with fewer than
+    ``min_chars`` normalised characters are left alone.
+
+    Each of the ``splits`` (n, k) deals the words into n parts and has a block for every k of them,
+    so one block outlasts any n - k words that only one of the lines has. A block whose words weigh
+    less than ``min_weight`` would gather unrelated lines, so all of its line's words vote on it.
+    Lines also share blocks by chance, so beyond some billions of them ``block_bytes`` should be 5.
     """
 
     similarity: float = 0.85
     min_chars: int = 10
-    blocks: int = 12
+    splits: tuple[tuple[int, int], ...] = ((5, 3), (6, 1))
+    min_weight: int = 20
     block_bytes: int = 4
 
+    @property
+    def blocks(self) -> int:
+        """The number of blocks of a line."""
+        return sum(comb(*split) for split in self.splits)
+
 
 DEFAULT_MATCHING = LineMatching()
 
@@ -74,15 +89,32 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = DEFAULT_MATC
     return documents.rewritten(docs, decided, changes)
 
 
-def sketch_lines(
-    texts: pa.Array, matching: LineMatching
-) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The number of lines in each text, all those lines normalised, and their SimHashes."""
+def normalised_lines(texts: pa.Array) -> tuple[np.ndarray, pa.Array, Words]:
+    """The number of lines in each text, all those lines normalised, and their words."""
     lines = pc.split_pattern(letters_and_digits(texts, _SPELLING), "\n")
     words = split_words(lines.flatten())
     normalised = pc.binary_join(lists(words.vocabulary.take(words.ids), words.bounds), " ")
-    simhashes = _simhashes(words, matching.blocks * matching.block_bytes)
-    return numbers(lines.value_lengths()), normalised, simhashes
+    return numbers(lines.value_lengths()), normalised, words
+
+
+def simhash_blocks(lines: Words, matching: LineMatching) -> np.ndarray:
+    """For each line, the bytes of its blocks in a row."""
+    word_hashes, blocks = hashes(lines.vocabulary), []
+    for parts, heard in matching.splits:
+        word_hashes = mix(word_hashes ^ GOLDEN)
+        tallies, weights = _tallies(lines, word_hashes, parts, matching.block_bytes)
+        whole = np.packbits(sum(tallies) > 0, axis=1)
+        for chosen in combinations(range(parts), heard):
+            block = np.packbits(sum(tallies[part] for part in chosen) > 0, axis=1)
+            light = sum(weights[part] for part in chosen) < matching.min_weight
+            blocks.append(np.where(light[:, None], whole, block))
+    return np.hstack(blocks)
+
+
+def whole_simhashes(lines: Words) -> np.ndarray:
+    """For each line, the bytes of a SimHash on which all its words vote."""
+    tallies, _ = _tallies(lines, hashes(lines.vocabulary), 1, _SCREEN_BYTES)
+    return np.packbits(tallies[0] > 0, axis=1)
 
 
 def _dropped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -102,7 +134,7 @@ def _dropped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         lines=F.count("*"),
     )
     buckets = linking.shared_buckets(distinct, size["lines"], matching.blocks)
-    payloads = _fetch_lines(texts, distinct.join(buckets, "id", "left_semi"), matching)
+    payloads = _fetch_lines(texts, distinct.join(buckets, "id", "left_semi"))
     groups = linking.connected_groups(buckets, payloads, partial(_HeldLines, matching))
 
     repeated = materialize(
@@ -119,7 +151,7 @@ def _dropped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _fetch_lines(texts: DataFrame, wanted: DataFrame, matching: LineMatching) -> DataFrame:
+def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The SimHash and normalised text of some distinct lines, from their first occurrences."""
     by_document = wanted.groupBy("first.doc_id", "first.version").agg(
         F.collect_list(F.struct("id", "first.line")).alias("wanted")
@@ -129,13 +161,11 @@ def _fetch_lines(texts: DataFrame, wanted: DataFrame, matching: LineMatching) ->
         .selectExpr("wanted", "explode(array(split(text, '\\n'))) AS lines")
         .selectExpr("inline(transform(wanted, one -> struct(one.id, lines[one.line] AS text)))")
     )
-    return materialize(
-        tasks.map_texts(lines, partial(_payloads, matching), "id long, payload binary")
-    )
+    return materialize(tasks.map_texts(lines, _payloads, "id long, payload binary"))
 
 
 def _occurrences(matching: LineMatching, batch: pa.RecordBatch) -> Columns:
-    counts, lines, simhashes = sketch_lines(batch["text"], matching)
+    counts, lines, words = normalised_lines(batch["text"])
     counted = np.flatnonzero(numbers(pc.utf8_length(lines)) >= max(matching.min_chars, 1))
     rows = owners(counts)[counted]
     return {
@@ -143,49 +173,60 @@ def _occurrences(matching: LineMatching, batch: pa.RecordBatch) -> Columns:
         "version": batch["version"].take(rows),
         "line": ranges(0, counts)[counted],
         "digest": list(map(xxh3_128_digest, numbers(lines.cast(pa.binary()))[counted])),
-        "signature": list(map(bytes, simhashes[counted])),
+        "signature": list(map(bytes, simhash_blocks(words, matching)[counted])),
     }
 
 
-def _payloads(matching: LineMatching, batch: pa.RecordBatch) -> Columns:
-    _, lines, simhashes = sketch_lines(batch["text"], matching)
-    texts = numbers(lines.cast(pa.binary()))
+def _payloads(batch: pa.RecordBatch) -> Columns:
+    _, lines, words = normalised_lines(batch["text"])
+    simhashes, texts = whole_simhashes(words), numbers(lines.cast(pa.binary()))
     return {"id": batch["id"], "payload": [bytes(h) + text for h, text in zip(simhashes, texts)]}
 
 
-def _simhashes(lines: Words, size: int) -> np.ndarray:
-    """Each distinct word of a line votes on every bit, by its own hash and with its weight."""
-    streams = hashes(lines.vocabulary)[:, None] + GOLDEN * np.arange(-(-size // 8), dtype=np.uint64)
+def _tallies(
+    lines: Words, word_hashes: np.ndarray, parts: int, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """By part and line: the votes on the bits of ``size`` bytes, and the weight of the voters.
+
+    Each distinct word of a line votes on every bit of its part, by its hash and with its weight.
+    """
+    streams = word_hashes[:, None] + GOLDEN * np.arange(-(-size // 8), dtype=np.uint64)
     votes = np.unpackbits(mix(streams).view(np.uint8)[:, :size], axis=1).view(np.int8)
     weights = np.minimum(numbers(pc.utf8_length(lines.vocabulary)), _HEAVIEST_WORD).astype(np.int8)
     votes *= 2 * weights[:, None]
     votes -= weights[:, None]
 
-    pairs = np.sort(owners(lines.counts) << 32 | lines.ids)
+    shape = parts, len(lines.counts)
+    part = (word_hashes % np.uint64(parts)).astype(np.int64)
+    pairs = np.sort((part[lines.ids] * shape[1] + owners(lines.counts)) << 32 | lines.ids)
     pairs = pairs[run_bounds(pairs)[:-1]]
-    voters, counts = pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(lines.counts))
+    polls, voters = pairs >> 32, pairs & 0xFFFFFFFF
+    counts = np.bincount(polls, minlength=parts * shape[1])
 
-    # With the longest lines first, those that have an n-th word are always the first few.
+    # With the largest polls first, those that have an n-th voter are always the first few.
     order = np.argsort(-counts)
     starts, still_voting = bounds_of(counts)[order], len(counts) - np.cumsum(np.bincount(counts))
     tally = np.zeros((len(counts), 8 * size), np.int16)
     for position, active in enumerate(still_voting.tolist()):
         tally[:active] += votes.take(voters[starts[:active] + position], axis=0)
-    return np.packbits(tally > 0, axis=1)[np.argsort(order)]
+    return (
+        tally[np.argsort(order)].reshape(*shape, 8 * size),
+        np.bincount(polls, weights[voters], len(counts)).reshape(shape),
+    )
 
 
 class _HeldLines:
     def __init__(self, matching: LineMatching, payloads: list[bytes]) -> None:
-        self._size = matching.blocks * matching.block_bytes
         self._tolerance = 1 - matching.similarity + 1e-12
-        self._lines = [payload[self._size :].decode() for payload in payloads]
-        heads = b"".join(payload[: self._size] for payload in payloads)
-        self._simhashes = np.frombuffer(heads, np.uint8).reshape(-1, self._size)
+        self._lines = [payload[_SCREEN_BYTES:].decode() for payload in payloads]
+        heads = b"".join(payload[:_SCREEN_BYTES] for payload in payloads)
+        self._simhashes = np.frombuffer(heads, np.uint8).reshape(-1, _SCREEN_BYTES)
 
     def candidates(self, payload: bytes) -> np.ndarray:
-        differing = np.bitwise_count(self._simhashes ^ np.frombuffer(payload, np.uint8, self._size))
-        return np.flatnonzero(3 * differing.sum(axis=1) <= 8 * self._size)
+        simhash = np.frombuffer(payload, np.uint8, _SCREEN_BYTES)
+        differing = np.bitwise_count(self._simhashes ^ simhash)
+        return np.flatnonzero(3 * differing.sum(axis=1) <= 8 * _SCREEN_BYTES)
 
     def confirms(self, position: int, payload: bytes) -> bool:
-        held, line = self._lines[position], payload[self._size :].decode()
+        held, line = self._lines[position], payload[_SCREEN_BYTES:].decode()
         return is_within(held, line, self._tolerance * max(len(held), len(line)))

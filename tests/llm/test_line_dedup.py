@@ -5,11 +5,19 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.llm.edit_distance import edit_distance, is_within
-from starcast.llm.line_dedup import DEFAULT_MATCHING, remove_repeated_lines, sketch_lines
+from starcast.llm.line_dedup import (
+    DEFAULT_MATCHING,
+    LineMatching,
+    normalised_lines,
+    remove_repeated_lines,
+    simhash_blocks,
+    whole_simhashes,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, levenshtein, prose, smallest_linked
 from tests.support import assert_same_rows
 
@@ -19,9 +27,20 @@ def mistyped(line, seed):
     return f"{line[:at]}é{line[at + 1 :]}"
 
 
+def reworded(line, changes):
+    words = line.split()
+    for at in random.Random(line).sample(range(len(words)), changes):
+        words[at] = prose(f"{line} {at}", 1)
+    return " ".join(words)
+
+
+def blocks(lines, matching=DEFAULT_MATCHING):
+    return simhash_blocks(normalised_lines(pa.array(lines))[2], matching).view(np.uint32)
+
+
 def sketches(lines):
-    _, normalised, simhashes = sketch_lines(pa.array(lines), DEFAULT_MATCHING)
-    return normalised.to_pylist(), simhashes.view(np.uint32)
+    _, normalised, words = normalised_lines(pa.array(lines))
+    return normalised.to_pylist(), blocks(lines), whole_simhashes(words)
 
 
 def brute_force(rows):
@@ -29,8 +48,8 @@ def brute_force(rows):
     counted = [line for line in zip(lines, *sketches(list(lines.values()))) if len(line[1]) >= 10]
     links = [
         (a, b)
-        for (a, first, x), (b, second, y) in combinations(counted, 2)
-        if (x == y).any() and 3 * np.bitwise_count(x ^ y).sum() <= 32 * len(x)
+        for (a, first, blocks_a, x), (b, second, blocks_b, y) in combinations(counted, 2)
+        if (blocks_a == blocks_b).any() and 3 * np.bitwise_count(x ^ y).sum() <= 8 * len(x)
         if edit_distance(first, second) <= 0.15 * max(len(first), len(second))
     ]
     firsts = smallest_linked(lines, links)
@@ -47,14 +66,40 @@ def test_the_edit_distance_is_that_of_the_whole_table(first, second):
     assert is_within(first, second, distance) and not is_within(first, second, distance - 1)
 
 
-def test_most_mistyped_lines_share_a_block_and_unrelated_ones_do_not():
-    lines = [prose(n, 80) for n in range(300)]
-    _, original = sketches(lines)
-    _, changed = sketches([mistyped(line, line) for line in lines])
-    assert (original == changed).any(axis=1).mean() > 0.75
+@pytest.mark.parametrize(("words", "share"), [(10, 0.7), (20, 0.9), (80, 0.99)])
+def test_most_mistyped_lines_share_a_block_and_unrelated_ones_do_not(words, share):
+    lines = [prose(n, words) for n in range(300)]
+    original, changed = blocks(lines), blocks([mistyped(line, line) for line in lines])
+    assert (original == changed).any(axis=1).mean() > share
     assert not (original[1:] == changed[:-1]).any()
 
 
+@pytest.mark.parametrize(("split", "changes"), [((5, 3), 1), ((6, 1), 2)])
+def test_some_block_outlasts_as_many_changes_as_its_split_allows(split, changes):
+    lines, matching = [prose(n, 120) for n in range(500)], LineMatching(splits=(split,))
+    changed = blocks([reworded(line, changes) for line in lines], matching)
+    assert (blocks(lines, matching) == changed).any(axis=1).all()
+
+
+def test_lines_with_only_small_words_in_common_share_no_block():
+    for block in blocks([f"of the {prose(n, 6)} in a" for n in range(1000)]).T:
+        assert len(set(block)) == len(block)
+
+
+def test_a_changed_word_is_found_as_by_the_edit_distance_of_all_pairs(spark):
+    lines = [prose(n, 20 + n) for n in range(40)]
+    lines += [reworded(line, 1) for line in lines] + [reworded(line, 18) for line in lines]
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(lines), 2)
+        if edit_distance(first, second) <= 0.15 * max(len(first), len(second))
+    ]
+    firsts = smallest_linked(range(len(lines)), links)
+    result = remove_repeated_lines(documents(spark, enumerate(lines))).select("doc_id", "text")
+    assert len(links) == 40
+    assert_same_rows(result.collect(), [(n, x * (firsts[n] == n)) for n, x in enumerate(lines)])
+
+
 def test_one_line_of_each_connected_group_stays(spark):
     chain = [prose("chain", 100)]
     for step in range(40):
