@@ -31,6 +31,9 @@ from starcast.sources.scratch import materialize, materialize_and_measure
 _SPELLING = dict.fromkeys(digits, "0") | {"\n": "\n"}
 # A word weighs as much as it has characters, up to this.
 _HEAVIEST_WORD = 8
+# Row 256 * weight + byte holds the votes that a word of that weight casts by that byte of its hash.
+_SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int16) - 1
+_VOTES = np.vstack([weight * _SIGNS for weight in range(_HEAVIEST_WORD + 1)])
 # The size of the SimHash of all of a line's words, which screens the pairs of a bucket.
 _SCREEN_BYTES = 48
 
@@ -103,9 +106,9 @@ def simhash_blocks(lines: Words, matching: LineMatching) -> np.ndarray:
     for parts, heard in matching.splits:
         word_hashes = mix(word_hashes ^ GOLDEN)
         tallies, weights = _tallies(lines, word_hashes, parts, matching.block_bytes)
-        whole = np.packbits(sum(tallies) > 0, axis=1)
+        whole = _majority(sum(tallies))
         for chosen in combinations(range(parts), heard):
-            block = np.packbits(sum(tallies[part] for part in chosen) > 0, axis=1)
+            block = _majority(sum(tallies[part] for part in chosen))
             light = sum(weights[part] for part in chosen) < matching.min_weight
             blocks.append(np.where(light[:, None], whole, block))
     return np.hstack(blocks)
@@ -114,7 +117,7 @@ def simhash_blocks(lines: Words, matching: LineMatching) -> np.ndarray:
 def whole_simhashes(lines: Words) -> np.ndarray:
     """For each line, the bytes of a SimHash on which all its words vote."""
     tallies, _ = _tallies(lines, hashes(lines.vocabulary), 1, _SCREEN_BYTES)
-    return np.packbits(tallies[0] > 0, axis=1)
+    return _majority(tallies[0])
 
 
 def _dropped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -167,13 +170,13 @@ def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _occurrences(matching: LineMatching, batch: pa.RecordBatch) -> Columns:
     counts, lines, words = normalised_lines(batch["text"])
     counted = np.flatnonzero(numbers(pc.utf8_length(lines)) >= max(matching.min_chars, 1))
-    rows = owners(counts)[counted]
+    rows, blocks = owners(counts)[counted], simhash_blocks(words, matching)[counted]
     return {
         "doc_id": batch["doc_id"].take(rows),
         "version": batch["version"].take(rows),
         "line": ranges(0, counts)[counted],
         "digest": list(map(xxh3_128_digest, numbers(lines.cast(pa.binary()))[counted])),
-        "signature": list(map(bytes, simhash_blocks(words, matching)[counted])),
+        "signature": blocks.view(f"V{blocks.shape[1]}").ravel().tolist(),
     }
 
 
@@ -191,15 +194,16 @@ def _tallies(
     Each distinct word of a line votes on every bit of its part, by its hash and with its weight.
     """
     streams = word_hashes[:, None] + GOLDEN * np.arange(-(-size // 8), dtype=np.uint64)
-    votes = np.unpackbits(mix(streams).view(np.uint8)[:, :size], axis=1).view(np.int8)
-    weights = np.minimum(numbers(pc.utf8_length(lines.vocabulary)), _HEAVIEST_WORD).astype(np.int8)
-    votes *= 2 * weights[:, None]
-    votes -= weights[:, None]
+    weights = np.minimum(numbers(pc.utf8_length(lines.vocabulary)), _HEAVIEST_WORD)
+    ballots = 256 * weights[:, None] + mix(streams).view(np.uint8)[:, :size]
+    votes = _VOTES.take(ballots, axis=0).reshape(len(weights), 8 * size)
 
     shape = parts, len(lines.counts)
-    part = (word_hashes % np.uint64(parts)).astype(np.int64)
-    pairs = np.sort((part[lines.ids] * shape[1] + owners(lines.counts)) << 32 | lines.ids)
-    pairs = pairs[run_bounds(pairs)[:-1]]
+    part = (word_hashes % np.uint64(parts)).view(np.int64)
+    pairs = (part * shape[1] << 32 | np.arange(len(part))).take(lines.ids)
+    pairs += np.repeat(np.arange(shape[1]) << 32, lines.counts)
+    pairs.sort()
+    pairs = pairs.take(run_bounds(pairs)[:-1])
     polls, voters = pairs >> 32, pairs & 0xFFFFFFFF
     counts = np.bincount(polls, minlength=parts * shape[1])
 
@@ -208,13 +212,17 @@ def _tallies(
     starts, still_voting = bounds_of(counts)[order], len(counts) - np.cumsum(np.bincount(counts))
     tally = np.zeros((len(counts), 8 * size), np.int16)
     for position, active in enumerate(still_voting.tolist()):
-        tally[:active] += votes.take(voters[starts[:active] + position], axis=0)
+        tally[:active] += votes.take(voters[position:].take(starts[:active]), axis=0)
     return (
-        tally[np.argsort(order)].reshape(*shape, 8 * size),
-        np.bincount(polls, weights[voters], len(counts)).reshape(shape),
+        tally.take(np.argsort(order), axis=0).reshape(*shape, 8 * size),
+        np.bincount(polls, weights.take(voters), len(counts)).reshape(shape),
     )
 
 
+def _majority(tally: np.ndarray) -> np.ndarray:
+    return np.packbits(tally > 0).reshape(len(tally), tally.shape[1] // 8)
+
+
 class _HeldLines:
     def __init__(self, matching: LineMatching, payloads: list[bytes]) -> None:
         self._tolerance = 1 - matching.similarity + 1e-12
