@@ -44,7 +44,7 @@ class LineMatching:
 
     They must agree in one block and in two thirds of the bits of their whole SimHashes, and their
     edit distance may be at most ``1 - similarity`` of the longer one. Lines with fewer than
-    ``min_chars`` normalised characters are left alone.
+    ``min_chars`` normalised characters match only their equals, and those with none always stay.
 
     Each of the ``splits`` (n, k) deals the words into n parts and has a block for every k of them,
     so one block outlasts any n - k words that only one of the lines has. A block whose words weigh
@@ -134,9 +134,10 @@ def _dropped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         occurrences.groupBy("digest", "signature")
         .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         .withColumn("id", F.monotonically_increasing_id()),
-        lines=F.count("*"),
+        lines=F.count("signature"),
     )
-    buckets = linking.shared_buckets(distinct, size["lines"], matching.blocks)
+    sketched = distinct.where("signature IS NOT NULL")
+    buckets = linking.shared_buckets(sketched, size["lines"], matching.blocks)
     payloads = _fetch_lines(texts, distinct.join(buckets, "id", "left_semi"))
     groups = linking.connected_groups(buckets, payloads, partial(_HeldLines, matching))
 
@@ -169,14 +170,16 @@ def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _occurrences(matching: LineMatching, batch: pa.RecordBatch) -> Columns:
     counts, lines, words = normalised_lines(batch["text"])
-    counted = np.flatnonzero(numbers(pc.utf8_length(lines)) >= max(matching.min_chars, 1))
+    lengths = numbers(pc.utf8_length(lines))
+    counted = np.flatnonzero(lengths)
     rows, blocks = owners(counts)[counted], simhash_blocks(words, matching)[counted]
+    signatures = pa.array(blocks.view(f"V{blocks.shape[1]}").ravel().tolist(), pa.binary())
     return {
         "doc_id": batch["doc_id"].take(rows),
         "version": batch["version"].take(rows),
         "line": ranges(0, counts)[counted],
         "digest": list(map(xxh3_128_digest, numbers(lines.cast(pa.binary()))[counted])),
-        "signature": blocks.view(f"V{blocks.shape[1]}").ravel().tolist(),
+        "signature": pc.if_else(lengths[counted] >= matching.min_chars, signatures, None),
     }
 
 

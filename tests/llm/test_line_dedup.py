@@ -120,7 +120,7 @@ def test_one_line_of_each_connected_group_stays(spark):
 def test_odd_rows_and_lines_that_differ_only_in_form(spark):
     long = prose("long", 30_000)
     rows = [
-        (2, "Copyright 2019, Example Ltd.\r\nshort\nfirst own line", "short\nfirst own line", 3, 1),
+        (2, "Copyright 2019, Example Ltd.\r\nshort\nfirst own line", "first own line", 3, 2),
         (1, "COPYRIGHT «2024» — example   ltd\nshort", None, 2, 0),
         (1, "COPYRIGHT «2024» — example   ltd\nshort", None, 2, 0),
         (3, "said twice here\nsaid twice here!\n", "said twice here\n", 3, 1),
@@ -141,11 +141,21 @@ def test_odd_rows_and_lines_that_differ_only_in_form(spark):
     )
 
 
+def test_short_lines_lose_their_copies_and_lines_without_words_stay(spark):
+    rows = [
+        (1, "Menu.\nx\nPage 1\n\n---\nmenu", "Menu.\nx\nPage 1\n\n---", 1),
+        (2, "MENU\nMenus\n\n---\nX!\npage 2", "Menus\n\n---", 3),
+    ]
+    result = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text", "n_removed")
+    assert_same_rows(result.collect(), [(n, left, removed) for n, _, left, removed in rows])
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
 def test_a_text_of_very_many_lines_can_be_filtered_afterwards(spark):
-    kept = "said twice here" + "\nshort" * 200_000
-    result = remove_repeated_lines(documents(spark, [(1, f"{kept}\nsaid twice here")]))
+    kept = "said twice here\nshort" + "\n-----" * 200_000
+    text = kept + "\nshort" * 200_000 + "\nsaid twice here"
+    result = remove_repeated_lines(documents(spark, [(1, text)]))
     assert result.where("text != ''").first().text == kept
