@@ -1,8 +1,8 @@
 """Learning a toxicity model from labelled documents.
 
-Spark counts the words of the examples and finds their mentions. Only the best candidate terms and
-the mentions of the bounded set of examples are brought together, to choose the lexicon and to fit
-five coefficients.
+Spark counts the words of the examples and finds their mentions. Only the words with enough evidence
+and the mentions of the bounded set of examples are brought together, to choose the lexicon and to
+fit five coefficients.
 """
 
 import math
@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import tasks, toxicity
@@ -23,13 +23,14 @@ from starcast.llm.toxicity import Mentions, ToxicityModel
 from starcast.sources.scratch import materialize, materialize_and_measure, short_lived
 
 MAX_EXAMPLES = 30_000
-MAX_CANDIDATES = 5_000
 # The share of toxic examples among those that use a word, for the word to become a term.
 MIN_PRECISION = 0.7
 
 # How strongly the coefficients are drawn to their priors, in examples.
 _PRIOR_STRENGTH = 0.2
 _NEWTON_STEPS = 50
+# Spark's logarithms may differ from Python's in their last digits.
+_ROUNDING = 1e-9
 
 
 def fit_model(
@@ -77,10 +78,12 @@ def _terms(examples: DataFrame, base_rate: float) -> list[str]:
         words=F.count("*"),
     )
     precision = max(MIN_PRECISION, (1 + base_rate) / 2)
+    # The odds of the evidence must outweigh the number of words that could have shown it by chance.
+    needed = math.log(max(size["words"], 2))
     candidates = (
         counts.where(F.col("toxic") >= precision * F.col("total"))
+        .where(_evidence_column(base_rate) >= needed - _ROUNDING)
         .orderBy(F.desc("toxic"), "total", "word")
-        .limit(MAX_CANDIDATES)
         .collect()
     )
     uses = tasks.map_texts(
@@ -93,8 +96,6 @@ def _terms(examples: DataFrame, base_rate: float) -> list[str]:
     order = np.argsort(candidate_of_use)
     users = np.split(example_of_use[order], run_bounds(candidate_of_use[order])[1:-1])
 
-    # The odds of the evidence must outweigh the number of words that could have shown it by chance.
-    needed = math.log(max(size["words"], 2))
     terms: list[str] = []
     terms_in: dict[int, list[str]] = defaultdict(list)
     for (word, toxic, total), where in zip(candidates, users):
@@ -119,6 +120,16 @@ def _evidence(toxic: int, clean: int, base_rate: float) -> float:
     return sum(count * math.log(count / total / rate) for count, rate in outcomes if count)
 
 
+def _evidence_column(base_rate: float) -> Column:
+    """``_evidence`` of rows (toxic, total) whose share of toxic examples exceeds ``base_rate``."""
+    toxic, total = F.col("toxic"), F.col("total")
+    outcomes = ((toxic, base_rate), (total - toxic, 1 - base_rate))
+    return sum(
+        F.when(count > 0, count * F.log(count / total / float(rate))).otherwise(0.0)
+        for count, rate in outcomes
+    )
+
+
 def _unquoted(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A vocabulary, and the distinct pairs of a text and a word that it uses in its own voice."""
     words = toxicity.marked_words(texts)

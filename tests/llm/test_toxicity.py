@@ -83,6 +83,15 @@ def test_training_finds_the_terms_but_not_the_words_of_a_much_copied_text(spark)
     assert [score >= 0.5 for score in scores(spark, model, unseen)] == [1, 1, 0, 0, 0]
 
 
+def test_a_term_is_learned_behind_thousands_of_commoner_words(spark):
+    passage = prose("copied", 7000)
+    toxic = [f"{passage} {n}" for n in range(20)] + [f"{prose(n, 30)} grobnak" for n in range(8)]
+    texts = toxic + [prose(n, 30) for n in range(100, 400)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = fit_model(documents(spark, enumerate(texts)), table(spark, labels, LABEL))
+    assert set(model.lexicon.terms) - set(passage.split()) == {"grobnak"}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "only toxic words"), (2, "more toxic words")]])
 def test_without_examples_of_both_kinds_nothing_is_learned(spark, rows):
     docs = documents(spark, rows)
