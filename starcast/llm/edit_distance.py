@@ -1,5 +1,6 @@
 """Levenshtein distance of two long, mostly equal strings."""
 
+from math import inf
 from os.path import commonprefix
 
 # How many words of each string to skip at a difference, tried in this order.
@@ -10,14 +11,17 @@ def is_within(first: str, second: str, allowed: float) -> bool:
     """Whether the edit distance is at most ``allowed``. Cheap bounds settle most cases."""
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _rewording_cost(first, second) <= allowed or edit_distance(first, second) <= allowed
+    if _rewording_cost(first, second, allowed) <= allowed:
+        return True
+    return edit_distance(first, second, allowed) <= allowed
 
 
-def edit_distance(first: str, second: str) -> int:
+def edit_distance(first: str, second: str, limit: float = inf) -> int:
     """The least number of insertions, deletions and substitutions that turn one into the other.
 
     What is left between their common ends goes through the bit-vector method of Myers, "A fast
     bit-vector algorithm for approximate string matching based on dynamic programming", 1999.
+    For a distance beyond ``limit``, the result may be any lower bound that is beyond it too.
     """
     for _ in range(2):
         common = len(commonprefix([first, second]))
@@ -29,16 +33,22 @@ def edit_distance(first: str, second: str) -> int:
     # Bit i says whether the current column of the distance table rises or falls below row i.
     rows = (1 << len(first)) - 1
     rises, falls = rows, 0
-    for character in second:
+    for column, character in enumerate(second, 1):
         equal = positions.get(character, 0)
         diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
         grew = (falls | ~(diagonal | rises)) << 1 | 1
         shrank = (rises & diagonal) << 1
         rises, falls = (shrank | ~(diagonal | grew)) & rows, grew & diagonal & rows
+        # Distances never fall along the diagonal that ends in the table's last cell.
+        if column % 16 == 0 and (row := column + len(first) - len(second)) >= 0:
+            above = (1 << row) - 1
+            least = column + (rises & above).bit_count() - (falls & above).bit_count()
+            if least > limit:
+                return least
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _rewording_cost(first: str, second: str) -> int:
+def _rewording_cost(first: str, second: str, limit: float) -> float:
     """An upper bound on the edit distance: the cost of retyping the words that differ."""
     old, new = first.split(" "), second.split(" ")
     i = j = cost = 0
@@ -49,5 +59,7 @@ def _rewording_cost(first: str, second: str) -> int:
         in_step = ((a, b) for a, b in _SKIPS if old[i + a : i + a + 2] == new[j + b : j + b + 2])
         a, b = next(in_step, _SKIPS[0])
         cost += max(sum(map(len, words)) + len(words) for words in (old[i : i + a], new[j : j + b]))
+        if cost > limit:
+            return inf
         i, j = i + a, j + b
     return cost

@@ -3,12 +3,15 @@
 Lines are normalised, and equal ones are counted as one. The words of each distinct line are dealt
 into parts by their hashes, and each block of its SimHash takes the votes of only some parts. By the
 pigeonhole principle, a few changed words leave the parts of some block untouched, even in a short
-line, where they would flip bits in every block that all words vote on. Lines that share a block are
-linked if their edit similarity is high enough, and of each connected group only the first stays.
+line, where they would flip bits in every block that all words vote on. Many changes touch every block,
+but in a long line they leave some stretches as they were, so every run of a few words is a key too.
+Lines that share a block or a key are linked if their edit similarity is high enough, and of each
+connected group only the first stays.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 from itertools import combinations
 from math import comb
 from string import digits
@@ -18,13 +21,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh3_128_intdigest
 
 from starcast.llm import documents, linking, tasks
 from starcast.llm.arrays import GOLDEN, bounds_of, lists, mix, numbers, owners, ranges, run_bounds
 from starcast.llm.edit_distance import is_within
-from starcast.llm.tasks import Columns
-from starcast.llm.words import Words, hashes, letters_and_digits, split_words
+from starcast.llm.linking import Keys
+from starcast.llm.tasks import Batches, Columns
+from starcast.llm.words import Words, gram_hashes, hashes, letters_and_digits, split_words
 from starcast.operators.skew import lookup
 from starcast.sources.scratch import materialize, materialize_and_measure
 
@@ -34,22 +38,30 @@ _HEAVIEST_WORD = 8
 # Row 256 * weight + byte holds the votes that a word of that weight casts by that byte of its hash.
 _SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int16) - 1
 _VOTES = np.vstack([weight * _SIGNS for weight in range(_HEAVIEST_WORD + 1)])
-# The size of the SimHash of all of a line's words, which screens the pairs of a bucket.
-_SCREEN_BYTES = 48
+# There is about one key for each word, so they are shuffled in this many shares, one after another.
+_KEY_SHARES = 4
+# The length of the character n-grams that screen the pairs of a bucket.
+_GRAM = 4
+_LAST_REGION = 31
+# Two lines with a passage in common meet in many buckets, so this many verdicts are remembered.
+_REMEMBERED_PAIRS = 500_000
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines count as the same.
 
-    They must agree in one block and in two thirds of the bits of their whole SimHashes, and their
-    edit distance may be at most ``1 - similarity`` of the longer one. Lines with fewer than
-    ``min_chars`` normalised characters match only their equals, and those with none always stay.
+    They must agree in one SimHash block or in one of their ``run_keys``, and their edit distance
+    may be at most ``1 - similarity`` of the longer one. Lines with fewer than ``min_chars``
+    normalised characters match only their equals, and those with none always stay.
 
     Each of the ``splits`` (n, k) deals the words into n parts and has a block for every k of them,
     so one block outlasts any n - k words that only one of the lines has. A block whose words weigh
     less than ``min_weight`` would gather unrelated lines, so all of its line's words vote on it.
     Lines also share blocks by chance, so beyond some billions of them ``block_bytes`` should be 5.
+
+    However many words differ, lines meet if they share a run of words that weighs ``min_weight``.
+    Similar lines can still be missed if their changes are so dense that they leave no such run.
     """
 
     similarity: float = 0.85
@@ -114,32 +126,44 @@ def simhash_blocks(lines: Words, matching: LineMatching) -> np.ndarray:
     return np.hstack(blocks)
 
 
-def whole_simhashes(lines: Words) -> np.ndarray:
-    """For each line, the bytes of a SimHash on which all its words vote."""
-    tallies, _ = _tallies(lines, hashes(lines.vocabulary), 1, _SCREEN_BYTES)
-    return _majority(tallies[0])
+def run_keys(lines: Words, matching: LineMatching) -> Keys:
+    """Hashes of what may outlast the changes to a line, each with the number of its line.
+
+    From every word on, the shortest run that weighs ``min_weight`` is a key. A line so short that
+    one change could break all its runs also has as keys itself, and itself without each word that
+    the rest outweighs.
+    """
+    line, word_hashes = owners(lines.counts), hashes(lines.vocabulary).take(lines.ids)
+    weights = _weights(lines).take(lines.ids)
+    weighed = bounds_of(weights)
+    words_to_reach = np.repeat(np.arange(len(weighed) + 1), np.r_[1, weights, matching.min_weight])
+    ends = words_to_reach.take(weighed[:-1] + max(matching.min_weight, 1))
+    starts = np.flatnonzero(ends <= lines.bounds[1:].take(line))
+    # Sums over the pairs of neighbours depend on the order of the words.
+    pairs = bounds_of(gram_hashes(word_hashes, slice(len(line) - 1), 2).view(np.int64))
+    word_hashes = word_hashes.view(np.int64)
+    runs = word_hashes.take(starts) + pairs.take(ends.take(starts) - 1) - pairs.take(starts)
+
+    totals, wholes = np.diff(weighed[lines.bounds]), np.diff(bounds_of(word_hashes)[lines.bounds])
+    short = np.flatnonzero(totals < 2 * matching.min_weight + _HEAVIEST_WORD)
+    omitted = ranges(lines.bounds[short], lines.counts[short])
+    omitted = omitted[2 * weights[omitted] < totals[line[omitted]]]
+    rests = wholes[line[omitted]] - word_hashes[omitted]
+    return Keys(np.r_[runs, wholes[short], rests], np.r_[line.take(starts), short, line[omitted]])
 
 
 def _dropped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     texts = documents.keyed_texts(docs)
     occurrences = materialize(
-        tasks.map_texts(
-            texts,
-            partial(_occurrences, matching),
-            "doc_id long, version int, line int, digest binary, signature binary",
-        )
+        tasks.map_texts(texts, _occurrences, "doc_id long, version int, line int, digest binary")
     )
     place = F.struct(*documents.KEY, "line")
-    distinct, size = materialize_and_measure(
-        occurrences.groupBy("digest", "signature")
+    distinct = materialize(
+        occurrences.groupBy("digest")
         .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-        .withColumn("id", F.monotonically_increasing_id()),
-        lines=F.count("signature"),
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    sketched = distinct.where("signature IS NOT NULL")
-    buckets = linking.shared_buckets(sketched, size["lines"], matching.blocks)
-    payloads = _fetch_lines(texts, distinct.join(buckets, "id", "left_semi"))
-    groups = linking.connected_groups(buckets, payloads, partial(_HeldLines, matching))
+    groups = _similar_groups(_fetch_lines(texts, distinct), matching)
 
     repeated = materialize(
         distinct.join(groups, "id", "left")
@@ -155,8 +179,28 @@ def _dropped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
+def _similar_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``id`` of each distinct line that is like another, and the ``root`` of its group."""
+    lines, size = materialize_and_measure(
+        lines.where(F.length("text") >= matching.min_chars),
+        lines=F.count("*"),
+        words=F.sum("words"),
+    )
+    keyed, share_size = lines.select("id", "text"), (size["words"] or 0) // _KEY_SHARES
+    searches = [(size["lines"] * matching.blocks, partial(_block_keys, matching))]
+    searches += [(share_size, partial(_share_of_runs, matching, n)) for n in range(_KEY_SHARES)]
+    shared = (linking.shared_keys(keyed, count, keys) for count, keys in searches)
+    buckets = linking.distinct_buckets(reduce(DataFrame.union, shared))
+    payloads = materialize(
+        lines.join(materialize(buckets.select("id").distinct()), "id", "left_semi").selectExpr(
+            "id", "binary(text) AS payload"
+        )
+    )
+    return linking.connected_groups(buckets, payloads, partial(_HeldLines, matching, {}))
+
+
 def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The SimHash and normalised text of some distinct lines, from their first occurrences."""
+    """The normalised text and word count of some distinct lines, from their first occurrences."""
     by_document = wanted.groupBy("first.doc_id", "first.version").agg(
         F.collect_list(F.struct("id", "first.line")).alias("wanted")
     )
@@ -165,28 +209,43 @@ def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         .selectExpr("wanted", "explode(array(split(text, '\\n'))) AS lines")
         .selectExpr("inline(transform(wanted, one -> struct(one.id, lines[one.line] AS text)))")
     )
-    return materialize(tasks.map_texts(lines, _payloads, "id long, payload binary"))
+    return tasks.map_texts(lines, _normalised, "id long, text string, words long")
 
 
-def _occurrences(matching: LineMatching, batch: pa.RecordBatch) -> Columns:
+def _occurrences(batch: pa.RecordBatch) -> Columns:
     counts, lines, words = normalised_lines(batch["text"])
-    lengths = numbers(pc.utf8_length(lines))
-    counted = np.flatnonzero(lengths)
-    rows, blocks = owners(counts)[counted], simhash_blocks(words, matching)[counted]
-    signatures = pa.array(blocks.view(f"V{blocks.shape[1]}").ravel().tolist(), pa.binary())
+    counted = np.flatnonzero(words.counts)
+    rows = owners(counts)[counted]
     return {
         "doc_id": batch["doc_id"].take(rows),
         "version": batch["version"].take(rows),
         "line": ranges(0, counts)[counted],
         "digest": list(map(xxh3_128_digest, numbers(lines.cast(pa.binary()))[counted])),
-        "signature": pc.if_else(lengths[counted] >= matching.min_chars, signatures, None),
     }
 
 
-def _payloads(batch: pa.RecordBatch) -> Columns:
+def _normalised(batch: pa.RecordBatch) -> Columns:
     _, lines, words = normalised_lines(batch["text"])
-    simhashes, texts = whole_simhashes(words), numbers(lines.cast(pa.binary()))
-    return {"id": batch["id"], "payload": [bytes(h) + text for h, text in zip(simhashes, texts)]}
+    return {"id": batch["id"], "text": lines, "words": words.counts}
+
+
+def _block_keys(matching: LineMatching, batches: Batches) -> Iterator[Keys]:
+    for batch in tasks.text_portions(batches, tasks.TEXT_BYTES):
+        blocks = simhash_blocks(split_words(batch["text"]), matching)
+        pieces = blocks.reshape(len(batch), matching.blocks, -1)
+        yield linking.piece_keys(pieces, numbers(batch["id"]))
+
+
+def _share_of_runs(matching: LineMatching, share: int, batches: Batches) -> Iterator[Keys]:
+    for batch in tasks.text_portions(batches, tasks.TEXT_BYTES):
+        buckets, rows = run_keys(split_words(batch["text"]), matching)
+        # The low bits choose a key's task, so they must vary within a share.
+        chosen = np.flatnonzero((buckets >> 48) % _KEY_SHARES == share)
+        yield Keys(buckets[chosen], numbers(batch["id"])[rows[chosen]])
+
+
+def _weights(lines: Words) -> np.ndarray:
+    return np.minimum(numbers(pc.utf8_length(lines.vocabulary)), _HEAVIEST_WORD)
 
 
 def _tallies(
@@ -197,7 +256,7 @@ def _tallies(
     Each distinct word of a line votes on every bit of its part, by its hash and with its weight.
     """
     streams = word_hashes[:, None] + GOLDEN * np.arange(-(-size // 8), dtype=np.uint64)
-    weights = np.minimum(numbers(pc.utf8_length(lines.vocabulary)), _HEAVIEST_WORD)
+    weights = _weights(lines)
     ballots = 256 * weights[:, None] + mix(streams).view(np.uint8)[:, :size]
     votes = _VOTES.take(ballots, axis=0).reshape(len(weights), 8 * size)
 
@@ -227,17 +286,58 @@ def _majority(tally: np.ndarray) -> np.ndarray:
 
 
 class _HeldLines:
-    def __init__(self, matching: LineMatching, payloads: list[bytes]) -> None:
+    """Lines to compare others with, behind a screen that loses no match.
+
+    The other line is cut into n-grams. An edit breaks at most one of them and moves the others by
+    at most one place, so no more may be missing near their places than edits are allowed.
+    """
+
+    def __init__(
+        self, matching: LineMatching, verdicts: dict[int, bool], payloads: list[bytes]
+    ) -> None:
         self._tolerance = 1 - matching.similarity + 1e-12
-        self._lines = [payload[_SCREEN_BYTES:].decode() for payload in payloads]
-        heads = b"".join(payload[:_SCREEN_BYTES] for payload in payloads)
-        self._simhashes = np.frombuffer(heads, np.uint8).reshape(-1, _SCREEN_BYTES)
+        self._verdicts = verdicts
+        self._lines = [payload.decode() for payload in payloads]
+        self._digests = list(map(xxh3_128_intdigest, payloads))
+        self._lengths = np.array([len(line) for line in self._lines])
+        usual = int(self._lengths.sum()) // len(payloads)
+        self._bins, self._region_size = min(256 + 4 * usual, 1 << 15), usual // 16 + 1
 
     def candidates(self, payload: bytes) -> np.ndarray:
-        simhash = np.frombuffer(payload, np.uint8, _SCREEN_BYTES)
-        differing = np.bitwise_count(self._simhashes ^ simhash)
-        return np.flatnonzero(3 * differing.sum(axis=1) <= 8 * _SCREEN_BYTES)
+        line = payload.decode()
+        allowed = (self._tolerance * np.maximum(self._lengths, len(line))).astype(np.int64)
+        near = np.flatnonzero(np.abs(self._lengths - len(line)) <= allowed)
+        if not len(near):
+            return near
+        grams = self._grams(line, _GRAM)
+        places, reach = _GRAM * np.arange(len(grams)), allowed[near].max()
+        nearby = 2 * self._region_bits(places + reach) - self._region_bits(places - reach)
+        found = self._regions.take(near[:, None] * self._bins + grams) & nearby.astype(np.uint32)
+        return near[(found == 0).sum(axis=1) <= allowed[near]]
 
     def confirms(self, position: int, payload: bytes) -> bool:
-        held, line = self._lines[position], payload[_SCREEN_BYTES:].decode()
-        return is_within(held, line, self._tolerance * max(len(held), len(line)))
+        pair = self._digests[position] ^ xxh3_128_intdigest(payload)
+        if pair not in self._verdicts:
+            if len(self._verdicts) >= _REMEMBERED_PAIRS:
+                self._verdicts.clear()
+            held, line = self._lines[position], payload.decode()
+            allowed = self._tolerance * max(len(held), len(line))
+            self._verdicts[pair] = is_within(held, line, allowed)
+        return self._verdicts[pair]
+
+    @cached_property
+    def _regions(self) -> np.ndarray:
+        """By held line and bin of n-grams, a bit for each region of the line that has one."""
+        regions = np.zeros((len(self._lines), self._bins), np.uint32)
+        for row, line in zip(regions, self._lines):
+            grams = self._grams(line, 1)
+            np.bitwise_or.at(row, grams, self._region_bits(np.arange(len(grams))).astype(np.uint32))
+        return regions
+
+    def _region_bits(self, places: np.ndarray) -> np.ndarray:
+        return 1 << np.minimum(np.maximum(places, 0) // self._region_size, _LAST_REGION)
+
+    def _grams(self, line: str, step: int) -> np.ndarray:
+        characters = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
+        grams = gram_hashes(characters, slice(0, max(len(line) - _GRAM + 1, 0), step), _GRAM)
+        return (grams % np.uint64(self._bins)).view(np.int64)

@@ -43,6 +43,13 @@ class HeldItems(Protocol):
         """Whether a candidate is similar."""
 
 
+class Keys(NamedTuple):
+    """Item ``ids[i]`` goes to ``buckets[i]``."""
+
+    buckets: np.ndarray
+    ids: np.ndarray
+
+
 class _Seat(NamedTuple):
     tile: int
     held: bool
@@ -57,13 +64,44 @@ def shared_buckets(items: DataFrame, count: int, parts: int) -> DataFrame:
     A signature is ``parts`` pieces of up to eight bytes, and a bucket is a value of one piece. Most
     buckets have a single item, so they are shuffled as packed arrays and not as rows.
     """
-    groups = tasks.group_count(items.sparkSession, count * parts, GROUP_KEYS)
-    dealt = tasks.map_batches(
-        items.select("id", "signature"), partial(_deal, parts, groups), "group int, packed binary"
+    signed = items.select("id", "signature")
+    return shared_keys(signed, count * parts, partial(map, partial(_signature_keys, parts)))
+
+
+def shared_keys(
+    items: DataFrame, count: int, keys: Callable[[Batches], Iterable[Keys]]
+) -> DataFrame:
+    """Like ``shared_buckets``, for a function that gives the items about ``count`` keys in all."""
+    groups = tasks.group_count(items.sparkSession, count, GROUP_KEYS)
+    dealt = tasks.map_partitions(
+        items,
+        lambda batches: (_deal(groups, *some) for some in keys(batches)),
+        "group int, packed binary",
     )
     return materialize(tasks.map_groups(dealt, "group", _keep_shared, "bucket long, id long"))
 
 
+def piece_keys(pieces: np.ndarray, ids: np.ndarray) -> Keys:
+    """The keys of signatures, given as bytes by item and piece."""
+    _, parts, size = pieces.shape
+    values = np.pad(pieces, [(0, 0), (0, 0), (0, 8 - size)]).view("<u8")[:, :, 0]
+    buckets = mix(mix(values) + np.arange(parts, dtype=np.uint64))
+    return Keys(buckets.ravel().view(np.int64), np.repeat(ids, parts))
+
+
+def distinct_buckets(buckets: DataFrame) -> DataFrame:
+    """The (bucket, id) rows of just one bucket for each set of several items."""
+    members = materialize(buckets.distinct())
+    chosen = (
+        members.groupBy("bucket")
+        .agg(F.bit_xor(F.xxhash64("id")).alias("items"), F.count("*").alias("size"))
+        .where("size > 1")
+        .groupBy("items", "size")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return materialize(lookup(members, chosen.select("bucket"), "bucket", "left_semi"))
+
+
 def connected_groups(
     buckets: DataFrame,
     payloads: DataFrame,
@@ -184,15 +222,16 @@ def _joining_links(
                 merged_into[absorbed] = label
 
 
-def _deal(parts: int, groups: int, batch: pa.RecordBatch) -> Columns:
+def _signature_keys(parts: int, batch: pa.RecordBatch) -> Keys:
     pieces = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8)
-    pieces = pieces.reshape(len(batch), parts, -1)
-    values = np.pad(pieces, [(0, 0), (0, 0), (0, 8 - pieces.shape[2])]).view("<u8")[:, :, 0]
-    buckets = mix(mix(values) + np.arange(parts, dtype=np.uint64)).ravel().view(np.int64)
+    return piece_keys(pieces.reshape(len(batch), parts, -1), numbers(batch["id"]))
+
+
+def _deal(groups: int, buckets: np.ndarray, ids: np.ndarray) -> Columns:
     order = np.argsort(buckets)
     memberships = np.empty(len(buckets), _MEMBERSHIP)
     memberships["bucket"] = buckets[order]
-    memberships["id"] = ids = numbers(batch["id"])[order // parts]
+    memberships["id"] = ids = ids[order]
     runs = run_bounds(memberships["bucket"])
     memberships["shared"] = np.repeat(np.diff(runs) > 1, np.diff(runs))
     # One item per batch speaks for a bucket. The others may go anywhere, so no bucket is hot.

@@ -13,10 +13,10 @@ from starcast.llm.edit_distance import edit_distance, is_within
 from starcast.llm.line_dedup import (
     DEFAULT_MATCHING,
     LineMatching,
+    _HeldLines,
     normalised_lines,
     remove_repeated_lines,
     simhash_blocks,
-    whole_simhashes,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, levenshtein, prose, smallest_linked
 from tests.support import assert_same_rows
@@ -34,22 +34,24 @@ def reworded(line, changes):
     return " ".join(words)
 
 
-def blocks(lines, matching=DEFAULT_MATCHING):
-    return simhash_blocks(normalised_lines(pa.array(lines))[2], matching).view(np.uint32)
+def misspelled(line, changes):
+    words = line.split()
+    for at in random.Random(line).sample(range(len(words)), changes):
+        words[at] = mistyped(words[at], at)
+    return " ".join(words)
 
 
-def sketches(lines):
-    _, normalised, words = normalised_lines(pa.array(lines))
-    return normalised.to_pylist(), blocks(lines), whole_simhashes(words)
+def blocks(lines, matching=DEFAULT_MATCHING):
+    return simhash_blocks(normalised_lines(pa.array(lines))[2], matching).view(np.uint32)
 
 
 def brute_force(rows):
     lines = {(n, at): line for n, text in rows for at, line in enumerate(text.split("\n"))}
-    counted = [line for line in zip(lines, *sketches(list(lines.values()))) if len(line[1]) >= 10]
+    normalised = normalised_lines(pa.array(lines.values()))[1].to_pylist()
+    counted = [line for line in zip(lines, normalised) if line[1]]
     links = [
         (a, b)
-        for (a, first, blocks_a, x), (b, second, blocks_b, y) in combinations(counted, 2)
-        if (blocks_a == blocks_b).any() and 3 * np.bitwise_count(x ^ y).sum() <= 8 * len(x)
+        for (a, first), (b, second) in combinations(counted, 2)
         if edit_distance(first, second) <= 0.15 * max(len(first), len(second))
     ]
     firsts = smallest_linked(lines, links)
@@ -100,6 +102,32 @@ def test_a_changed_word_is_found_as_by_the_edit_distance_of_all_pairs(spark):
     assert_same_rows(result.collect(), [(n, x * (firsts[n] == n)) for n, x in enumerate(lines)])
 
 
+def test_long_lines_with_many_changes_and_short_lines_with_one_are_found(spark):
+    # The lines and their damage are made up for the test.
+    kinds = [(reworded, 100, 10), (reworded, 200, 20), (reworded, 200, 28)]
+    kinds += [(misspelled, 60, 10), (misspelled, 300, 150), (misspelled, 6, 1)]
+    rows, expected = [], []
+    for n, (change, words, changes) in enumerate(kinds * 20):
+        line = prose(n, words)
+        changed = change(line, changes)
+        similar = edit_distance(line, changed) <= 0.15 * max(len(line), len(changed))
+        rows += [(2 * n, line), (2 * n + 1, changed)]
+        expected += [(2 * n, line), (2 * n + 1, "" if similar else changed)]
+    result = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("length", [20, 100, 2000])
+def test_the_screen_passes_a_line_with_all_allowed_edits_spread_evenly(length):
+    # The line and its damage are made up for the test.
+    line = prose("screen", length)[:length]
+    changed = "".join("é" if at % 20 in (3, 10, 16) else x for at, x in enumerate(line)).encode()
+    other = prose("other", length)[:length]
+    held = _HeldLines(DEFAULT_MATCHING, {}, [other.encode(), line.encode()])
+    assert held.candidates(changed).tolist() == [1]
+    assert held.confirms(1, changed)
+
+
 def test_one_line_of_each_connected_group_stays(spark):
     chain = [prose("chain", 100)]
     for step in range(40):
