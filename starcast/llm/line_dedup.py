@@ -3,10 +3,10 @@
 Lines are normalised, and equal ones are counted as one. The words of each distinct line are dealt
 into parts by their hashes, and each block of its SimHash takes the votes of only some parts. By the
 pigeonhole principle, a few changed words leave the parts of some block untouched, even in a short
-line, where they would flip bits in every block that all words vote on. Many changes touch every block,
-but in a long line they leave some stretches as they were, so every run of a few words is a key too.
-Lines that share a block or a key are linked if their edit similarity is high enough, and of each
-connected group only the first stays.
+line, where they would flip bits in every block that all words vote on. Many changes touch every
+block, but in a long line they leave some stretches as they were, so every run of a few words is a
+key too. Lines that share a block or a key are linked if their edit similarity is high enough, and
+of each connected group only the first stays.
 """
 
 from collections.abc import Iterator
