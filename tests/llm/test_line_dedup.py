@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starcast.llm import line_linking, linking
 from starcast.llm.edit_distance import edit_distance, is_within
 from starcast.llm.line_dedup import (
     DEFAULT_MATCHING,
@@ -128,6 +129,30 @@ def test_the_screen_passes_a_line_with_all_allowed_edits_spread_evenly(length):
     assert held.confirms(1, changed)
 
 
+def test_the_screen_loses_no_line_whose_edits_shift_it():
+    # The lines and their damage are made up for the test.
+    lines = ["".join(random.Random(n).choices("abcdefgé日本 ", k=10 + 3 * n)) for n in range(200)]
+    held = _HeldLines(DEFAULT_MATCHING, {}, [line.encode() for line in lines])
+    for position, line in enumerate(lines):
+        cut, added = int(0.15 * len(line)), int(0.15 / 0.85 * len(line))
+        spread = "".join(x for at, x in enumerate(line) if at % 4 or at >= 4 * cut)
+        padded = "".join(x + "#" * (at % 4 == 1 and at < 4 * added) for at, x in enumerate(line))
+        for changed in (line[cut:], line[:-cut], "#" * added + line, spread, padded):
+            assert position in held.candidates(changed.encode())
+
+
+def test_lines_around_a_common_phrase_are_verified_in_shares_without_loss(spark, monkeypatch):
+    # The lines and their damage are made up for the test.
+    monkeypatch.setattr(line_linking, "MIN_SHUFFLED_BYTES", 12_000)
+    monkeypatch.setattr(linking, "STREAMED_ITEMS", 50)
+    tails = [prose(n, 8 + n % 9) for n in range(60)]
+    tails += [misspelled(tail, len(tail.split())) for tail in tails[:30]]
+    rows = [(n, f"{prose('phrase', 8)} {tail}") for n, tail in enumerate(tails)]
+    result = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect()
+    assert_same_rows(result, brute_force(rows))
+    assert sum(not text for _, text in result) == 30
+
+
 def test_one_line_of_each_connected_group_stays(spark):
     chain = [prose("chain", 100)]
     for step in range(40):
