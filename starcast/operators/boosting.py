@@ -1,21 +1,26 @@
-"""Boosted regression trees on stars, trained and applied by MLlib across the cluster."""
+"""Boosted regression trees on stars, grown from sums across the cluster and applied by MLlib."""
 
 import logging
 import math
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Any
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.binned_rows import BinnedRows, Draw
 from starcast.operators.ratings import PAIR
-from starcast.operators.trees import Node, read_trees
+from starcast.operators.tree_growth import SplitRules, add_tree, bin_thresholds
+from starcast.operators.trees import FittedNode, Node, as_model, read_trees
 from starcast.sources.scratch import materialize_and_measure
 
 logger = logging.getLogger(__name__)
@@ -27,8 +32,11 @@ MISSING = -sys.float_info.max
 UNTRAINED_STARS = 3.0
 
 # Every level of a tree is a Spark job, so tasks should be neither tiny nor too large to cache.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 250_000
+MAX_ROWS_PER_TASK = 4_000_000
+
+# As in MLlib, the borders of the bins come from about this many rows. All rows then train.
+THRESHOLD_ROWS = 10_000
 
 _PREDICTED = "predicted_stars"
 
@@ -61,28 +69,33 @@ class BoostingSettings:
             raise ValueError("rounds must be at least 1")
         if not 0 < self.learning_rate < 2:
             raise ValueError("training stalls or diverges unless learning_rate is between 0 and 2")
+        if not (0 < self.row_share <= 1 and self.feature_share > 0):
+            raise ValueError("row_share and feature_share must be shares above 0")
+        if self.max_bins < 2 or self.min_leaf_rows < 1 or self.max_depth < 0:
+            raise ValueError("trees need two bins, a row per leaf and a depth of 0 or more")
 
-    def learner(self, training_rows: int) -> GBTRegressor:
-        """MLlib's boosting with the nearest parameters.
-
-        It fits each tree to twice the residual, so the step is halved and the gain is fourfold. It
-        measures gain per row, so the threshold is scaled to a mean node of the last level.
-        """
+    def split_rules(self, training_rows: int) -> SplitRules:
+        """Gain is measured per row, so its threshold is scaled to a mean node of the last level."""
         node_rows = max(1.0, training_rows * self.row_share / 2 ** (self.max_depth - 1))
-        return GBTRegressor(
-            labelCol="stars",
-            predictionCol=_PREDICTED,
-            lossType="squared",
-            maxIter=self.rounds,
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(self.feature_share) if self.feature_share < 1 else "all",
-            minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=4 * self.min_split_gain / node_rows,
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
+        min_gain = self.min_split_gain / node_rows
+        return SplitRules(self.max_depth, self.feature_share, self.min_leaf_rows, min_gain)
+
+    def model_parameters(self) -> dict[str, Any]:
+        """What MLlib's model records of these settings. Its step is half of the learning rate."""
+        return {
+            "labelCol": "stars",
+            "predictionCol": _PREDICTED,
+            "lossType": "squared",
+            "impurity": "variance",
+            "maxIter": self.rounds,
+            "stepSize": self.learning_rate / 2,
+            "maxDepth": self.max_depth,
+            "subsamplingRate": float(self.row_share),
+            "featureSubsetStrategy": str(self.feature_share) if self.feature_share < 1 else "all",
+            "minInstancesPerNode": self.min_leaf_rows,
+            "maxBins": self.max_bins,
+            "seed": self.seed,
+        }
 
 
 # The model of the main job and of every job that stands in for it or reports on it. The effects of
@@ -125,25 +138,35 @@ class StarModel:
 
     @classmethod
     def train(cls, training: TrainingSet, settings: BoostingSettings) -> "StarModel":
-        """Fit trees to ``stars``. Rows are laid out by line, so stored order has no influence."""
+        """Fit trees to ``stars``. Rows are drawn by line, so stored order has no influence."""
         rows, features = training.rows, list(training.features)
         spark = rows.sparkSession
         if not training.size:
             logger.warning("no training rows: every prediction will be %s stars", UNTRAINED_STARS)
             rows = spark.createDataFrame([{"stars": UNTRAINED_STARS}], rows.schema)
-        tasks = _task_count(training.size, spark.sparkContext.defaultParallelism)
-        laid_out = rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
-        learner = settings.learner(training.size)
+        aside = F.lit(False)
         if settings.stopping_share:
-            aside = F.pmod(F.xxhash64(*PAIR), F.lit(1000)) < 1000 * settings.stopping_share
-            if rows.select(aside).distinct().count() == 2:
-                laid_out = laid_out.withColumn("aside", aside)
-                learner.setValidationIndicatorCol("aside").setParams(validationTol=0.0)
+            chosen = F.pmod(F.xxhash64(*PAIR), F.lit(1000)) < 1000 * settings.stopping_share
+            if rows.select(chosen).distinct().count() == 2:
+                aside = chosen
             else:
                 # With so few rows, nothing can show that a second tree helps.
-                learner.setMaxIter(1)
+                settings = replace(settings, rounds=1, stopping_share=0.0)
+        rows, size = rows.fillna(MISSING, features), max(training.size, 1)
+        values = [F.col(name).cast("double") for name in features]
+        enough = max(THRESHOLD_ROWS, settings.max_bins**2)
+        sample = rows.where(F.pmod(F.xxhash64("line_no"), F.lit(size)) < enough).select(values)
+        thresholds = [
+            bin_thresholds(column.to_numpy(), settings.max_bins)
+            for column in sample.toArrow().columns
+        ]
+        keys = F.hash("line_no").alias("row_key"), aside.alias("aside")
+        examples = rows.select(F.col("stars").cast("double"), *keys, *values)
+        tasks = _task_count(size, spark.sparkContext.defaultParallelism)
+        with closing(BinnedRows(examples, size, thresholds, tasks)) as binned:
+            trees = _boost(binned, settings, settings.split_rules(size))
         assembler = VectorAssembler(inputCols=features, outputCol="features")
-        boosted = learner.fit(assembler.transform(laid_out.fillna(MISSING, features)))
+        boosted = as_model(spark, trees, thresholds, settings.model_parameters())
         return cls(PipelineModel([assembler, boosted]))
 
     @classmethod
@@ -211,5 +234,29 @@ class StarModel:
         return self.pipeline.stages[0].transform(rows.fillna(MISSING, self.features))
 
 
+def _boost(
+    rows: BinnedRows, settings: BoostingSettings, rules: SplitRules
+) -> list[dict[int, FittedNode]]:
+    """One tree per round, each fitted to what all earlier ones left. The first counts in full."""
+    chance = np.random.default_rng(settings.seed % 2**64)
+    trees: list[dict[int, FittedNode]] = []
+    lowest_error, helpful = math.inf, 0
+    while len(trees) < settings.rounds or settings.stopping_share:
+        draw = Draw(settings.row_share, *chance.integers(2**32, size=2).tolist())
+        [root], error = rows.sums({}, [1], draw)
+        if settings.stopping_share and trees:
+            if error < lowest_error:
+                lowest_error, helpful = error, len(trees)
+            if error > lowest_error or len(trees) == settings.rounds:
+                return trees[:helpful]
+        if not root.any():
+            # Of very few rows, none may have been drawn.
+            [root], _ = rows.sums({}, [1], draw := Draw())
+        rate = settings.learning_rate if trees else 1.0
+        trees.append(add_tree(rows, root, draw, rate, rules, chance))
+    return trees
+
+
 def _task_count(rows: int, cores: int) -> int:
-    return max(1, min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), rows // MAX_ROWS_PER_TASK)
+    waves = math.ceil(rows / (cores * MAX_ROWS_PER_TASK))
+    return min(waves * cores, math.ceil(rows / MIN_ROWS_PER_TASK))

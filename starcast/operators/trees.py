@@ -1,13 +1,32 @@
 """The trees of a boosted model as plain nodes."""
 
+import json
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from typing import Any, NamedTuple
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from starcast.sources import files
+from starcast.sources.scratch import fresh_path, short_lived
 
 _SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
+# The two tables of a saved MLlib ensemble.
+_SAVED_TREES = "_1 int, _2 string, _3 double"
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id: int, prediction: double, impurity: double,"
+    " impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int,"
+    " rightChild: int, split: struct<featureIndex: int,"
+    " leftCategoriesOrThreshold: array<double>, numCategories: int>>"
+)
+
 
 class Node(NamedTuple):
     """A split or a leaf. The root has number 1, and node n has the children 2n and 2n + 1.
@@ -31,6 +50,46 @@ class Node(NamedTuple):
         return [self.number >> steps for steps in range(self.number.bit_length())]
 
 
+class FittedNode(NamedTuple):
+    """A node's drawn rows and its value as a leaf; for a split, its gain, feature and threshold.
+
+    The ``split`` names both by their positions.
+    """
+
+    rows: int
+    value: float
+    gain: float = -1.0
+    split: tuple[int, int] | None = None
+
+
+def as_model(
+    spark: SparkSession,
+    trees: Sequence[Mapping[int, FittedNode]],
+    thresholds: Sequence[Sequence[float]],
+    parameters: Mapping[str, Any],
+) -> GBTRegressionModel:
+    """MLlib's model for trees by node number, through its saved form, the only way to make one."""
+
+    def metadata(kind: str, values: Mapping[str, Any], **sizes: int) -> str:
+        head = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": f"{kind}_{uuid4().hex}"}
+        version = {"timestamp": 0, "sparkVersion": spark.version}
+        return json.dumps(head | version | {"paramMap": values, "defaultParamMap": {}} | sizes)
+
+    described = [(n, metadata("DecisionTreeRegressionModel", {}), 1.0) for n in range(len(trees))]
+    nodes = [(n, node) for n, tree in enumerate(trees) for node in _saved_nodes(tree, thresholds)]
+    sizes = {"numFeatures": len(thresholds), "numTrees": len(trees)}
+    contents = {
+        "metadata": metadata("GBTRegressionModel", parameters, **sizes).encode(),
+        "treesMetadata": _as_parquet(described, _SAVED_TREES),
+        "data": _as_parquet(nodes, _SAVED_NODES),
+    }
+    with short_lived(spark):
+        path = fresh_path(spark, "trees")
+        for name, content in contents.items():
+            files.write_bytes(spark, f"{path}/{name}/part-00000", content)
+        return GBTRegressionModel.read().session(spark).load(path)
+
+
 def read_trees(model: GBTRegressionModel, features: Sequence[str]) -> list[list[Node]]:
     """Read all trees from the model's description, the only form in which PySpark shows nodes."""
     described = _SPLIT_OR_LEAF.finditer(model.toDebugString)
@@ -46,3 +105,23 @@ def read_trees(model: GBTRegressionModel, features: Sequence[str]) -> list[list[
                 nodes.append(Node(number, leaf_value=weight * float(value)))
         trees.append(nodes)
     return trees
+
+
+def _saved_nodes(
+    tree: Mapping[int, FittedNode], thresholds: Sequence[Sequence[float]]
+) -> Iterator[tuple]:
+    """The nodes in preorder. Nothing reads their impurity, which is left at zero."""
+    ids = {number: position for position, number in enumerate(sorted(tree, key=bin))}
+    for number, position in ids.items():
+        rows, value, gain, split = tree[number]
+        children = ids.get(2 * number, -1), ids.get(2 * number + 1, -1)
+        rule = (split[0], [thresholds[split[0]][split[1]]], -1) if split else (-1, [], -1)
+        moments = [rows * value**power for power in range(3)]
+        yield position, value, 0.0, moments, rows, gain, *children, rule
+
+
+def _as_parquet(rows: list[tuple], schema: str) -> bytes:
+    layout = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    content = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_struct_array(pa.array(rows, layout)), content)
+    return content.getvalue().to_pybytes()
