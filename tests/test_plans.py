@@ -49,6 +49,23 @@ def test_only_the_sums_of_a_lone_pair_s_neighbours_are_added_up(spark, small):
     assert co_ratings.stats_for(matrix, pair, None, 1).count() == history
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        neighbors.co_rating_stats,
+        neighbors.pearson_similarities,
+        neighbors.business_top_similar,
+        on_test_pairs(pearson.neighbors),
+    ],
+    ids=["sums", "similarities", "businesses", "pairs"],
+)
+def test_co_ratings_are_shuffled_as_stripes_and_not_as_partial_sums(spark, small, capsys, job):
+    with settings(spark, AS_IF_LARGE):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(job(spark, small), capsys))
+    assert any("stars_b" in columns for columns in shuffled)
+    assert not any("sum#" in columns for columns in shuffled)
+
+
 def test_invalid_ratings_are_filtered_in_the_scan(spark, small, capsys):
     plan = plan_of(ratings.ratings_latest(spark, small), capsys)
     [pushed] = re.findall("PushedFilters: .*", plan)
