@@ -6,7 +6,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from starcast.operators import factors
+from starcast.operators import factors, rating_blocks
 from starcast.plans import models
 from tests.support import (
     assert_same_rows,
@@ -105,3 +105,19 @@ def test_factors_learn_tastes_that_offsets_cannot(spark, tmp_path):
 def test_nothing_is_fitted_without_ratings(spark, empty):
     assert models.rating_bias_fit(spark, empty).isEmpty()
     assert models.latent_factor_predictions(spark, empty).isEmpty()
+
+
+def test_factors_are_the_same_however_the_ratings_are_dealt(spark, monkeypatch):
+    residuals = spark.range(600).selectExpr(
+        "string(id DIV 3) AS user_id",
+        "if(id % 3 = 0, 'hot', string(id % 50)) AS business_id",
+        "hash(id) / 1e9 AS residual",
+    )
+
+    def fitted():
+        sides = factors.fit_factors(residuals, factors.FactorSettings(rank=3, sweeps=2))
+        return np.array([vector for side in sides for _, vector in sorted(side.collect())])
+
+    expected = fitted()
+    monkeypatch.setattr(rating_blocks, "MAX_BLOCK_RATINGS", 200)
+    assert fitted() == pytest.approx(expected, abs=1e-6)
