@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import clamp_stars
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.minhash import Banding, signatures
-from starcast.operators.neighbors import NUMBERED_PAIR, candidate_neighbors, per_pair
+from starcast.operators.neighbors import (
+    NUMBERED_PAIR,
+    candidate_neighbors,
+    numbered_targets,
+    per_pair,
+)
 from starcast.operators.pearson import COLD_STARS, NEIGHBOR_COUNT
 from starcast.operators.ratings import PAIR, user_means
 from starcast.operators.skew import lookup, top_k
@@ -44,15 +49,19 @@ def predict(
     profiles = materialize(matrix.businesses.join(buckets, "business_id"))
     hashed = lookup(matrix.ratings, profiles.select(buckets.columns), "business_id")
     shared = F.size(F.array_intersect("target_buckets", "neighbor_buckets"))
+    with_buckets = replace(matrix, ratings=hashed, businesses=profiles)
+    targets = numbered_targets(with_buckets, pairs)
     proposed = (
-        candidate_neighbors(replace(matrix, ratings=hashed, businesses=profiles), pairs)
+        candidate_neighbors(with_buckets, targets)
         .where("arrays_overlap(target_buckets, neighbor_buckets)")
         .withColumn("similarity", F.pow(shared / banding.bands, 1 / banding.band_size))
     )
     shift = f"sum(similarity * (stars - neighbor_mean)) / (sum(similarity) + {PRIOR_WEIGHT}D)"
+    # The candidates already lie by user, so ranking them under this key takes no shuffle.
+    keys = ["user_id", *NUMBERED_PAIR]
     shifts = per_pair(
-        matrix,
-        top_k(proposed, NUMBERED_PAIR, [F.desc("similarity"), "neighbor_no"], k, "neighbor_rank"),
+        targets,
+        top_k(proposed, keys, [F.desc("similarity"), "neighbor_no"], k, "neighbor_rank"),
         F.expr(shift).alias("shift"),
         F.count("*").alias("neighbors"),
     )

@@ -114,3 +114,12 @@ def test_rankings_are_trimmed_before_the_shuffle_and_hold_across_partitions(
         result = job(spark, odd)
         assert re.search(r"row_number\(\), 15, Partial", plan_of(result, capsys))
         assert_matches_sql(result, odd, statement)
+
+
+@pytest.mark.parametrize("operator", [pearson.neighbors, centered.neighbors])
+def test_candidates_travel_without_the_ids_of_their_pair(spark, small, capsys, operator):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(on_test_pairs(operator)(spark, small), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    [candidates] = (x for x in shuffled if "neighbor_id" in x and "business_a" in x)
+    assert "user_id" not in candidates and "business_id" not in candidates
