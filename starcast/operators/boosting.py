@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starcast.operators.binned_rows import BinnedRows, Draw, Level, Sums
 from starcast.operators.ratings import PAIR
 from starcast.operators.tree_growth import SplitRules, bin_thresholds, grow_tree
+from starcast.operators.tree_passes import squared_errors
 from starcast.operators.trees import FittedNode, Node, as_model, read_trees
 from starcast.sources.scratch import materialize_and_measure
 
@@ -221,9 +222,7 @@ class StarModel:
 
     def squared_error_by_round(self, rows: DataFrame) -> list[float | None]:
         """The mean squared error on labelled rows with the first 1, 2, ... trees, in one pass."""
-        if rows.isEmpty():
-            return [None] * self.boosted.getNumTrees
-        return list(self.boosted.evaluateEachIteration(self._vectors(rows), "squared"))
+        return squared_errors(self.trees, rows.fillna(MISSING, self.features), self.features)
 
     def importances(self, training: TrainingSet) -> dict[str, float]:
         """Each feature's share of the squared error that the trees remove from the training rows.

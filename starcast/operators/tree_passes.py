@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.binned_rows import Step
 from starcast.operators.trees import Node
 from starcast.shipping import ship_library
 
@@ -36,6 +37,43 @@ def node_counts(
     return counts
 
 
+def squared_errors(
+    trees: Sequence[Sequence[Node]], rows: DataFrame, features: Sequence[str]
+) -> list[float | None]:
+    """The mean squared error against ``stars`` of the first 1, 2, ... trees; null without rows."""
+    ship_library(rows.sparkSession)
+    steps = [_as_step(tree, features) for tree in trees]
+    summed = _as_doubles(rows, [*features, "stars"]).mapInArrow(
+        partial(_sum_errors, steps), "tree long, error double, rows long"
+    )
+    means = dict(summed.groupBy("tree").agg(F.expr("try_divide(sum(error), sum(rows))")).collect())
+    return [means.get(position) for position in range(len(trees))]
+
+
+def _as_step(tree: Sequence[Node], features: Sequence[str]) -> Step:
+    step = Step({}, np.zeros(max(node.number for node in tree) + 1))
+    for node in tree:
+        if node.is_leaf:
+            step.values[node.number] = node.leaf_value
+        else:
+            step.splits[node.number] = features.index(node.feature), node.threshold
+    return step
+
+
+def _sum_errors(
+    steps: Sequence[Step], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    errors, rows = np.zeros(len(steps)), np.zeros(len(steps), np.int64)
+    for batch in batches:
+        columns = np.array([column.to_numpy() for column in batch.columns])
+        residuals = columns[-1]
+        for position, step in enumerate(steps):
+            residuals -= step.predict(columns)
+            errors[position] += np.square(residuals).sum()
+        rows += len(batch)
+    yield pa.record_batch({"tree": np.arange(len(steps)), "error": errors, "rows": rows})
+
+
 def _as_doubles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*(F.col(name).cast("double") for name in names))
 

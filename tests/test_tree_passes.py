@@ -27,3 +27,9 @@ def test_every_node_of_unlike_trees_counts_its_rows(spark):
         {1: 20_004, 2: 10_002, 3: 10_002, 6: 5001, 7: 5001},
         {1: 20_004, 2: 10_002, 3: 10_002, 4: 5001, 5: 5001},
     ]
+
+
+def test_the_error_after_each_tree_is_that_of_the_trees_so_far(spark):
+    rows = rows_of(spark)
+    assert tree_passes.squared_errors(TREES, rows, ["x", "y"]) == [0.75, 0.0, 0.0625]
+    assert tree_passes.squared_errors(TREES, rows.where("x < 0"), ["x", "y"]) == [None] * 3
