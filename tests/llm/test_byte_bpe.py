@@ -7,8 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from starcast.llm import queries
+from starcast.llm import byte_bpe, queries
 from starcast.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 from starcast.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -69,3 +70,13 @@ def test_vocabularies_that_merges_cannot_make_are_refused(spark):
         ByteBpe({b"a": 0})
     with pytest.raises(ValueError, match="no sequence of merges"):
         encode_documents(documents(spark, []), ByteBpe(BYTES | {b"abc": 256}))
+
+
+def test_a_merge_renews_the_pairs_on_both_sides_even_at_the_ends_of_a_word(spark):
+    merges = F.expr("map('1 1', 4, '4 2', 5, '3 5', 6, '4 4', 7)")
+    expected = {(1,): [1], (1, 1, 1): [4, 1], (1, 1, 1, 1): [7], (3, 1, 1, 2, 3): [6, 3], (): []}
+    words = spark.createDataFrame([(list(ids),) for ids in expected], "ids array<int>")
+    merged = byte_bpe._fold_short_word(
+        words.ids, words.ids, lambda left, right: merges[F.concat_ws(" ", left, right)], 8
+    )
+    assert {tuple(ids): found for ids, found in words.select("ids", merged).collect()} == expected
