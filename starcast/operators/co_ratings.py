@@ -4,8 +4,8 @@ Ordinary users have a bounded history, so each adds a bounded number of rows. A
 paired with itself only where those pairs are the result. Otherwise it is probed for the business
 pairs that are wanted, which gives the same sums.
 
-Sums that are results in themselves name their businesses by id. Those that only feed predictions
-and rankings use the matrix's business numbers.
+Co-ratings travel under the matrix's business numbers. Sums that are results in themselves then
+get the ids of their businesses.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators import stripes
+from starcast.operators import pair_tiles, stripes
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup, salted_join, top_k
@@ -34,20 +34,20 @@ TERMS = {
 }
 
 _FACTS = ["business_id", "stars"]
-_COUNTERPARTS = [BUSINESS_PAIR, ["mean_a", "mean_b"], ["sum_x", "sum_y"], ["sum_xx", "sum_yy"]]
+_COUNTERPARTS = [BUSINESS_PAIR, ["sum_x", "sum_y"], ["sum_xx", "sum_yy"]]
 
 
 def co_rating_stats(matrix: RatingMatrix) -> DataFrame:
     """By id, the sums of every two different businesses with a common rater."""
-    return _all_sums(matrix, _FACTS)
+    return _all_sums(matrix, ["business_id"])
 
 
 def stats_with_means(matrix: RatingMatrix) -> DataFrame:
     """The ``co_rating_stats`` with the businesses' ``mean_a`` and ``mean_b``.
 
-    The means ride along with the ratings, so the far larger table of pairs is never joined.
+    The means arrive with the ids, so the far larger table of pairs is never joined.
     """
-    return _all_sums(matrix, [*_FACTS, "business_mean"])
+    return _all_sums(matrix, ["business_id", "business_mean"])
 
 
 def frequent_pair_stats(matrix: RatingMatrix, min_common: int) -> DataFrame:
@@ -167,10 +167,10 @@ def changed_terms(histories: RatingMatrix) -> DataFrame:
     )
 
 
-def add_up(terms: DataFrame, min_common: int = 1, keep: Sequence[str] = ()) -> DataFrame:
-    """Total terms or partial sums per pair of businesses; ``keep`` names facts of the pair."""
+def add_up(terms: DataFrame, min_common: int = 1) -> DataFrame:
+    """Total terms or partial sums per pair of businesses."""
     totals = (F.expr(f"sum({name}) AS {name}") for name in TERMS)
-    sums = terms.groupBy(*BUSINESS_PAIR, *keep).agg(*totals)
+    sums = terms.groupBy(BUSINESS_PAIR).agg(*totals)
     return sums.where(F.col("common_raters") >= min_common) if min_common > 1 else sums
 
 
@@ -182,24 +182,24 @@ def _all_terms(matrix: RatingMatrix) -> DataFrame:
 
 
 def _all_sums(matrix: RatingMatrix, facts: Sequence[str]) -> DataFrame:
-    """The sums of every two different businesses that one user rated."""
+    """The sums and some ``facts`` of every two different businesses that one user rated."""
+    matrix = matrix.numbered()
     short, long_pairs = matrix.short_histories(), 0
     if matrix.long_users is not None:
         [long_pairs] = matrix.long_users.agg(F.expr("sum(key_rows * key_rows / 2)")).first()
     tasks = stripes.task_count(short, long_pairs)
-    packed = stripes.packed(stripes.of_histories(short, facts, tasks, with_self=False), facts)
+    packed = stripes.packed(stripes.of_histories(short, _FACTS, tasks, with_self=False), _FACTS)
     if long_pairs:
-        entries = matrix.long_histories().select("user_id", stripes.entry(facts))
+        entries = matrix.long_histories().select("user_id", stripes.entry(_FACTS))
         pairs = matrix.join_by_user(*(entries.toDF("user_id", x) for x in "ab"), "b.business_id")
         singles = pairs.where("a < b").selectExpr("a", "array(b) AS partners")
-        packed = packed.unionByName(stripes.packed(singles, facts))
-    return _stripe_sums(packed, tasks)
+        packed = packed.unionByName(stripes.packed(singles, _FACTS))
+    return pair_tiles.named_sums(packed, matrix.businesses, facts, tasks)
 
 
 def _stripe_sums(packed: DataFrame, tasks: int, min_common: int = 1) -> DataFrame:
     """Total packed stripes per pair, and only then put the smaller business first."""
-    means = [name for name in packed.columns if name.startswith("mean_")]
-    sums = add_up(_with_terms(stripes.gathered(packed, tasks)), min_common, means)
+    sums = add_up(_with_terms(stripes.gathered(packed, tasks)), min_common)
     other = dict(_COUNTERPARTS) | {second: first for first, second in _COUNTERPARTS}
     return sums.selectExpr(
         *(
