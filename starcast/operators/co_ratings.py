@@ -257,8 +257,13 @@ def _short_sums(matrix: RatingMatrix, min_common: int) -> DataFrame:
     if matrix.pair_sums is None:
         short = matrix.numbered().short_histories()
         tasks = stripes.task_count(short)
-        whole = stripes.of_histories(short, _FACTS, tasks, with_self=True)
-        return _stripe_sums(stripes.packed(whole, _FACTS), tasks, needed)
+        packed = stripes.packed(stripes.of_histories(short, _FACTS, tasks, with_self=True), _FACTS)
+        numbers = matrix.businesses.withColumn("business_id", F.col("business_no"))
+        if matrix.long_users is None:
+            return pair_tiles.named_sums(packed, numbers, ["business_id"], tasks, needed)
+        sums = pair_tiles.named_sums(packed, numbers, ["business_id", MARKS], tasks, needed)
+        may_gain = may_share_long_rater("marks_a", "marks_b")
+        return sums.where(f"common_raters >= {min_common} OR {may_gain}").drop("marks_a", "marks_b")
     if min_common < matrix.pair_sums_min_common:
         raise ValueError(f"the stored sums start at {matrix.pair_sums_min_common} common raters")
     return matrix.pair_sums.where(F.col("common_raters") >= needed)

@@ -26,3 +26,7 @@ def test_only_candidates_that_it_may_hold_are_probed(spark, matrix, monkeypatch)
     targets = [("across", "a"), ("outside", "b")]
     pearson.neighbors(matrix, spark.createDataFrame(targets, "user_id string, business_id string"))
     assert [different_pairs(matrix, rows) for rows in asked] == [{"ac"}]
+
+
+def test_sums_of_one_common_rater_are_stored_only_where_it_may_add_another(matrix):
+    assert different_pairs(matrix, pearson.prepare(matrix).pair_sums) == {"ab"}
