@@ -186,3 +186,12 @@ def test_banding_follows_the_threshold():
     assert Banding.for_threshold(0.9).bands < Banding.for_threshold(0.5).bands
     with pytest.raises(ValueError):
         Banding.for_threshold(0)
+
+
+def test_the_screen_keeps_a_pair_at_the_threshold_and_drops_slight_overlaps(spark):
+    spans = {"base": range(90), "half": range(30, 120), "slight": range(-70, 20)}
+    rows = [(f"u{user}", name) for name, users in spans.items() for user in users]
+    raters = spark.createDataFrame(rows, "user_id string, business_id string")
+    pairs = [("base", "half", 90, 90), ("base", "slight", 90, 90)]
+    candidates = spark.createDataFrame(pairs, jaccard.CANDIDATE)
+    assert jaccard.CopyGroups.find(raters).screen(candidates, 0.5).collect() == pairs[:1]
