@@ -33,6 +33,9 @@ TERMS = {
     "sum_xy": "{x} * {y}",
 }
 
+# A batch of more users is not narrowed to, since their ids may not fit a broadcast.
+MAX_NARROWED_USERS = 100_000
+
 _FACTS = ["business_id", "stars"]
 _COUNTERPARTS = [BUSINESS_PAIR, ["sum_x", "sum_y"], ["sum_xx", "sum_yy"]]
 
@@ -103,12 +106,15 @@ def narrowed_to(matrix: RatingMatrix, pairs: DataFrame) -> RatingMatrix:
     """The part of a matrix ``with_pair_sums`` that it takes to score some pairs.
 
     Their ids are stored first. Spark then knows when they are few enough to broadcast, and for a
-    small batch the matrix is only scanned, not shuffled.
+    small batch the matrix is only scanned, not shuffled. A large batch gets the whole matrix,
+    because picking its part would shuffle as much as scoring does.
     """
     users = pairs.select("user_id")
     if matrix.long_users is not None:
         users = users.unionByName(matrix.long_users.select("user_id"))
     users = materialize(users.distinct())
+    if users.count() > MAX_NARROWED_USERS:
+        return matrix
     ratings = materialize(lookup(matrix.ratings, users, "user_id", "left_semi"))
     targets = matrix.businesses.join(pairs.select("business_id").distinct(), "business_id")
     involved = targets.select("business_no").union(ratings.select("business_no"))
