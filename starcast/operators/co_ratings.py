@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators import pair_tiles, stripes
+from starcast.operators import long_raters, pair_tiles, stripes
 from starcast.operators.matrix import MARKS, RatingMatrix, may_share_long_rater
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup, salted_join, top_k
@@ -210,17 +210,14 @@ def _all_terms(matrix: RatingMatrix) -> DataFrame:
 def _all_sums(matrix: RatingMatrix, facts: Sequence[str]) -> DataFrame:
     """The sums and some ``facts`` of every two different businesses that one user rated."""
     matrix = matrix.numbered()
-    short, long_pairs = matrix.short_histories(), 0
+    short, businesses, long_pairs = matrix.short_histories(), matrix.businesses, 0
     if matrix.long_users is not None:
         [long_pairs] = matrix.long_users.agg(F.expr("sum(key_rows * key_rows / 2)")).first()
+        raters = long_raters.by_business(matrix.long_histories())
+        businesses = lookup(businesses, raters, "business_no")
     tasks = stripes.task_count(short, long_pairs)
     packed = stripes.packed(stripes.of_histories(short, _FACTS, tasks, with_self=False), _FACTS)
-    if long_pairs:
-        entries = matrix.long_histories().select("user_id", stripes.entry(_FACTS))
-        pairs = matrix.join_by_user(*(entries.toDF("user_id", x) for x in "ab"), "b.business_id")
-        singles = pairs.where("a < b").selectExpr("a", "array(b) AS partners")
-        packed = packed.unionByName(stripes.packed(singles, _FACTS))
-    return pair_tiles.named_sums(packed, matrix.businesses, facts, tasks)
+    return pair_tiles.named_sums(packed, businesses, facts, tasks)
 
 
 def _stripe_sums(packed: DataFrame, tasks: int, min_common: int = 1) -> DataFrame:

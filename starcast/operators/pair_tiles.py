@@ -2,11 +2,12 @@
 
 Businesses are dealt into groups by number, and a tile holds the pairs of two groups. Co-ratings
 reach their tile as compressed columns of numbers. Ids and means reach it once per business, and a
-tile has so few different ones that a table written from it stores them as a dictionary.
+tile has so few different ones that a table written from it stores them as a dictionary. Long
+histories reach it with their businesses too, and are paired only there.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,33 +15,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators import stripes
+from starcast.operators import long_raters, stripes
+from starcast.operators.long_raters import LONG_RATERS
 from starcast.shipping import ship_library
 
 _COLUMNS = {"business_a": np.int64, "business_b": np.int64, "stars_a": float, "stars_b": float}
-_PIECE = ", ".join(["tile long", "pairs long", *(f"{name} binary" for name in _COLUMNS)])
+_PIECE = ", ".join(["tile int", "pairs long", *(f"{name} binary" for name in _COLUMNS)])
 _SUMS = ("sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 _ROWS_AT_ONCE = 20_000
 
+# Makes rows of a tile's businesses, the two places of each pair among them, and the pairs' sums.
+Describe = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
+
+# The key of each one's pair within the tile, and its stars for both businesses.
+_CoRatings = tuple[np.ndarray, ...]
+
 
 def named_sums(
     packed: DataFrame, businesses: DataFrame, facts: Sequence[str], tasks: int, min_common: int = 1
 ) -> DataFrame:
-    """Total ``stripes.packed`` by number per pair, with the ``facts`` of its smaller id first."""
+    """Total ``stripes.packed`` by number per pair, with the ``facts`` of its smaller id first.
+
+    If the businesses list their ``LONG_RATERS``, the co-ratings of those count as well.
+    """
     ship_library(packed.sparkSession)
     groups, at_once = math.ceil(math.sqrt(tasks)), 2 * stripes.PAIRS_PER_TASK
     pieces = packed.select(*_COLUMNS).mapInArrow(partial(_pieces, groups, at_once), _PIECE)
-    own, others = f"business_no % {groups}", f"sequence(0, {groups - 1})"
+    own, others = f"int(business_no % {groups})", f"sequence(0, {groups - 1})"
     tiles = F.expr(
         f"array_union(transform({others}, other -> {own} * {groups} + other),"
         f" transform({others}, other -> other * {groups} + {own}))"
     )
-    members = businesses.select(F.explode(tiles).alias("tile"), "business_no", *facts)
+    carried = [*facts, LONG_RATERS] if LONG_RATERS in businesses.columns else facts
+    members = businesses.select(F.explode(tiles).alias("tile"), "business_no", *carried)
+    # Hashing would put several tiles in one file, and their ids would overflow its dictionaries.
+    pieces, members = (x.repartitionById(groups**2, "tile") for x in (pieces, members))
+    members = members.selectExpr(
+        "*", f"tile DIV {groups} = {own} AS is_a", f"tile % {groups} = {own} AS is_b"
+    )
     kinds = dict(businesses.dtypes)
     named = (f"{_in_pair(name, side)} {kinds[name]}" for name in facts for side in "ab")
     schema = ", ".join([*named, "common_raters long", *(f"{name} double" for name in _SUMS)])
-    pieces, members = (x.repartition(groups**2, "tile").groupBy("tile") for x in (pieces, members))
-    return pieces.cogroup(members).applyInArrow(partial(_tile_sums, at_once, min_common), schema)
+    describe = partial(_named, facts, min_common)
+    together = pieces.groupBy("tile").cogroup(members.groupBy("tile"))
+    return together.applyInArrow(partial(_tile_rows, at_once, describe), schema)
 
 
 def _in_pair(fact: str, side: str) -> str:
@@ -95,32 +113,69 @@ def _pieces(
             tiles, counts = np.unique(tile, return_counts=True)
             if not len(tiles):
                 continue
-            piece = {"tile": tiles, "pairs": counts}
+            piece = {"tile": tiles.astype(np.int32), "pairs": counts}
             for (name, kind), column in zip(_COLUMNS.items(), columns):
                 parts = np.split(column[order].astype(kind), np.cumsum(counts)[:-1])
                 piece[name] = list(map(_compressed, parts))
             yield pa.record_batch(piece)
 
 
-def _tile_sums(at_once: int, min_common: int, pieces: pa.Table, members: pa.Table) -> pa.Table:
-    """Pieces are unpacked in runs, so a pair with very many raters takes no more memory."""
+def _tile_rows(at_once: int, describe: Describe, pieces: pa.Table, members: pa.Table) -> pa.Table:
     members = members.sort_by("business_no").combine_chunks()
+    keys, sums = np.empty(0, np.int64), np.empty((1 + len(_SUMS), 0))
+    for met, x, y in _in_runs(_co_ratings(at_once, pieces, members), at_once):
+        keys, places = np.unique(np.concatenate([keys, met]), return_inverse=True)
+        earlier, sums = sums, np.empty((len(sums), len(keys)))
+        for row, term in enumerate((np.ones(len(x)), x, y, x * x, y * y, x * y)):
+            sums[row] = np.bincount(places, np.concatenate([earlier[row], term]))
+    table = describe(members, *np.divmod(keys, len(members)), sums)
+    return pa.Table.from_batches(table.to_batches(_ROWS_AT_ONCE), table.schema)
+
+
+def _co_ratings(at_once: int, pieces: pa.Table, members: pa.Table) -> Iterator[_CoRatings]:
+    """Those that came in pieces, then those that the members' long raters imply."""
     numbers = members["business_no"].to_numpy()
-    keys, sums = np.empty(0, np.int64), [np.empty(0)] * (1 + len(_SUMS))
     for run in _runs(pieces["pairs"].to_numpy(), at_once):
         a, b, x, y = (_restored(pieces[run], name) for name in _COLUMNS)
-        met = np.searchsorted(numbers, a) * len(numbers) + np.searchsorted(numbers, b)
-        keys, places = np.unique(np.concatenate([keys, met]), return_inverse=True)
-        terms = np.ones(len(x)), x, y, x * x, y * y, x * y
-        sums = [np.bincount(places, np.concatenate(both)) for both in zip(sums, terms)]
-    if min_common > 1:
-        enough = sums[0] >= min_common
-        keys, sums = keys[enough], [total[enough] for total in sums]
+        yield np.searchsorted(numbers, a) * len(numbers) + np.searchsorted(numbers, b), x, y
+    if LONG_RATERS not in members.column_names:
+        return
+    is_a, is_b = members["is_a"].to_numpy(), members["is_b"].to_numpy()
+    for rated, stars in long_raters.by_rater(members[LONG_RATERS]).values():
+        (a, x), (b, y) = ((rated[side[rated]], stars[side[rated]]) for side in (is_a, is_b))
+        first, second = np.nonzero(a[:, None] < b)
+        yield a[first] * len(numbers) + b[second], x[first], y[second]
+
+
+def _in_runs(parts: Iterable[_CoRatings], at_once: int) -> Iterator[_CoRatings]:
+    """Co-ratings are added in runs, so a pair with very many raters takes no more memory."""
+    waiting, pairs = [], 0
+    for part in parts:
+        waiting.append(part)
+        pairs += len(part[0])
+        if pairs >= at_once:
+            yield tuple(map(np.concatenate, zip(*waiting)))
+            waiting, pairs = [], 0
+    if pairs:
+        yield tuple(map(np.concatenate, zip(*waiting)))
+
+
+def _named(
+    facts: Sequence[str],
+    min_common: int,
+    members: pa.Table,
+    a: np.ndarray,
+    b: np.ndarray,
+    sums: np.ndarray,
+) -> pa.Table:
+    """Most pairs have one rater. Those of equal stars go together, so their sums form runs."""
+    kinds = np.where(sums[0] == 1, 32 * sums[1] + 2 * sums[2], 0).astype(np.uint8)
+    order = np.flatnonzero(sums[0] >= min_common)
+    order = order[np.argsort(kinds[order], kind="stable")]
     named = {
-        _in_pair(name, side): members[name].take(places)
-        for name in members.column_names[2:]
-        for side, places in zip("ab", np.divmod(keys, len(numbers)))
+        _in_pair(name, side): members[name].take(places[order])
+        for name in facts
+        for side, places in zip("ab", (a, b))
     }
-    totals = {"common_raters": sums[0].astype(np.int64), **dict(zip(_SUMS, sums[1:]))}
-    table = pa.table(named | totals)
-    return pa.Table.from_batches(table.to_batches(_ROWS_AT_ONCE), table.schema)
+    counts, *totals = sums.take(order, axis=1)
+    return pa.table(named | {"common_raters": counts.astype(np.int64), **dict(zip(_SUMS, totals))})

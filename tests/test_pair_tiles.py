@@ -1,11 +1,16 @@
 """Tables of all business pairs, added up in tiles."""
 
 import re
+from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.operators import stripes
+from starcast.operators.co_ratings import co_rating_stats
+from starcast.operators.matrix import RatingMatrix
 from starcast.plans import neighbors, neighbors_sql
+from starcast.sources.inputs import read_table
 from tests.support import assert_matches_sql, numbered, write_folder
 from tests.test_plans import plan_of
 
@@ -34,3 +39,21 @@ def test_ids_and_means_travel_apart_from_the_co_ratings(
 def test_without_common_raters_there_are_no_pairs(spark, tmp_path, ratings):
     folder = write_folder(tmp_path, ratings=numbered(ratings))
     assert neighbors.pearson_similarities(spark, folder).collect() == []
+
+
+def test_long_histories_are_paired_in_the_tiles_and_come_out_in_runs(spark, tmp_path, monkeypatch):
+    histories = {"busy": range(30), "other": range(28, 50), "brief": (28, 29)}
+    rows = [(user, f"b{n:02}", 1.0 + n % 5) for user in histories for n in histories[user]]
+    folder = write_folder(tmp_path, ratings=numbered(rows))
+    matrix = RatingMatrix.from_ratings(read_table(spark, folder, "ratings"), long_history=9)
+    sent, pack = [], stripes.packed
+    monkeypatch.setattr(stripes, "packed", lambda *x: sent.append(x[0]) or pack(*x))
+    monkeypatch.setattr(stripes, "task_count", lambda *_: 9)
+    monkeypatch.setattr(stripes, "PAIRS_PER_TASK", 10)
+    result = co_rating_stats(matrix)
+    assert sum(len(stripe.partners) for some in sent for stripe in some.collect()) == 1
+    assert_matches_sql(result, folder, neighbors_sql.CO_RATING_STATS)
+    single = result.where("common_raters = 1").select(F.spark_partition_id(), "sum_x", "sum_y")
+    runs = [row for row, _ in groupby(single.collect())]
+    assert len(runs) == len(set(runs))
+    assert len({row[0] for row in runs}) == 9
