@@ -57,3 +57,14 @@ def test_long_histories_are_paired_in_the_tiles_and_come_out_in_runs(spark, tmp_
     runs = [row for row, _ in groupby(single.collect())]
     assert len(runs) == len(set(runs))
     assert len({row[0] for row in runs}) == 9
+
+
+def test_the_similarities_of_a_target_lie_together_in_each_tile(spark, tmp_path, monkeypatch):
+    rows = [(f"u{user}", f"b{n}", 1.0 + user * n % 5) for user in range(23) for n in range(8)]
+    folder = write_folder(tmp_path, ratings=numbered(rows))
+    monkeypatch.setattr(stripes, "task_count", lambda *_: 4)
+    result = neighbors.centered_similarities(spark, folder)
+    targets = result.select(F.spark_partition_id(), "business_id").collect()
+    runs = [row for row, _ in groupby(targets)]
+    assert len(targets) == 8 * 7 and len(runs) == len(set(runs))
+    assert_matches_sql(result, folder, neighbors_sql.CENTERED_SIMILARITIES)
