@@ -1,11 +1,12 @@
 """The stored ratings that neighbour prediction reads several times."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ratings import PAIR, business_profiles, latest_ratings
+from starcast.operators.ratings import PAIR, business_profiles, valid_ratings
 from starcast.operators.skew import lookup, salted_join
 from starcast.sources.files import exists, write_once
 from starcast.sources.scratch import fresh_path, materialize, short_lived
@@ -16,6 +17,11 @@ LONG_HISTORY = 2_000
 # The column in which each of those users sets one bit for every business that they rated.
 MARKS = "business_marks"
 
+# A business's ratings are dealt out in blocks of about this many. It changes no result.
+BLOCK_RATINGS = 20_000
+
+_BLOCK = ["business_id", "block"]
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -43,7 +49,10 @@ class RatingMatrix:
         cls, ratings: DataFrame, folder: str | None = None, long_history: int = LONG_HISTORY
     ) -> "RatingMatrix":
         """Build the matrix of each user's last valid ratings."""
-        return cls.store(latest_ratings(ratings).select(*PAIR, "stars"), folder, long_history)
+        valid = valid_ratings(ratings).select(*PAIR, "stars", "line_no")
+        last = F.max_by("stars", "line_no").alias("stars")
+        folder = folder or fresh_path(ratings.sparkSession, "matrix")
+        return cls._of_rows(valid, [last], folder, long_history)
 
     @classmethod
     def store(
@@ -52,16 +61,34 @@ class RatingMatrix:
         """Store ratings of distinct pairs below ``folder``, or reuse what is already there."""
         spark = latest.sparkSession
         folder = folder or fresh_path(spark, "matrix")
-        path = f"{folder}/profiled_ratings"
+        values = [F.first(name).alias(name) for name in latest.columns if name not in PAIR]
         with short_lived(spark):
-            if not exists(spark, path):
+            if not exists(spark, f"{folder}/profiled_ratings"):
                 latest = materialize(latest)
-            long_users, count, longest = _store_long_users(
-                latest, long_history, f"{folder}/long_users"
-            )
-            profiles = _numbered_profiles(latest, long_users if count else None)
-            businesses = write_once(profiles, f"{folder}/businesses")
-            ratings = write_once(lookup(latest, businesses, "business_id"), path)
+            return cls._of_rows(latest, values, folder, long_history)
+
+    @classmethod
+    def _of_rows(
+        cls, rows: DataFrame, values: Sequence[Column], folder: str, long_history: int
+    ) -> "RatingMatrix":
+        """Store one rating per pair, with the aggregates ``values`` of that pair's rows."""
+        frequent = write_once(_frequent_ids(rows, long_history), f"{folder}/frequent_ids")
+        busy = _with_id_rows(rows, frequent, "user_id", "inner").select(PAIR).distinct()
+        long_users, count, longest = _store_long_users(busy, long_history, f"{folder}/long_users")
+
+        block = F.coalesce(F.pmod(F.hash("user_id"), "blocks"), F.lit(0))
+        dealt = _with_blocks(rows, frequent).select(*rows.columns, block.alias("block"))
+        latest = dealt.repartition(*_BLOCK).groupBy(*_BLOCK, "user_id").agg(*values)
+        profiles = _numbered_profiles(latest, busy, long_users if count else None)
+        # The profiles go to the blocks of their ratings, so those are shuffled only once.
+        copies = _with_blocks(profiles, frequent).selectExpr(
+            *profiles.columns, "explode(sequence(0, blocks - 1)) AS block"
+        )
+        profiled = latest.join(copies, _BLOCK, "left").selectExpr(
+            "user_id", "* EXCEPT (user_id, block)"
+        )
+        ratings = write_once(profiled, f"{folder}/profiled_ratings")
+        businesses = write_once(ratings.select(profiles.columns).distinct(), f"{folder}/profiles")
         if not count:
             return cls(folder, ratings, businesses, long_history)
         return cls(folder, ratings, businesses, longest, long_users, count)
@@ -111,11 +138,30 @@ def may_share_long_rater(marks_a: str, marks_b: str) -> str:
     return f"(({marks_a} & {marks_b}) = 0) IS NOT true"
 
 
-def _numbered_profiles(ratings: DataFrame, long_users: DataFrame | None) -> DataFrame:
+def _frequent_ids(rows: DataFrame, long_history: int) -> DataFrame:
+    """Bounds on the rows of busy users and businesses, counted by hash to spare shuffling ids."""
+    hashes = F.posexplode(F.array(*map(F.hash, PAIR))).alias("side", "id_hash")
+    counts = rows.select(hashes).groupBy("side", "id_hash").agg(F.count("*").alias("id_rows"))
+    return counts.where(f"id_rows > if(side = 0, {long_history}, {BLOCK_RATINGS})")
+
+
+def _with_id_rows(rows: DataFrame, frequent: DataFrame, key: str, how: str) -> DataFrame:
+    counts = frequent.where(F.col("side") == PAIR.index(key)).drop("side")
+    return lookup(rows.withColumn("id_hash", F.hash(key)), counts, "id_hash", how).drop("id_hash")
+
+
+def _with_blocks(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    blocks = F.expr(f"int(coalesce(ceil(id_rows / {BLOCK_RATINGS}), 1))")
+    return _with_id_rows(rows, frequent, "business_id", "left").withColumn("blocks", blocks)
+
+
+def _numbered_profiles(
+    ratings: DataFrame, busy: DataFrame, long_users: DataFrame | None
+) -> DataFrame:
     profiles = business_profiles(ratings)
     if long_users is not None:
         marks = F.expr("bit_or(shiftleft(1L, pmod(hash(user_id), 64)))").alias(MARKS)
-        marked = lookup(ratings, long_users, "user_id", "left_semi").groupBy("business_id")
+        marked = lookup(busy, long_users, "user_id", "left_semi").groupBy("business_id")
         profiles = profiles.join(marked.agg(marks), "business_id", "left").fillna({MARKS: 0})
     in_id_order = profiles.orderBy("business_id")
     return in_id_order.withColumn("business_no", F.monotonically_increasing_id())
