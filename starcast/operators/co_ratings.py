@@ -36,6 +36,10 @@ TERMS = {
 # A batch of more users is not narrowed to, since their ids may not fit a broadcast.
 MAX_NARROWED_USERS = 100_000
 
+# Where there are long histories, sums over ordinary users note whether those may add to them.
+_MAY_GAIN = "may_gain"
+_COMPLETE = f"{_MAY_GAIN} IS false"
+
 _FACTS = ["business_id", "stars"]
 _COUNTERPARTS = [BUSINESS_PAIR, ["sum_x", "sum_y"], ["sum_xx", "sum_yy"]]
 _OTHER_SIDE = dict(_COUNTERPARTS) | {second: first for first, second in _COUNTERPARTS}
@@ -70,7 +74,7 @@ def frequent_pair_stats(matrix: RatingMatrix, min_common: int) -> DataFrame:
     short_sums = _short_sums(matrix, min_common).where("business_a != business_b")
     if matrix.long_users is None:
         return short_sums
-    short_sums = materialize(short_sums)
+    short_sums = materialize(short_sums.drop(_MAY_GAIN))
     long_ratings = _long_ratings(matrix)
     thinned = replace(matrix, ratings=_without_busiest_raters(long_ratings, min_common - 1))
     wanted = short_sums.select(BUSINESS_PAIR).unionByName(_all_terms(thinned).select(BUSINESS_PAIR))
@@ -88,11 +92,16 @@ def stats_for(
     """
     probed = None
     if matrix.long_users is not None:
-        marked = wanted.where(may_share_long_rater("target_marks", "neighbor_marks"))
+        # Stated for each side alone, the condition reaches the scans before anything is shuffled.
+        marked = wanted.where("target_marks != 0 AND neighbor_marks != 0")
+        marked = marked.where(may_share_long_rater("target_marks", "neighbor_marks"))
         probed = probed_terms(_long_ratings(matrix), marked)
     if matrix.pair_sums is not None:
         sums = _short_sums(matrix, min_common)
-        return sums if probed is None else add_up(sums.unionByName(probed), min_common)
+        if probed is None:
+            return sums
+        complete, partial = (sums.where(f"{x} ({_COMPLETE})").drop(_MAY_GAIN) for x in ("", "NOT"))
+        return complete.unionByName(add_up(partial.unionByName(probed), min_common))
     tasks = stripes.task_count(matrix.short_histories())
     packed = stripes.packed(_short_stripes_for(matrix, pairs, tasks), _FACTS)
     if probed is not None:
@@ -285,6 +294,7 @@ def _short_stripes_for(matrix: RatingMatrix, pairs: DataFrame, tasks: int) -> Da
 def _short_sums(matrix: RatingMatrix, min_common: int) -> DataFrame:
     """The sums over ordinary users of the pairs that can reach ``min_common`` common raters."""
     needed = min_common - matrix.long_user_count
+    can_reach = f"common_raters >= {min_common} OR NOT ({_COMPLETE})"
     if matrix.pair_sums is None:
         short = matrix.numbered().short_histories()
         tasks = stripes.task_count(short)
@@ -293,11 +303,12 @@ def _short_sums(matrix: RatingMatrix, min_common: int) -> DataFrame:
         if matrix.long_users is None:
             return pair_tiles.named_sums(packed, numbers, ["business_id"], tasks, needed)
         sums = pair_tiles.named_sums(packed, numbers, ["business_id", MARKS], tasks, needed)
-        may_gain = may_share_long_rater("marks_a", "marks_b")
-        return sums.where(f"common_raters >= {min_common} OR {may_gain}").drop("marks_a", "marks_b")
+        sums = sums.withColumn(_MAY_GAIN, F.expr(may_share_long_rater("marks_a", "marks_b")))
+        return sums.where(can_reach).drop("marks_a", "marks_b")
     if min_common < matrix.pair_sums_min_common:
         raise ValueError(f"the stored sums start at {matrix.pair_sums_min_common} common raters")
-    return matrix.pair_sums.where(F.col("common_raters") >= needed)
+    sums = matrix.pair_sums.where(F.col("common_raters") >= needed)
+    return sums if matrix.long_users is None else sums.where(can_reach)
 
 
 def _long_ratings(matrix: RatingMatrix) -> DataFrame:

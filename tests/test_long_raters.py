@@ -30,3 +30,27 @@ def test_only_candidates_that_it_may_hold_are_probed(spark, matrix, monkeypatch)
 
 def test_sums_of_one_common_rater_are_stored_only_where_it_may_add_another(matrix):
     assert different_pairs(matrix, pearson.prepare(matrix).pair_sums) == {"ab"}
+
+
+def test_probes_shuffle_only_ratings_of_businesses_that_it_holds(
+    spark, matrix, monkeypatch, capsys
+):
+    asked, probe = [], co_ratings.probed_terms
+    monkeypatch.setattr(co_ratings, "probed_terms", lambda *x: asked.append(x[1]) or probe(*x))
+    pairs = spark.createDataFrame([("across", "a")], "user_id string, business_id string")
+    pearson.predict(pearson.prepare(matrix), pairs)
+    [wanted] = asked
+    wanted.explain("formatted")
+    assert "Not(EqualTo(business_marks,0))" in capsys.readouterr().out
+
+
+def test_stored_sums_that_it_cannot_change_are_not_added_up_again(spark, monkeypatch):
+    histories = {"busy": "abcd", "inside": "ab", "first": "xy", "second": "xy", "asking": "y"}
+    rows = [(user, name, 1.0 + len(user) % 5) for user in histories for name in histories[user]]
+    matrix = RatingMatrix.from_ratings(frame(spark, "ratings", numbered(rows)), long_history=3)
+    added, add_up = [], co_ratings.add_up
+    monkeypatch.setattr(co_ratings, "add_up", lambda *x: added.append(x[0]) or add_up(*x))
+    pairs = spark.createDataFrame([("asking", "x")], "user_id string, business_id string")
+    found = pearson.neighbors(pearson.prepare(matrix), pairs).select("neighbor_id", "similarity")
+    assert found.collect() == [("y", 1.0)]
+    assert [different_pairs(matrix, rows) for rows in added] == [{"ab"}]
