@@ -20,6 +20,9 @@ from starcast.plans.ratings_sql import RATINGS_LATEST
 # A few small trees, for tests of what surrounds a model rather than of its accuracy.
 BRIEF = BoostingSettings(rounds=3, max_depth=2, learning_rate=0.5)
 
+# Session settings under which small tables are joined like large ones.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 _TEXT, _COUNT, _REAL = pa.string(), pa.int64(), pa.float64()
 _RATING = {"line_no": _COUNT, "user_id": _TEXT, "business_id": _TEXT, "stars": _REAL}
 _LINE = {"line_no": _COUNT, "file_name": _TEXT, "raw_line": _TEXT}
@@ -216,6 +219,18 @@ def stopping(monkeypatch, owner, name, after_calls=0):
         yield
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator that grows by one whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passing(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(passing, rows.schema), reads
+
+
 def modification_times(folder):
     """When each file below a folder was written, to tell that finished work is left alone."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.operators import jaccard, minhash
 from starcast.operators.components import smallest_connected
@@ -14,11 +15,14 @@ from starcast.plans import similar, upserts
 from starcast.plans.upserts_sql import RATINGS_UPSERT
 from starcast.sources.inputs import read_table
 from tests.support import (
+    NO_BROADCASTS,
     assert_same_rows,
+    counting_reads,
     for_each,
     latest_stars,
     modification_times,
     numbered,
+    settings,
     sql,
     stopping,
     write_folder,
@@ -83,6 +87,30 @@ def test_exact_search_misses_nothing_at_any_threshold(spark, overlapping):
     for_each(spark, check, [0.1, 1 / 3, 0.5, 0.8, 1.0])
 
 
+def test_exact_search_reads_the_raters_once_each_to_group_propose_and_verify(spark, overlapping):
+    stars = latest_stars(overlapping)
+    raters, reads = counting_reads(read_table(spark, overlapping, "ratings"))
+    with settings(spark, NO_BROADCASTS):
+        found = jaccard.similar_pairs(raters).drop("raters_a", "raters_b").collect()
+    assert_same_rows(found, true_pairs(rater_sets(stars)))
+    assert reads.value == 3 * len(stars)
+
+
+def test_users_with_the_same_hash_change_no_pair(spark, overlapping, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda user: F.pmod(F.hash(user), F.lit(20)))
+    found = similar.similar_businesses_exact(spark, overlapping).drop("raters_a", "raters_b")
+    assert_same_rows(found.collect(), true_pairs(rater_sets(latest_stars(overlapping))))
+
+
+def test_exact_search_ignores_nulls_repeats_and_bad_stars_but_not_empty_ids(spark, tmp_path, empty):
+    raters = {"": ["", "u", "u", None], "b": ["", "u", "v", None], "c": ["w"], None: ["", "u"]}
+    rows = [(user, name, 3.0) for name, users in raters.items() for user in users]
+    rows += [("u", "c", None), ("v", "c", 6.0), ("", "c", math.nan)]
+    found = similar.similar_businesses_exact(spark, write_folder(tmp_path, ratings=numbered(rows)))
+    assert found.collect() == [("", "b", 2, 3, 2, 2 / 3)]
+    assert similar.similar_businesses_exact(spark, empty).isEmpty()
+
+
 def test_hashing_finds_nearly_all_true_pairs_and_no_others(spark, medium, odd, overlapping):
     def check(folder):
         found = similar.similar_businesses_lsh(spark, folder)
