@@ -18,8 +18,8 @@ from starcast.operators import long_raters, pair_tiles, stripes
 from starcast.operators.matrix import MARKS, RatingMatrix, may_share_long_rater
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup, salted_join, top_k
-from starcast.sources.files import write_once
-from starcast.sources.scratch import materialize
+from starcast.sources.files import exists, write_once
+from starcast.sources.scratch import fits_broadcast, materialize, materialize_and_measure
 
 BUSINESS_PAIR = ["business_a", "business_b"]
 
@@ -114,8 +114,12 @@ def with_pair_sums(matrix: RatingMatrix, min_common: int) -> RatingMatrix:
 
     They serve whatever needs ``min_common`` common raters or more.
     """
-    path = f"{matrix.folder}/pair_sums_{min_common}"
-    sums = write_once(_short_sums(matrix, min_common), path)
+    spark, path = matrix.ratings.sparkSession, f"{matrix.folder}/pair_sums_{min_common}"
+    # Merely planning the sums takes a pass over the ratings, so look for stored ones first.
+    if exists(spark, path):
+        sums = spark.read.parquet(path)
+    else:
+        sums = write_once(_short_sums(matrix, min_common), path)
     return replace(matrix, pair_sums=sums, pair_sums_min_common=min_common)
 
 
@@ -138,14 +142,16 @@ def narrowed_to(matrix: RatingMatrix, pairs: DataFrame) -> RatingMatrix:
     """The part of a matrix ``with_pair_sums`` that it takes to score some pairs.
 
     Their ids are stored first. Spark then knows when they are few enough to broadcast, and for a
-    small batch the matrix is only scanned, not shuffled. A large batch gets the whole matrix,
-    because picking its part would shuffle as much as scoring does.
+    small batch the matrix is only scanned, not shuffled. A batch too large for that gets the whole
+    matrix, because picking its part would shuffle as much as scoring does.
     """
     users = pairs.select("user_id")
     if matrix.long_users is not None:
         users = users.unionByName(matrix.long_users.select("user_id"))
-    users = materialize(users.distinct())
-    if users.count() > MAX_NARROWED_USERS:
+    users, measured = materialize_and_measure(users.distinct(), users=F.count("*"))
+    # With long histories, scoring reads the ratings so often that picking is worth a shuffle.
+    pays = fits_broadcast(users) or matrix.long_users is not None
+    if measured["users"] > MAX_NARROWED_USERS or not pays:
         return matrix
     ratings = materialize(lookup(matrix.ratings, users, "user_id", "left_semi"))
     targets = matrix.businesses.join(pairs.select("business_id").distinct(), "business_id")

@@ -2,7 +2,7 @@
 
 from starcast.operators import co_ratings, pearson
 from starcast.operators.matrix import RatingMatrix
-from tests.support import frame, numbered
+from tests.support import NO_BROADCASTS, frame, numbered, settings
 
 
 def test_ratings_are_copied_for_a_small_batch_but_not_for_a_large_one(spark, monkeypatch):
@@ -11,3 +11,21 @@ def test_ratings_are_copied_for_a_small_batch_but_not_for_a_large_one(spark, mon
     matrix = pearson.prepare(RatingMatrix.from_ratings(ratings))
     assert co_ratings.narrowed_to(matrix, ratings.where("user_id = 'u'")).ratings.count() == 1
     assert co_ratings.narrowed_to(matrix, ratings.where("user_id != 'u'")) is matrix
+
+
+def test_ratings_are_not_copied_for_a_batch_whose_ids_exceed_the_broadcast_limit(spark):
+    ratings = spark.range(2_000).selectExpr(
+        "id AS line_no", "md5(string(id)) AS user_id", "'b' AS business_id", "3D AS stars"
+    )
+    matrix = pearson.prepare(RatingMatrix.from_ratings(ratings))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert co_ratings.narrowed_to(matrix, ratings.where("line_no < 5")).ratings.count() == 5
+        assert co_ratings.narrowed_to(matrix, ratings.where("line_no >= 5")) is matrix
+
+
+def test_ratings_with_long_histories_are_copied_even_without_a_broadcast(spark):
+    rows = [("busy", "a", 3.0), *((user, "b", 3.0) for user in ("busy", "u", "v"))]
+    ratings = frame(spark, "ratings", numbered(rows))
+    matrix = pearson.prepare(RatingMatrix.from_ratings(ratings, long_history=1))
+    with settings(spark, NO_BROADCASTS):
+        assert co_ratings.narrowed_to(matrix, ratings.where("user_id = 'u'")).ratings.count() == 3

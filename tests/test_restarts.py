@@ -1,22 +1,32 @@
 """Jobs that are stopped partway or run twice end with the results of one clean run."""
 
+from dataclasses import replace
+
 import pytest
 
+from starcast.operators import pearson
 from starcast.operators import upserts as tables
 from starcast.operators.basic_model import BasicModel
 from starcast.plans import hybrid, loads_sql, restartable, upserts, upserts_sql
+from starcast.plans.common import read_matrix
 from starcast.plans.neighbors_sql import CO_RATING_STATS
 from starcast.plans.restartable_sql import PAIR_SCORING_RESUME
 from starcast.sources.predictions import read_predictions
 from starcast.sources.store import Commit, TableStore
 from tests.support import (
+    NO_BROADCASTS,
     assert_matches_sql,
     assert_same_rows,
     by_line,
+    counting_reads,
+    for_each,
     latest_stars,
     modification_times,
+    read_folder,
+    settings,
     sql,
     stopping,
+    write_folder,
 )
 
 
@@ -95,6 +105,27 @@ def test_scoring_resumes_without_redoing_or_exposing_anything(spark, odd, tmp_pa
     assert finished.items() <= modification_times(tmp_path).items()
 
 
+def test_stored_pair_sums_are_taken_up_without_reading_the_ratings(spark, odd):
+    matrix = read_matrix(spark, odd)
+    first = pearson.prepare(matrix).pair_sums
+    ratings, reads = counting_reads(matrix.ratings)
+    resumed = pearson.prepare(replace(matrix, ratings=ratings)).pair_sums
+    assert resumed.schema == first.schema
+    assert_same_rows(resumed.collect(), first.collect())
+    assert reads.value == 0
+
+
+def test_resuming_against_the_whole_matrix_copes_with_odd_ratings_or_none(spark, odd, tmp_path):
+    unrated = write_folder(tmp_path, pair_lines=read_folder(odd)["pair_lines"])
+
+    def check(folder):
+        scored = restartable.pair_scoring_resume(spark, folder)
+        assert_matches_sql(scored, folder, PAIR_SCORING_RESUME)
+
+    with settings(spark, NO_BROADCASTS):
+        for_each(spark, check, [odd, unrated])
+
+
 def test_a_stopped_refresh_publishes_nothing_and_then_equals_the_main_job_on_merged_tables(
     spark, odd, merged, tmp_path, monkeypatch
 ):
